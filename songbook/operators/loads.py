@@ -283,16 +283,33 @@ def resolve_rating_keys(catalog: Catalog, feed: DataFrame) -> DataFrame:
             .drop("uk", "ak", "tk"))
 
 
-def classify_ratings(catalog: Catalog, feed: DataFrame, claimed: DataFrame | None = None,
-                     stage=_identity) -> DataFrame:
-    """Every distinct seq with its status, ids, parsed ``rating`` and ``date``."""
+def precheck_ratings(catalog: Catalog, feed: DataFrame) -> DataFrame:
+    """Resolved rows with ``rating``, ``date`` and the row-local status ``_pre``
+    (unknown_user, unknown_song, invalid_rating or malformed; null if none)."""
     f = resolve_rating_keys(catalog, feed)
     f = f.withColumn("rating", star_value("stars")).withColumn("date", strict_date("rating_date"))
     pre = (F.when(F.col("user_id").isNull(), UNKNOWN_USER)
            .when(F.col("song_id").isNull(), UNKNOWN_SONG)
            .when(F.col("rating").isNull(), INVALID_RATING)
            .when(F.col("date").isNull(), MALFORMED))
-    f = stage(f.withColumn("_pre", pre), "ratings_resolved")
+    return f.withColumn("_pre", pre)
+
+
+def settle_ratings(f: DataFrame, claimed: DataFrame) -> DataFrame:
+    """Final statuses of prechecked rows: the first valid row of each new
+    (user, song) pair is accepted, later ones and stored pairs are duplicates."""
+    cand = f.filter(F.col("_pre").isNull()).select("user_id", "song_id", "seq")
+    winners = first_wins(cand, ["user_id", "song_id"], ["seq"], claimed)
+    out = _status_join(f, winners).withColumn(
+        "status", F.coalesce(F.col("_pre"), F.when(F.col("_win"), ACCEPTED).otherwise(DUPLICATE)))
+    return out.withColumn("reason", F.when(F.col("status") == MALFORMED, "rating_date")) \
+        .drop("_win", "_pre")
+
+
+def classify_ratings(catalog: Catalog, feed: DataFrame, claimed: DataFrame | None = None,
+                     stage=_identity) -> DataFrame:
+    """Every distinct seq with its status, ids, parsed ``rating`` and ``date``."""
+    f = stage(precheck_ratings(catalog, feed), "ratings_resolved")
     cand = f.filter(F.col("_pre").isNull()).select("user_id", "song_id", "seq")
     stored = catalog.ratings.select("user_id", "song_id") if claimed is None else claimed
     winners = first_wins(cand, ["user_id", "song_id"], ["seq"], stored)

@@ -7,14 +7,20 @@ input folder.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songbook.operators import loads, rankings
+from songbook.functions.text import CI_AI, name_key, star_value, strict_date
+from songbook.operators import deletes, integrity, loads, rankings, stats
+from songbook.operators.keys import distinct_deliveries
 from songbook.plans import nightly
 from songbook.plans.publish import publish_load
 from songbook.session import new_run_folder
-from songbook.sources.catalog import read_catalog, read_feed
+from songbook.sources import catalog as catalog_io
+from songbook.sources.catalog import read_catalog, read_feed, table_counts, write_catalog
+from songbook.sources.schemas import CATALOG_SCHEMAS, CATALOG_TABLES
 
 
 def _catalog(spark: SparkSession, folder: str, exact: bool = False):
@@ -174,3 +180,196 @@ def feed_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(feed).alias("feed"), "status", "n_rows"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ----------------------------------------------------------------- statistics
+
+def _stat(fn):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return fn(_catalog(spark, folder))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+song_rating_stats = _stat(stats.song_rating_stats)
+artist_rating_stats = _stat(stats.artist_rating_stats)
+genre_rating_stats = _stat(stats.genre_rating_stats)
+album_track_counts = _stat(stats.album_track_counts)
+artist_catalog_summary = _stat(stats.artist_catalog_summary)
+unrated_songs = _stat(stats.unrated_songs)
+inactive_users = _stat(stats.inactive_users)
+ratings_before_release = _stat(stats.ratings_before_release)
+shared_titles_across_artists = _stat(stats.shared_titles_across_artists)
+user_activity_by_month = _stat(stats.user_activity_by_month)
+genre_songs_by_decade = _stat(stats.genre_songs_by_decade)
+genre_cooccurrence = _stat(stats.genre_cooccurrence)
+user_genre_profile = _stat(stats.user_genre_profile)
+audit_unique_keys = _stat(integrity.audit_unique_keys)
+audit_foreign_keys = _stat(integrity.audit_foreign_keys)
+audit_row_checks = _stat(integrity.audit_row_checks)
+audit_genre_rules = _stat(integrity.audit_genre_rules)
+name_case_conflicts = _stat(integrity.name_case_conflicts)
+
+
+# ----------------------------------------------------------------- deletes and repairs
+
+def _write_and_count(spark: SparkSession, catalog, job: str) -> DataFrame:
+    written = write_catalog(catalog, f"{new_run_folder(spark, job)}/snapshot", reuse_sources=True)
+    return table_counts(written)
+
+
+def delete_artists_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists named Lumen Vale (collated) or starting with the exact text 'DJ '."""
+    cat = _catalog(spark, folder)
+    chosen = cat.artists.filter((name_key("name") == F.collate(F.lit("Lumen Vale"), CI_AI))
+                                | F.col("name").startswith("DJ "))
+    return _write_and_count(spark, deletes.cascade_delete(cat, artists=chosen), "delete_artists_cascade")
+
+
+def delete_albums_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    """Albums released before 1990-01-01, with their tracks."""
+    cat = _catalog(spark, folder)
+    chosen = cat.albums.filter(F.col("release_date") < F.lit(datetime.date(1990, 1, 1)))
+    return _write_and_count(spark, deletes.cascade_delete(cat, albums=chosen), "delete_albums_cascade")
+
+
+def delete_songs_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    """Singles released before 1980-01-01 and every song titled Glasswing Overture (collated)."""
+    cat = _catalog(spark, folder)
+    old_single = F.col("album_id").isNull() & (F.col("release_date") < F.lit(datetime.date(1980, 1, 1)))
+    hot = name_key("title") == F.collate(F.lit("Glasswing Overture"), CI_AI)
+    chosen = cat.songs.filter(F.coalesce(old_single, F.lit(False)) | hot)
+    return _write_and_count(spark, deletes.cascade_delete(cat, songs=chosen), "delete_songs_cascade")
+
+
+def delete_users_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whose username contains a full stop, with their ratings."""
+    cat = _catalog(spark, folder)
+    chosen = cat.users.filter(F.col("username").contains("."))
+    return _write_and_count(spark, deletes.cascade_delete(cat, users=chosen), "delete_users_cascade")
+
+
+def delete_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Genres Opera and Chanson, refused as a whole if an album uses either."""
+    cat = _catalog(spark, folder)
+    res = deletes.delete_genres(cat, ["Opera", "Chanson"])
+    report = res.report
+    if not res.refused:
+        written = write_catalog(res.catalog, f"{new_run_folder(spark, 'delete_genres')}/snapshot",
+                                reuse_sources=True)
+        table_counts(written).collect()
+    return report
+
+
+def clear_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return _write_and_count(spark, catalog_io.clear_catalog(_catalog(spark, folder)), "clear_catalog")
+
+
+def write_catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy all seven tables into a new snapshot folder; counts are read back from it."""
+    written = write_catalog(_catalog(spark, folder), f"{new_run_folder(spark, 'snapshot')}/snapshot")
+    return table_counts(written)
+
+
+def read_catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape of a catalog opened with schema validation."""
+    cat = read_catalog(spark, folder, validate=True)
+    counts = table_counts(cat)
+    widths = spark.createDataFrame([(t, len(CATALOG_SCHEMAS[t].fields)) for t in CATALOG_TABLES],
+                                   "table_name string, n_columns int")
+    return counts.join(F.broadcast(widths), "table_name").select("table_name", "n_rows", "n_columns")
+
+
+def normalize_track_dates(spark: SparkSession, folder: str) -> DataFrame:
+    cat = integrity.normalize_track_dates(_catalog(spark, folder))
+    written = write_catalog(cat, f"{new_run_folder(spark, 'normalize_track_dates')}/snapshot",
+                            reuse_sources=True)
+    return written.songs.select("id", "album_id", "release_date")
+
+
+def merge_duplicate_artists(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_folder(spark, "merge_duplicate_artists")
+    new, moves, blocked = integrity.merge_duplicate_artists(_catalog(spark, folder))
+    moves.write.parquet(f"{run}/merged")
+    blocked.write.parquet(f"{run}/unmerged")
+    write_catalog(new, f"{run}/snapshot", reuse_sources=True)
+    return spark.read.parquet(f"{run}/merged")
+
+
+# ----------------------------------------------------------------- feed checks
+
+def parse_feed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    parts = []
+    for feed, col in (("single_feed", "release_date"), ("album_feed", "release_date"),
+                      ("rating_feed", "rating_date")):
+        parts.append(distinct_deliveries(read_feed(spark, folder, feed))
+                     .select(F.lit(feed).alias("feed"), "seq", strict_date(col).alias("parsed")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def validate_rating_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return distinct_deliveries(read_feed(spark, folder, "rating_feed")) \
+        .select("seq", star_value("stars").alias("rating"))
+
+
+def quarantine_malformed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed rows of each feed, loaded alone on the stored catalog; side tables keep all columns."""
+    base = _catalog(spark, folder)
+    run = new_run_folder(spark, "quarantine")
+    out = None
+    for feed, loader in _LOADERS.items():
+        q = loader(base, read_feed(spark, folder, feed)).quarantine
+        q.write.parquet(f"{run}/{feed}")
+        part = spark.read.parquet(f"{run}/{feed}").select(F.lit(feed).alias("feed"), "seq", "reason")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def replayed_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    out = None
+    for feed in _LOADERS:
+        part = (read_feed(spark, folder, feed).groupBy("seq").agg(F.count(F.lit(1)).alias("n_copies"))
+                .filter("n_copies > 1").select(F.lit(feed).alias("feed"), "seq", "n_copies"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# ----------------------------------------------------------------- restartable loads
+
+def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly load stopped twice (inside the album stage, then before the rating
+    stage's marker) and restarted; the final snapshot's table counts."""
+    run = new_run_folder(spark, "resume_interrupted_load")
+    work = f"{run}/work"
+    for stop in (("album_feed", "classified"), ("rating_feed", "published")):
+        try:
+            nightly.run_nightly_load(spark, folder, folder, work,
+                                     stop_after=lambda feed, step, s=stop: (feed, step) == s)
+        except nightly.Interrupted:
+            pass
+    finished = nightly.run_nightly_load(spark, folder, folder, work)
+    return table_counts(nightly.publish_final(spark, folder, finished, f"{run}/snapshot"))
+
+
+# Arrival days settled per batch by the registered daily-load job; one batch per
+# day is the production setting, a month per batch keeps a year's catch-up short.
+DAYS_PER_BATCH = 31
+
+
+def load_ratings_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings loaded in batches of arrival days, stopped once after the third batch and rerun."""
+    cat = _catalog(spark, folder)
+    feed = read_feed(spark, folder, "rating_feed")
+    work = f"{new_run_folder(spark, 'load_ratings_by_day')}/days"
+    seen = []
+
+    def stop_once(tag: str) -> bool:
+        seen.append(tag)
+        return len(seen) == 3
+
+    try:
+        nightly.load_ratings_by_day(spark, cat, feed, work, days_per_batch=DAYS_PER_BATCH, stop_after=stop_once)
+    except nightly.Interrupted:
+        pass
+    return nightly.load_ratings_by_day(spark, cat, feed, work, days_per_batch=DAYS_PER_BATCH)

@@ -135,35 +135,44 @@ def load_ratings_by_day(spark: SparkSession, catalog: Catalog, feed: DataFrame,
                         stop_after: Callable[[str], bool] | None = None) -> DataFrame:
     """Load ratings in batches of arrival days (UTC date of ``loaded_at``), in day order.
 
-    Each batch sees the ratings accepted by earlier batches.  Arrival order
-    follows ``seq``, so this gives the same statuses as one whole load.
-    Finished batches are recorded under ``work_folder`` and skipped on rerun.
-    Returns seq, status, arrival_day for every distinct seq.
+    Users, artists and songs do not change during rating loads, so names are
+    resolved to ids once for the whole feed (written under ``work_folder``);
+    each batch then settles its rows against the stored ratings plus those
+    accepted by earlier batches.  Arrival order follows ``seq``, so this
+    gives the same statuses as one whole load.  Finished batches are marked
+    and skipped on rerun.  Returns seq, status, arrival_day per distinct seq.
     """
+    root = work_folder.rstrip("/")
     day = F.to_date(F.col("loaded_at"))
-    days = [r["d"] for r in feed.select(day.alias("d")).distinct().orderBy("d").collect()]
+    resolved_dir = f"{root}/resolved"
+    attempt = completed_attempt(spark, resolved_dir)
+    if attempt is None:
+        attempt = f"{resolved_dir}/attempt-{uuid.uuid4().hex[:12]}"
+        (loads.precheck_ratings(catalog, feed).withColumn("arrival_day", day)
+         .write.partitionBy("arrival_day").parquet(f"{attempt}/rows"))
+        mark_done(spark, resolved_dir, attempt)
+    resolved = spark.read.parquet(f"{attempt}/rows")
+    days = [r["arrival_day"] for r in resolved.select("arrival_day").distinct().orderBy("arrival_day").collect()]
     batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
     claimed = catalog.ratings.select("user_id", "song_id")
-    root = work_folder.rstrip("/")
+    outs = []
     for b in batches:
         tag = f"{b[0]:%Y%m%d}-{b[-1]:%Y%m%d}"
         stage_dir = f"{root}/day={tag}"
-        attempt = completed_attempt(spark, stage_dir)
-        if attempt is None:
-            attempt = f"{stage_dir}/attempt-{uuid.uuid4().hex[:12]}"
-            part = feed.filter(day.between(F.lit(b[0]), F.lit(b[-1])))
-            status = loads.classify_ratings(catalog, part, claimed)
-            status.select("seq", "status", day.alias("arrival_day"), "user_id", "song_id") \
-                .write.parquet(f"{attempt}/outcomes")
+        done = completed_attempt(spark, stage_dir)
+        if done is None:
+            done = f"{stage_dir}/attempt-{uuid.uuid4().hex[:12]}"
+            part = resolved.filter(F.col("arrival_day").between(F.lit(b[0]), F.lit(b[-1])))
+            (loads.settle_ratings(part, claimed)
+             .select("seq", "status", "arrival_day", "user_id", "song_id")
+             .write.parquet(f"{done}/outcomes"))
             if stop_after and stop_after(tag):
                 raise Interrupted(tag)
-            mark_done(spark, stage_dir, attempt)
-        done = spark.read.parquet(f"{attempt}/outcomes")
-        claimed = claimed.unionByName(done.filter(F.col("status") == loads.ACCEPTED)
-                                      .select("user_id", "song_id"))
-    outs = [spark.read.parquet(f"{completed_attempt(spark, f'{root}/day={b[0]:%Y%m%d}-{b[-1]:%Y%m%d}')}/outcomes")
-            for b in batches]
-    out = outs[0]
+            mark_done(spark, stage_dir, done)
+        out = spark.read.parquet(f"{done}/outcomes")
+        outs.append(out)
+        claimed = claimed.unionByName(out.filter(F.col("status") == loads.ACCEPTED).select("user_id", "song_id"))
+    result = outs[0]
     for o in outs[1:]:
-        out = out.unionByName(o)
-    return out.select("seq", "status", "arrival_day")
+        result = result.unionByName(o)
+    return result.select("seq", "status", "arrival_day")
