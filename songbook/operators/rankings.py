@@ -125,3 +125,80 @@ def most_rated_songs_by_month(catalog: Catalog, *, k: int = 10) -> DataFrame:
     top = _top_per_group(_rated_songs(catalog, counts), "month",
                          [F.desc("n_ratings"), sort_name("title"), sort_name("artist"), "song_id"], k)
     return top.select("month", "rank", "title", "artist", "n_ratings")
+
+
+# Reference SQL (DuckDB dialect) stating each ranking over the raw tables.  Names
+# compare case- and accent-blind through lower(strip_accents(...)).
+PROLIFIC_ARTISTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, lower(strip_accents(a.name)), a.id) AS INTEGER) AS rank,
+       a.name AS artist, n AS n_singles
+FROM (SELECT artist_id, count(*) AS n FROM songs
+      WHERE album_id IS NULL AND year(release_date) BETWEEN 2015 AND 2020 GROUP BY artist_id) s
+JOIN artists a ON a.id = s.artist_id
+ORDER BY rank LIMIT 10
+"""
+
+LAST_SINGLE_IN_YEAR_SQL = """
+SELECT a.id AS artist_id, a.name AS artist
+FROM (SELECT artist_id, max(release_date) AS d FROM songs
+      WHERE album_id IS NULL AND release_date IS NOT NULL GROUP BY artist_id) s
+JOIN artists a ON a.id = s.artist_id
+WHERE year(s.d) = 2022
+"""
+
+TOP_GENRES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, lower(strip_accents(g.name)), g.id) AS INTEGER) AS rank,
+       g.name AS genre, n AS n_songs
+FROM (SELECT genre_id, count(*) AS n FROM song_genres GROUP BY genre_id) c
+JOIN genres g ON g.id = c.genre_id
+ORDER BY rank LIMIT 10
+"""
+
+ALBUM_AND_SINGLE_ARTISTS_SQL = """
+SELECT a.id AS artist_id, a.name AS artist FROM artists a
+WHERE EXISTS (SELECT 1 FROM songs s WHERE s.artist_id = a.id AND s.album_id IS NOT NULL)
+  AND EXISTS (SELECT 1 FROM songs s WHERE s.artist_id = a.id AND s.album_id IS NULL)
+"""
+
+MOST_RATED_SONGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, lower(strip_accents(s.title)),
+                                        lower(strip_accents(a.name)), s.id) AS INTEGER) AS rank,
+       s.title, a.name AS artist, n AS n_ratings
+FROM (SELECT song_id, count(*) AS n FROM ratings
+      WHERE year(rating_date) BETWEEN 2020 AND 2023 GROUP BY song_id) r
+JOIN songs s ON s.id = r.song_id JOIN artists a ON a.id = s.artist_id
+ORDER BY rank LIMIT 10
+"""
+
+MOST_ENGAGED_USERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, lower(strip_accents(u.username)), u.id) AS INTEGER) AS rank,
+       u.username, n AS n_ratings
+FROM (SELECT user_id, count(*) AS n FROM ratings
+      WHERE year(rating_date) BETWEEN 2020 AND 2023 GROUP BY user_id) r
+JOIN users u ON u.id = r.user_id
+ORDER BY rank LIMIT 10
+"""
+
+PROLIFIC_ARTISTS_BY_YEAR_SQL = """
+SELECT * FROM (
+  SELECT CAST(y AS INTEGER) AS year,
+         CAST(row_number() OVER (PARTITION BY y ORDER BY n DESC, lower(strip_accents(a.name)), a.id)
+              AS INTEGER) AS rank,
+         a.name AS artist, n AS n_singles
+  FROM (SELECT year(release_date) AS y, artist_id, count(*) AS n FROM songs
+        WHERE album_id IS NULL AND release_date IS NOT NULL GROUP BY 1, 2) s
+  JOIN artists a ON a.id = s.artist_id)
+WHERE rank <= 5
+"""
+
+MOST_RATED_SONGS_BY_MONTH_SQL = """
+SELECT * FROM (
+  SELECT m AS month,
+         CAST(row_number() OVER (PARTITION BY m ORDER BY n DESC, lower(strip_accents(s.title)),
+                                 lower(strip_accents(a.name)), s.id) AS INTEGER) AS rank,
+         s.title, a.name AS artist, n AS n_ratings
+  FROM (SELECT CAST(date_trunc('month', rating_date) AS DATE) AS m, song_id, count(*) AS n
+        FROM ratings GROUP BY 1, 2) r
+  JOIN songs s ON s.id = r.song_id JOIN artists a ON a.id = s.artist_id)
+WHERE rank <= 10
+"""

@@ -18,6 +18,11 @@ def _artist_names(catalog: Catalog) -> DataFrame:
     return catalog.artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist"))
 
 
+def _links(catalog: Catalog) -> DataFrame:
+    """Distinct (song_id, genre_id) links: a song is in a genre once, however often listed."""
+    return catalog.song_genres.select("song_id", "genre_id").distinct()
+
+
 def _per_song(ratings: DataFrame) -> DataFrame:
     """One row per rated song id: count, score sum, low and high counts."""
     return ratings.groupBy("song_id").agg(
@@ -60,7 +65,7 @@ def artist_rating_stats(catalog: Catalog) -> DataFrame:
 def genre_rating_stats(catalog: Catalog) -> DataFrame:
     """Per genre: ratings of its linked songs, distinct rated songs, mean score."""
     per_song = _per_song(catalog.ratings)
-    return (catalog.song_genres.join(per_song, "song_id")
+    return (_links(catalog).join(per_song, "song_id")
             .groupBy("genre_id")
             .agg(F.sum("n_ratings").alias("n_ratings"), F.count(F.lit(1)).alias("n_songs"),
                  F.sum("sum_rating").alias("s"))
@@ -170,9 +175,111 @@ def genre_cooccurrence(catalog: Catalog) -> DataFrame:
 
 def user_genre_profile(catalog: Catalog) -> DataFrame:
     per = (catalog.ratings.join(catalog.users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-           .join(catalog.song_genres, "song_id")
+           .join(_links(catalog), "song_id")
            .join(catalog.genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre")), "genre_id")
            .groupBy("user_id", "genre_id", "genre")
            .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")))
     total = F.sum("n_ratings").over(Window.partitionBy("user_id"))
     return per.select("user_id", "genre", "n_ratings", "avg_rating", (F.col("n_ratings") / total).alias("share"))
+
+
+# Reference SQL (DuckDB dialect) for the statistics above, over the raw tables.
+SONG_RATING_STATS_SQL = """
+SELECT s.id AS song_id, s.title, a.name AS artist, count(*) AS n_ratings, avg(r.rating) AS avg_rating,
+       count(*) FILTER (WHERE r.rating <= 2) AS n_low, count(*) FILTER (WHERE r.rating >= 4) AS n_high
+FROM ratings r JOIN songs s ON s.id = r.song_id LEFT JOIN artists a ON a.id = s.artist_id
+GROUP BY s.id, s.title, a.name
+"""
+
+ARTIST_RATING_STATS_SQL = """
+SELECT a.id AS artist_id, a.name AS artist, count(DISTINCT r.song_id) AS n_songs_rated,
+       count(*) AS n_ratings, count(DISTINCT r.user_id) AS n_raters, avg(r.rating) AS avg_rating
+FROM ratings r JOIN songs s ON s.id = r.song_id JOIN artists a ON a.id = s.artist_id
+GROUP BY a.id, a.name
+"""
+
+GENRE_RATING_STATS_SQL = """
+SELECT g.name AS genre, count(*) AS n_ratings, count(DISTINCT r.song_id) AS n_songs, avg(r.rating) AS avg_rating
+FROM ratings r JOIN (SELECT DISTINCT song_id, genre_id FROM song_genres) sg ON sg.song_id = r.song_id
+JOIN genres g ON g.id = sg.genre_id
+GROUP BY g.id, g.name
+"""
+
+ALBUM_TRACK_COUNTS_SQL = """
+SELECT al.id AS album_id, al.name AS album, al.artist_id,
+       (SELECT count(*) FROM songs s WHERE s.album_id = al.id) AS n_tracks
+FROM albums al
+"""
+
+ARTIST_CATALOG_SUMMARY_SQL = """
+SELECT a.id AS artist_id, a.name AS artist,
+       (SELECT count(*) FROM songs s WHERE s.artist_id = a.id AND s.album_id IS NULL) AS n_singles,
+       (SELECT count(*) FROM songs s WHERE s.artist_id = a.id AND s.album_id IS NOT NULL) AS n_tracks,
+       (SELECT count(*) FROM albums al WHERE al.artist_id = a.id) AS n_albums,
+       (SELECT min(d) FROM (SELECT release_date AS d FROM songs s WHERE s.artist_id = a.id AND s.album_id IS NULL
+                            UNION ALL SELECT release_date FROM albums al WHERE al.artist_id = a.id)) AS first_release,
+       (SELECT max(d) FROM (SELECT release_date AS d FROM songs s WHERE s.artist_id = a.id AND s.album_id IS NULL
+                            UNION ALL SELECT release_date FROM albums al WHERE al.artist_id = a.id)) AS last_release
+FROM artists a
+"""
+
+UNRATED_SONGS_SQL = """
+SELECT id AS song_id, title, artist_id, album_id IS NULL AS is_single FROM songs s
+WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.song_id = s.id)
+"""
+
+INACTIVE_USERS_SQL = """
+SELECT id AS user_id, username FROM users u WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = u.id)
+"""
+
+RATINGS_BEFORE_RELEASE_SQL = """
+WITH rel AS (
+  SELECT id AS song_id, release_date FROM songs WHERE album_id IS NULL AND release_date IS NOT NULL
+  UNION ALL
+  SELECT s.id, al.release_date FROM songs s JOIN albums al ON al.id = s.album_id)
+SELECT r.user_id, r.song_id, r.rating_date, rel.release_date,
+       CAST(rel.release_date - r.rating_date AS INTEGER) AS days_early
+FROM ratings r JOIN rel ON rel.song_id = r.song_id WHERE rel.release_date > r.rating_date
+"""
+
+SHARED_TITLES_ACROSS_ARTISTS_SQL = """
+WITH t AS (SELECT lower(strip_accents(title)) AS k, count(DISTINCT artist_id) AS n FROM songs GROUP BY 1)
+SELECT s.id AS song_id, s.title, t.n AS n_artists
+FROM songs s JOIN t ON t.k = lower(strip_accents(s.title)) WHERE t.n >= 2
+"""
+
+USER_ACTIVITY_BY_MONTH_SQL = """
+SELECT r.user_id, CAST(date_trunc('month', r.rating_date) AS DATE) AS month, count(*) AS n_ratings,
+       avg(r.rating) AS avg_rating
+FROM ratings r WHERE r.user_id IN (SELECT id FROM users) GROUP BY 1, 2
+"""
+
+GENRE_SONGS_BY_DECADE_SQL = """
+WITH rel AS (
+  SELECT id AS song_id, release_date FROM songs WHERE album_id IS NULL AND release_date IS NOT NULL
+  UNION ALL
+  SELECT s.id, al.release_date FROM songs s JOIN albums al ON al.id = s.album_id)
+SELECT g.name AS genre, CAST(year(rel.release_date) - year(rel.release_date) % 10 AS INTEGER) AS decade,
+       count(*) AS n_songs
+FROM song_genres sg JOIN genres g ON g.id = sg.genre_id JOIN rel ON rel.song_id = sg.song_id
+GROUP BY g.id, g.name, 2
+"""
+
+GENRE_COOCCURRENCE_SQL = """
+WITH l AS (SELECT DISTINCT song_id, genre_id FROM song_genres)
+SELECT ga.name AS genre_a, gb.name AS genre_b, count(*) AS n_songs
+FROM l x JOIN l y ON x.song_id = y.song_id AND x.genre_id < y.genre_id
+JOIN genres ga ON ga.id = x.genre_id JOIN genres gb ON gb.id = y.genre_id
+GROUP BY ga.id, ga.name, gb.id, gb.name
+"""
+
+USER_GENRE_PROFILE_SQL = """
+WITH c AS (
+  SELECT r.user_id, g.id AS gid, g.name AS genre, count(*) AS n_ratings, avg(r.rating) AS avg_rating
+  FROM ratings r JOIN (SELECT DISTINCT song_id, genre_id FROM song_genres) sg ON sg.song_id = r.song_id
+  JOIN genres g ON g.id = sg.genre_id
+  WHERE r.user_id IN (SELECT id FROM users) GROUP BY 1, 2, 3)
+SELECT user_id, genre, n_ratings, avg_rating,
+       n_ratings / sum(n_ratings) OVER (PARTITION BY user_id) AS share
+FROM c
+"""

@@ -373,3 +373,91 @@ def load_ratings_by_day(spark: SparkSession, folder: str) -> DataFrame:
     except nightly.Interrupted:
         pass
     return nightly.load_ratings_by_day(spark, cat, feed, work, days_per_batch=DAYS_PER_BATCH)
+
+
+# Reference SQL (DuckDB dialect) for the feed checks and deletes above, over the raw tables.
+_STRICT_DATE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                "THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END")
+
+PARSE_FEED_DATES_SQL = f"""
+SELECT DISTINCT 'single_feed' AS feed, seq, {_STRICT_DATE.format(c='release_date')} AS parsed FROM single_feed
+UNION ALL SELECT DISTINCT 'album_feed', seq, {_STRICT_DATE.format(c='release_date')} FROM album_feed
+UNION ALL SELECT DISTINCT 'rating_feed', seq, {_STRICT_DATE.format(c='rating_date')} FROM rating_feed
+"""
+
+VALIDATE_RATING_SCORES_SQL = """
+SELECT DISTINCT seq,
+       CASE WHEN regexp_full_match(trim(stars, ' '), '[+-]?[0-9]+')
+             AND CAST(ltrim(ltrim(trim(stars, ' '), '+'), '0') AS VARCHAR) IN ('1', '2', '3', '4', '5')
+            THEN CAST(ltrim(ltrim(trim(stars, ' '), '+'), '0') AS INTEGER) END AS rating
+FROM rating_feed
+"""
+
+REPLAYED_FEED_ROWS_SQL = """
+SELECT 'single_feed' AS feed, seq, count(*) AS n_copies FROM single_feed GROUP BY seq HAVING count(*) > 1
+UNION ALL SELECT 'album_feed', seq, count(*) FROM album_feed GROUP BY seq HAVING count(*) > 1
+UNION ALL SELECT 'user_feed', seq, count(*) FROM user_feed GROUP BY seq HAVING count(*) > 1
+UNION ALL SELECT 'rating_feed', seq, count(*) FROM rating_feed GROUP BY seq HAVING count(*) > 1
+"""
+
+READ_CATALOG_SNAPSHOT_SQL = """
+SELECT 'artists' AS table_name, count(*) AS n_rows, 2 AS n_columns FROM artists
+UNION ALL SELECT 'genres', count(*), 2 FROM genres
+UNION ALL SELECT 'users', count(*), 2 FROM users
+UNION ALL SELECT 'albums', count(*), 5 FROM albums
+UNION ALL SELECT 'songs', count(*), 5 FROM songs
+UNION ALL SELECT 'song_genres', count(*), 2 FROM song_genres
+UNION ALL SELECT 'ratings', count(*), 4 FROM ratings
+"""
+
+WRITE_CATALOG_SNAPSHOT_SQL = """
+SELECT 'artists' AS table_name, count(*) AS n_rows FROM artists
+UNION ALL SELECT 'genres', count(*) FROM genres
+UNION ALL SELECT 'users', count(*) FROM users
+UNION ALL SELECT 'albums', count(*) FROM albums
+UNION ALL SELECT 'songs', count(*) FROM songs
+UNION ALL SELECT 'song_genres', count(*) FROM song_genres
+UNION ALL SELECT 'ratings', count(*) FROM ratings
+"""
+
+CLEAR_CATALOG_SQL = """
+SELECT t AS table_name, CAST(0 AS BIGINT) AS n_rows
+FROM (VALUES ('artists'), ('genres'), ('users'), ('albums'), ('songs'), ('song_genres'), ('ratings')) v(t)
+"""
+
+
+def _delete_counts_sql(songs_gone: str, albums_gone: str = "FALSE", artists_gone: str = "FALSE",
+                       users_gone: str = "FALSE") -> str:
+    """Table counts after deleting the rows the given predicates select, cascading."""
+    return f"""
+WITH da AS (SELECT id FROM artists WHERE {artists_gone}),
+dal AS (SELECT id FROM albums WHERE {albums_gone} OR artist_id IN (SELECT id FROM da)),
+ds AS (SELECT id FROM songs WHERE {songs_gone} OR artist_id IN (SELECT id FROM da)
+                              OR album_id IN (SELECT id FROM dal)),
+du AS (SELECT id FROM users WHERE {users_gone})
+SELECT 'artists' AS table_name, count(*) AS n_rows FROM artists WHERE id NOT IN (SELECT id FROM da)
+UNION ALL SELECT 'genres', count(*) FROM genres
+UNION ALL SELECT 'users', count(*) FROM users WHERE id NOT IN (SELECT id FROM du)
+UNION ALL SELECT 'albums', count(*) FROM albums WHERE id NOT IN (SELECT id FROM dal)
+UNION ALL SELECT 'songs', count(*) FROM songs WHERE id NOT IN (SELECT id FROM ds)
+UNION ALL SELECT 'song_genres', count(*) FROM song_genres WHERE song_id NOT IN (SELECT id FROM ds)
+UNION ALL SELECT 'ratings', count(*) FROM ratings
+          WHERE song_id NOT IN (SELECT id FROM ds) AND user_id NOT IN (SELECT id FROM du)
+"""
+
+
+DELETE_ARTISTS_CASCADE_SQL = _delete_counts_sql(
+    "FALSE", artists_gone="lower(strip_accents(name)) = 'lumen vale' OR starts_with(name, 'DJ ')")
+DELETE_ALBUMS_CASCADE_SQL = _delete_counts_sql("FALSE", albums_gone="release_date < DATE '1990-01-01'")
+DELETE_SONGS_CASCADE_SQL = _delete_counts_sql(
+    "(album_id IS NULL AND release_date < DATE '1980-01-01') "
+    "OR lower(strip_accents(title)) = 'glasswing overture'")
+DELETE_USERS_CASCADE_SQL = _delete_counts_sql("FALSE", users_gone="contains(username, '.')")
+
+DELETE_GENRES_SQL = """
+WITH req AS (SELECT id, name FROM genres WHERE lower(strip_accents(name)) IN ('opera', 'chanson')),
+c AS (SELECT req.name AS genre,
+             (SELECT count(*) FROM albums al WHERE al.genre_id = req.id) AS n_albums,
+             (SELECT count(*) FROM song_genres sg WHERE sg.genre_id = req.id) AS n_links FROM req)
+SELECT genre, n_albums, n_links, (SELECT max(n_albums) FROM c) = 0 AS deleted FROM c
+"""
