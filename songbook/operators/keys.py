@@ -52,7 +52,9 @@ class IdBlock:
     ``id = base + (seq - seq_min) * stride + position + 1`` where ``base`` is
     the largest id already stored.  The id depends only on the row's own
     ``seq`` and position, so it is the same on every run and partitioning, and
-    it never collides with a stored id or another new one.
+    it never collides with a stored id or another new one.  ``seq_min`` is 0
+    unless a feed's seqs are too large for that, so loading a feed in several
+    batches on the same base gives the same ids as one load.
     """
 
     def __init__(self, base: int, seq_min: int, seq_max: int, stride: int = 1):
@@ -69,8 +71,12 @@ class IdBlock:
 
 def id_block(stored: DataFrame, feed: DataFrame, stride: int = 1, id_col: str = "id") -> IdBlock:
     """An :class:`IdBlock` above every id of ``stored`` for the seqs of ``feed``."""
-    base = scalar(stored, F.max(id_col), 0)
+    return id_block_from(scalar(stored, F.max(id_col), 0), feed, stride)
+
+
+def id_block_from(base: int, feed: DataFrame, stride: int = 1) -> IdBlock:
     row = feed.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     lo = 0 if row["lo"] is None else int(row["lo"])
     hi = lo if row["hi"] is None else int(row["hi"])
-    return IdBlock(base, lo, hi, stride)
+    origin = 0 if lo >= 0 and base + (hi + 1) * max(stride, 1) + 1 < _MAX_ID else lo
+    return IdBlock(base, origin, hi, stride)

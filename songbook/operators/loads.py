@@ -20,7 +20,7 @@ from songbook.functions.text import (
 from songbook.operators.entities import (
     album_keys, lowest_ids, new_names, song_keys, with_new_ids,
 )
-from songbook.operators.keys import distinct_deliveries, first_wins, id_block, scalar
+from songbook.operators.keys import distinct_deliveries, first_wins, id_block_from, scalar
 from songbook.sources.catalog import Catalog
 
 ACCEPTED, DUPLICATE, MALFORMED, NO_GENRE = "accepted", "duplicate", "malformed", "no_genre"
@@ -59,11 +59,27 @@ def _quarantine(classified: DataFrame, columns: list[str]) -> DataFrame:
     return classified.filter(F.col("status") == MALFORMED).select(*columns, "reason")
 
 
+# Id slots reserved per feed row for list items (genres of a single, tracks of an
+# album); a longer list widens the stride for that load.
+LIST_STRIDE = 256
+
+
+def _base(bases: dict | None, name: str, table: DataFrame) -> int:
+    """Largest id in ``table``, or the fixed base given for it (incremental loads)."""
+    if bases and name in bases:
+        return bases[name]
+    return scalar(table, F.max("id"), 0)
+
+
+def _stride(feed: DataFrame, col: str) -> int:
+    return max(LIST_STRIDE, scalar(feed, F.max(F.size(col)), 0) + 1)
+
+
 def _upsert(catalog_table: DataFrame, names: DataFrame, name_col: str, exact: bool,
-            feed: DataFrame, stride: int = 1) -> tuple[DataFrame, DataFrame]:
+            feed: DataFrame, base: int, stride: int = 1) -> tuple[DataFrame, DataFrame]:
     """(new rows with ids, full table) for a get-or-create of ``names``."""
     new = with_new_ids(new_names(names, catalog_table, name_col, exact),
-                       id_block(catalog_table, feed, stride))
+                       id_block_from(base, feed, stride))
     table = catalog_table.unionByName(new.select("id", F.col("name").alias(name_col)))
     return new, table
 
@@ -84,7 +100,7 @@ def classify_singles(feed: DataFrame) -> DataFrame:
                         .when(F.size("genres") == 0, NO_GENRE))
 
 
-def load_singles(catalog: Catalog, feed: DataFrame, stage=_identity) -> LoadResult:
+def load_singles(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict | None = None) -> LoadResult:
     """Merge a single feed: statuses accepted, duplicate, no_genre or malformed.
 
     Rows that are not malformed create their missing artists and genres (first
@@ -98,10 +114,10 @@ def load_singles(catalog: Catalog, feed: DataFrame, stage=_identity) -> LoadResu
 
     new_artists, artists = _upsert(
         catalog.artists, ok.select(F.col("artist").alias("name"), "seq", F.lit(0).alias("pos")),
-        "name", exact, feed)
+        "name", exact, feed, _base(bases, "artists", catalog.artists))
     genre_names = ok.select("seq", F.posexplode("genres").alias("pos", "name"))
-    stride = scalar(feed, F.max(F.size("genres")), 0) + 1
-    new_genres, genres = _upsert(catalog.genres, genre_names, "name", exact, feed, stride)
+    new_genres, genres = _upsert(catalog.genres, genre_names, "name", exact, feed,
+                                 _base(bases, "genres", catalog.genres), _stride(feed, "genres"))
 
     cand = (f.filter(F.col("_pre").isNull())
             .select("seq", name_key("artist", exact).alias("ak"), name_key("title", exact).alias("tk")))
@@ -113,7 +129,7 @@ def load_singles(catalog: Catalog, feed: DataFrame, stage=_identity) -> LoadResu
 
     accepted = classified.filter(F.col("status") == ACCEPTED)
     artist_ids = lowest_ids(artists, "name", exact, "ak", "artist_id")
-    block = id_block(catalog.songs, feed)
+    block = id_block_from(_base(bases, "songs", catalog.songs), feed)
     new_songs = (accepted.withColumn("ak", name_key("artist", exact)).join(artist_ids, "ak")
                  .select(block.id("seq").alias("id"), "title", "artist_id",
                          F.lit(None).cast("bigint").alias("album_id"),
@@ -155,7 +171,7 @@ def classify_albums(feed: DataFrame) -> DataFrame:
     return f.withColumn("reason", reason)
 
 
-def load_albums(catalog: Catalog, feed: DataFrame, stage=_identity) -> LoadResult:
+def load_albums(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict | None = None) -> LoadResult:
     """Merge an album feed: statuses accepted, duplicate or malformed.
 
     Rows that are not malformed create their artist and genre.  An album title
@@ -170,10 +186,10 @@ def load_albums(catalog: Catalog, feed: DataFrame, stage=_identity) -> LoadResul
 
     new_artists, artists = _upsert(
         catalog.artists, ok.select(F.col("artist").alias("name"), "seq", F.lit(0).alias("pos")),
-        "name", exact, feed)
+        "name", exact, feed, _base(bases, "artists", catalog.artists))
     new_genres, genres = _upsert(
         catalog.genres, ok.select(F.col("genre").alias("name"), "seq", F.lit(0).alias("pos")),
-        "name", exact, feed)
+        "name", exact, feed, _base(bases, "genres", catalog.genres))
 
     cand = ok.select("seq", name_key("artist", exact).alias("ak"), name_key("title", exact).alias("nk"))
     winners = first_wins(cand, ["ak", "nk"], ["seq"], album_keys(catalog.artists, catalog.albums, exact))
@@ -184,7 +200,7 @@ def load_albums(catalog: Catalog, feed: DataFrame, stage=_identity) -> LoadResul
     accepted = status.filter(F.col("status") == ACCEPTED)
     artist_ids = lowest_ids(artists, "name", exact, "ak", "artist_id")
     genre_ids = lowest_ids(genres, "name", exact, "gk", "genre_id")
-    album_block = id_block(catalog.albums, feed)
+    album_block = id_block_from(_base(bases, "albums", catalog.albums), feed)
     new_albums = (accepted.withColumn("ak", name_key("artist", exact)).join(artist_ids, "ak")
                   .withColumn("gk", name_key("genre", exact)).join(genre_ids, "gk")
                   .select(album_block.id("seq").alias("id"), F.col("title").alias("name"), "artist_id",
@@ -196,8 +212,7 @@ def load_albums(catalog: Catalog, feed: DataFrame, stage=_identity) -> LoadResul
     tracks = tracks.withColumn("tk", name_key("title", exact))
     claimed = song_keys(catalog.artists, catalog.songs, exact).select("ak", "tk")
     kept_keys = first_wins(tracks.select("ak", "tk", "seq", "pos"), ["ak", "tk"], ["seq", "pos"], claimed)
-    stride = scalar(feed, F.max(F.size("songs")), 0) + 1
-    song_block = id_block(catalog.songs, feed, stride)
+    song_block = id_block_from(_base(bases, "songs", catalog.songs), feed, _stride(feed, "songs"))
     kept = (tracks.join(kept_keys, ["seq", "pos"], "left_semi")
             .withColumn("id", song_block.id("seq", "pos")))
     kept = stage(kept, "albums_tracks")
@@ -245,10 +260,10 @@ def classify_users(catalog: Catalog, feed: DataFrame) -> DataFrame:
         .when(F.col("_win"), ACCEPTED).otherwise(DUPLICATE)).drop("_win")
 
 
-def load_users(catalog: Catalog, feed: DataFrame, stage=_identity) -> LoadResult:
+def load_users(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict | None = None) -> LoadResult:
     """Merge a user feed: a name equal to a stored or earlier accepted one is a duplicate."""
     status = stage(classify_users(catalog, feed), "users_status")
-    block = id_block(catalog.users, feed)
+    block = id_block_from(_base(bases, "users", catalog.users), feed)
     new_users = status.filter(F.col("status") == ACCEPTED).select(block.id("seq").alias("id"), "username")
     return LoadResult(
         catalog=catalog.with_tables(users=catalog.users.unionByName(new_users)),
@@ -319,7 +334,7 @@ def classify_ratings(catalog: Catalog, feed: DataFrame, claimed: DataFrame | Non
         .drop("_win", "_pre")
 
 
-def load_ratings(catalog: Catalog, feed: DataFrame, stage=_identity) -> LoadResult:
+def load_ratings(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict | None = None) -> LoadResult:
     """Merge a rating feed: unknown_user, unknown_song, invalid_rating, malformed,
     duplicate or accepted, in that order of precedence.  Users, artists and
     songs are never created here; a repeat never replaces the first score."""

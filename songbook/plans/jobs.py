@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songbook.functions.text import CI_AI, name_key, star_value, strict_date
-from songbook.operators import deletes, integrity, loads, rankings, stats
+from songbook.operators import deletes, graph, integrity, learn, loads, pairs, rankings, sketches, stats
 from songbook.operators.keys import distinct_deliveries
 from songbook.plans import nightly
 from songbook.plans.publish import publish_load
-from songbook.session import new_run_folder
+from songbook.session import checkpoint_root, new_run_folder
 from songbook.sources import catalog as catalog_io
 from songbook.sources.catalog import read_catalog, read_feed, table_counts, write_catalog
 from songbook.sources.schemas import CATALOG_SCHEMAS, CATALOG_TABLES
+from songbook.streaming import jobs as sjobs
 
 
 def _catalog(spark: SparkSession, folder: str, exact: bool = False):
@@ -461,3 +462,95 @@ c AS (SELECT req.name AS genre,
              (SELECT count(*) FROM song_genres sg WHERE sg.genre_id = req.id) AS n_links FROM req)
 SELECT genre, n_albums, n_links, (SELECT max(n_albums) FROM c) = 0 AS deleted FROM c
 """
+
+
+# ----------------------------------------------------------------- sketches, pairs, graph, learning
+
+approx_monthly_active_users = _stat(sketches.approx_monthly_active_users)
+approx_distinct_listeners_per_artist = _stat(sketches.approx_distinct_listeners_per_artist)
+approx_song_popularity_quantiles = _stat(sketches.approx_song_popularity_quantiles)
+
+
+def approx_heavy_hitter_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_heavy_hitter_songs(read_feed(spark, folder, "rating_feed"))
+
+
+def co_rated_song_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return pairs.co_rated_song_pairs(_catalog(spark, folder).ratings, k=100)
+
+
+def similar_users(spark: SparkSession, folder: str) -> DataFrame:
+    return pairs.similar_users(_catalog(spark, folder).ratings)
+
+
+def artist_listener_rank(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    cat = _catalog(spark, folder)
+    return graph.artist_listener_rank(cat.ratings, cat.songs)
+
+
+def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    return learn.predict_ratings(_catalog(spark, folder).ratings)
+
+
+def recommend_songs(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    cat = _catalog(spark, folder)
+    return learn.recommend_songs(cat.ratings, cat.song_genres, cat.songs)
+
+
+def user_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    cat = _catalog(spark, folder)
+    return learn.user_taste_clusters(cat.ratings, cat.song_genres, cat.genres)
+
+
+# ----------------------------------------------------------------- streaming
+
+def _stream_work(spark: SparkSession, job: str) -> str:
+    return new_run_folder(spark, job)
+
+
+def stream_daily_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return sjobs.daily_rating_counts(spark, folder, _stream_work(spark, "stream_daily_rating_counts"))
+
+
+def stream_trending_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return sjobs.trending_songs(spark, folder, _stream_work(spark, "stream_trending_songs"))
+
+
+def stream_feed_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    return sjobs.feed_quality_monitor(spark, folder, _stream_work(spark, "stream_feed_quality_monitor"))
+
+
+def stream_new_artist_names(spark: SparkSession, folder: str) -> DataFrame:
+    return sjobs.new_artist_names(spark, folder, _catalog(spark, folder),
+                                  _stream_work(spark, "stream_new_artist_names"))
+
+
+def stream_signups_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return sjobs.signups_by_day(spark, folder, _catalog(spark, folder), _stream_work(spark, "stream_signups_by_day"))
+
+
+def stream_singles_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    sink = sjobs.continuous_load(spark, folder, _catalog(spark, folder), "single_feed",
+                                 _stream_work(spark, "stream_singles_ingest"))
+    return sink.outcomes().select("seq", "status")
+
+
+def stream_ratings_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    sink = sjobs.continuous_load(spark, folder, _catalog(spark, folder), "rating_feed",
+                                 _stream_work(spark, "stream_ratings_ingest"))
+    return sink.outcomes().select("seq", "status")
+
+
+def late_rating_report(spark: SparkSession, folder: str) -> DataFrame:
+    return sjobs.late_rating_report(read_feed(spark, folder, "rating_feed"))
+
+
+LATE_RATING_REPORT_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, {_STRICT_DATE.format(c='rating_date')} AS rating_date,
+                  CAST(loaded_at AS DATE) AS arrival_day FROM rating_feed)
+SELECT seq, rating_date, arrival_day, CAST(arrival_day - rating_date AS INTEGER) AS days_late
+FROM r WHERE arrival_day - rating_date > 7
+"""
