@@ -77,3 +77,13 @@ def similar_users(ratings: DataFrame, *, min_ratings: int = 20, bands: int = 24,
     j = inter.join(sa, "user_a").join(sb, "user_b").select(
         "user_a", "user_b", (F.col("i") / (F.col("na") + F.col("nb") - F.col("i"))).alias("est_jaccard"))
     return j.filter(F.col("est_jaccard") >= min_jaccard)
+
+
+# Reference SQL (DuckDB dialect): every co-rated pair counted by brute force, top 100 kept.
+CO_RATED_SONG_PAIRS_SQL = """
+WITH us AS (SELECT DISTINCT user_id, song_id FROM ratings),
+p AS (SELECT x.song_id AS song_a, y.song_id AS song_b, count(*) AS n_users
+      FROM us x JOIN us y ON x.user_id = y.user_id AND x.song_id < y.song_id GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY n_users DESC, song_a, song_b) AS INTEGER) AS rank, song_a, song_b, n_users
+FROM p ORDER BY rank LIMIT 100
+"""

@@ -548,6 +548,11 @@ def late_rating_report(spark: SparkSession, folder: str) -> DataFrame:
     return sjobs.late_rating_report(read_feed(spark, folder, "rating_feed"))
 
 
+STREAM_DAILY_RATING_COUNTS_SQL = sjobs.STREAM_DAILY_RATING_COUNTS_SQL
+STREAM_FEED_QUALITY_MONITOR_SQL = sjobs.STREAM_FEED_QUALITY_MONITOR_SQL
+STREAM_NEW_ARTIST_NAMES_SQL = sjobs.STREAM_NEW_ARTIST_NAMES_SQL
+STREAM_TRENDING_SONGS_SQL = sjobs.STREAM_TRENDING_SONGS_SQL
+
 LATE_RATING_REPORT_SQL = f"""
 WITH r AS (SELECT DISTINCT seq, {_STRICT_DATE.format(c='rating_date')} AS rating_date,
                   CAST(loaded_at AS DATE) AS arrival_day FROM rating_feed)

@@ -16,10 +16,16 @@ SETTINGS = {
 }
 
 
-def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "songbook") -> SparkSession:
-    """A session with the settings the jobs assume (UTC, AQE and skew-join on)."""
-    b = SparkSession.builder.master(master).appName(app).config(
-        "spark.sql.shuffle.partitions", str(shuffle_partitions))
+def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "songbook",
+                  driver_memory: str = "16g") -> SparkSession:
+    """A session with the settings the jobs assume (UTC, AQE and skew-join on).
+
+    In local mode the driver is the only executor, so its memory is the
+    memory of the whole engine.
+    """
+    b = (SparkSession.builder.master(master).appName(app)
+         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+         .config("spark.driver.memory", driver_memory))
     for k, v in SETTINGS.items():
         b = b.config(k, v)
     spark = b.getOrCreate()

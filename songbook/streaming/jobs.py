@@ -256,3 +256,47 @@ def late_rating_report(feed: DataFrame) -> DataFrame:
 
 
 
+
+
+# Reference SQL (DuckDB dialect) for the final results of the streaming jobs, over the raw tables.
+_DATE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+         "THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END")
+_STARS = ("CASE WHEN regexp_full_match(trim(stars, ' '), '[+]?0*[1-5]') "
+          "THEN CAST(right(trim(stars, ' '), 1) AS INTEGER) END")
+
+STREAM_DAILY_RATING_COUNTS_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, {_DATE.format(c='rating_date')} AS d, {_STARS} AS v, loaded_at FROM rating_feed)
+SELECT d AS rating_date, count(*) AS n_ratings, avg(v) AS avg_stars FROM r
+WHERE d IS NOT NULL AND v IS NOT NULL AND loaded_at < CAST(d + INTERVAL 8 DAY AS TIMESTAMPTZ)
+GROUP BY d
+"""
+
+STREAM_FEED_QUALITY_MONITOR_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, username, {_DATE.format(c='rating_date')} AS d, {_STARS} AS v, loaded_at
+           FROM rating_feed)
+SELECT CAST(date_trunc('hour', loaded_at) AS TIMESTAMP) AS hour, count(*) AS n_rows,
+       count(*) FILTER (WHERE username IS NULL) AS n_null_user,
+       count(*) FILTER (WHERE v IS NULL) AS n_bad_stars,
+       count(*) FILTER (WHERE d IS NULL) AS n_bad_date,
+       count(*) FILTER (WHERE d IS NOT NULL AND CAST(loaded_at AS DATE) - d > 7) AS n_late
+FROM r GROUP BY 1
+"""
+
+STREAM_NEW_ARTIST_NAMES_SQL = """
+WITH n AS (SELECT artist, loaded_at FROM single_feed UNION ALL SELECT artist, loaded_at FROM album_feed),
+f AS (SELECT lower(strip_accents(artist)) AS k, min(loaded_at) AS t FROM n
+      WHERE artist IS NOT NULL AND length(artist) <= 100 GROUP BY 1)
+SELECT CAST(t AS DATE) AS arrival_day, count(*) AS n_new_artists FROM f
+WHERE k NOT IN (SELECT lower(strip_accents(name)) FROM artists) GROUP BY 1
+"""
+
+STREAM_TRENDING_SONGS_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, artist, title, {_STARS} AS v, CAST(loaded_at AS DATE) AS day FROM rating_feed),
+g AS (SELECT day, lower(strip_accents(artist)) AS ak, lower(strip_accents(title)) AS tk, count(*) AS n,
+             arg_min(artist, seq) AS artist, arg_min(title, seq) AS title, min(seq) AS s
+      FROM r WHERE artist IS NOT NULL AND title IS NOT NULL AND v IS NOT NULL GROUP BY 1, 2, 3),
+k AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY n DESC, lower(strip_accents(artist)),
+                                          lower(strip_accents(title)), s) AS INTEGER) AS rank,
+             artist, title, n FROM g)
+SELECT day AS arrival_day, rank, artist, title, n AS n_ratings FROM k WHERE rank <= 10
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from songbook.operators import integrity, rankings, stats
+from songbook.operators import integrity, pairs, rankings, stats
 from songbook.plans import jobs
 from tests.compare import duck, same_rows
 
@@ -54,3 +54,22 @@ def test_query_matches_reference_sql(spark, request, which, name):
     job, sql = CASES[name]
     ok, why = same_rows(job(spark, folder), duck(folder), sql)
     assert ok, f"{name} on {which}: {why}"
+
+
+STREAM_CASES = {
+    "late_rating_report": (jobs.late_rating_report, jobs.LATE_RATING_REPORT_SQL),
+    "stream_daily_rating_counts": (jobs.stream_daily_rating_counts, jobs.STREAM_DAILY_RATING_COUNTS_SQL),
+    "stream_feed_quality_monitor": (jobs.stream_feed_quality_monitor, jobs.STREAM_FEED_QUALITY_MONITOR_SQL),
+    "stream_new_artist_names": (jobs.stream_new_artist_names, jobs.STREAM_NEW_ARTIST_NAMES_SQL),
+    "stream_trending_songs": (jobs.stream_trending_songs, jobs.STREAM_TRENDING_SONGS_SQL),
+    "co_rated_song_pairs": (jobs.co_rated_song_pairs, pairs.CO_RATED_SONG_PAIRS_SQL),
+}
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_and_pair_queries_match_reference_sql(spark, request, which, name):
+    folder = request.getfixturevalue(which)
+    job, sql = STREAM_CASES[name]
+    ok, why = same_rows(job(spark, folder), duck(folder), sql)
+    assert ok, f"{name} on {which}: {why}"
