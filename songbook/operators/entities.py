@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songbook.functions.text import name_key
-from songbook.operators.keys import IdBlock
+from songbook.operators.keys import IdBlock, pack_order, unpack_order
 
 
 def new_names(names: DataFrame, stored: DataFrame, stored_col: str, exact: bool) -> DataFrame:
@@ -16,13 +18,14 @@ def new_names(names: DataFrame, stored: DataFrame, stored_col: str, exact: bool)
     the spelling met first in ``(seq, pos)`` order.  Returns name, first_seq,
     first_pos and the match key ``_k``.
     """
-    firsts = (names.filter(F.col("name").isNotNull())
-              .groupBy(name_key("name", exact).alias("_k"))
-              .agg(F.min(F.struct("seq", "pos", "name")).alias("_f")))
+    spellings = (names.filter(F.col("name").isNotNull()).groupBy("name")
+                 .agg(F.min(pack_order(["seq", "pos"])).alias("_o")))
+    firsts = (spellings.groupBy(name_key("name", exact).alias("_k"))
+              .agg(F.min(F.struct("_o", "name")).alias("_f")))
     stored_keys = stored.select(name_key(stored_col, exact).alias("_k"))
     return (firsts.join(stored_keys, "_k", "left_anti")
-            .select("_k", F.col("_f.name").alias("name"), F.col("_f.seq").alias("first_seq"),
-                    F.col("_f.pos").alias("first_pos")))
+            .select("_k", F.col("_f.name").alias("name"),
+                    *unpack_order(F.col("_f._o"), ["first_seq", "first_pos"])))
 
 
 def with_new_ids(new: DataFrame, block: IdBlock) -> DataFrame:
@@ -33,7 +36,24 @@ def with_new_ids(new: DataFrame, block: IdBlock) -> DataFrame:
 def lowest_ids(table: DataFrame, name_col: str, exact: bool, key: str = "_k",
                id_name: str = "id") -> DataFrame:
     """(match key, lowest id) per group of equal names in ``table``."""
-    return table.groupBy(name_key(name_col, exact).alias(key)).agg(F.min("id").alias(id_name))
+    per_spelling = table.groupBy(name_col).agg(F.min("id").alias("_id"))
+    return per_spelling.groupBy(name_key(name_col, exact).alias(key)).agg(F.min("_id").alias(id_name))
+
+
+def resolve_spellings(rows: DataFrame, cols: list[str], lookup: DataFrame, keys: dict[str, str],
+                      exact: bool, out: str) -> DataFrame:
+    """``rows`` with ``out`` = the lookup id of their names, or null.
+
+    The distinct spellings of ``cols`` are matched against ``lookup`` (key
+    columns named by ``keys`` values, plus ``out``) under the collation, then
+    joined back on the raw strings: collation work is done once per spelling
+    and the join back is a plain hash join.  Null names never match.
+    """
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+    spell = rows.select(*cols).distinct().filter(present)
+    keyed = spell.select(*cols, *[name_key(c, exact).alias(keys[c]) for c in cols])
+    mapped = keyed.join(lookup, list(keys.values()), "left").select(*cols, out)
+    return rows.join(mapped, cols, "left")
 
 
 def song_keys(artists: DataFrame, songs: DataFrame, exact: bool) -> DataFrame:

@@ -18,26 +18,59 @@ _MAX_ID = (1 << 62)
 
 
 def distinct_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per ``seq``: replayed deliveries are identical, so any copy will do."""
-    return feed.dropDuplicates(["seq"])
+    """One row per ``seq``.
+
+    A replayed delivery is identical in every column, so a plain hash
+    ``distinct()`` removes it (a per-seq ``first()`` would need a sort-based
+    aggregation over every column).
+    """
+    return feed.distinct()
+
+
+# Bits reserved for a list position when (seq, position) is packed into one long.
+POS_BITS = 16
+
+
+def pack_order(order: Sequence[str]) -> Column:
+    """``seq`` alone, or ``seq`` and a list position packed into one bigint.
+
+    A single bigint keeps the min() aggregation hash-based; a struct would
+    force a sort-based aggregation.
+    """
+    if len(order) == 1:
+        return F.col(order[0]).cast("bigint")
+    seq, pos = order
+    return F.shiftleft(F.col(seq).cast("bigint"), POS_BITS) + F.col(pos).cast("bigint")
+
+
+def unpack_order(packed: Column, order: Sequence[str]) -> list[Column]:
+    if len(order) == 1:
+        return [packed.alias(order[0])]
+    seq, pos = order
+    return [F.shiftright(packed, POS_BITS).alias(seq),
+            (packed.bitwiseAND(F.lit((1 << POS_BITS) - 1))).cast("int").alias(pos)]
 
 
-def first_wins(candidates: DataFrame, keys: Sequence[str], order: Sequence[str],
+def first_wins(candidates: DataFrame, keys: dict[str, Column], order: Sequence[str],
                claimed: DataFrame | None = None) -> DataFrame:
     """The ``order`` values of the rows that win their key.
 
-    ``candidates`` holds the eligible rows (key columns plus unique order
-    columns); ``claimed`` holds keys already taken by stored rows.  Returns the
-    winners' order columns, one row per winning key.
+    ``candidates`` holds eligible rows: the raw columns the keys are computed
+    from plus the unique order columns.  ``keys`` maps key names to
+    expressions over the raw columns (for names, their collation).  Rows are
+    first reduced to one per distinct raw value with a hash aggregation, so
+    the collated comparison runs once per spelling, not once per row.
+    ``claimed`` holds key columns already taken by stored rows.  Returns one
+    row per winning key with the winner's order columns.
     """
-    o = F.struct(*[F.col(c) for c in order])
-    cand = candidates.select(*keys, o.alias("_o"), F.lit(False).alias("_taken"))
+    raw = [c for c in candidates.columns if c not in order]
+    reduced = candidates.groupBy(*raw).agg(F.min(pack_order(order)).alias("_o"))
+    cand = reduced.select(*[e.alias(k) for k, e in keys.items()], "_o", F.lit(False).alias("_taken"))
     if claimed is not None:
-        stored = claimed.select(*keys, F.lit(None).cast(cand.schema["_o"].dataType).alias("_o"),
-                                F.lit(True).alias("_taken"))
+        stored = claimed.select(*keys, F.lit(None).cast("bigint").alias("_o"), F.lit(True).alias("_taken"))
         cand = cand.unionByName(stored)
     per_key = cand.groupBy(*keys).agg(F.min("_o").alias("_first"), F.max("_taken").alias("_taken"))
-    return per_key.filter(~F.col("_taken")).select(*[F.col(f"_first.{c}").alias(c) for c in order])
+    return per_key.filter(~F.col("_taken")).select(*unpack_order(F.col("_first"), order))
 
 
 def scalar(df: DataFrame, expr: Column, default: int = 0) -> int:

@@ -18,7 +18,7 @@ from songbook.functions.text import (
     bad_name, bad_name_list, name_key, star_value, strict_date,
 )
 from songbook.operators.entities import (
-    album_keys, lowest_ids, new_names, song_keys, with_new_ids,
+    album_keys, lowest_ids, new_names, resolve_spellings, song_keys, with_new_ids,
 )
 from songbook.operators.keys import distinct_deliveries, first_wins, id_block_from, scalar
 from songbook.sources.catalog import Catalog
@@ -119,10 +119,10 @@ def load_singles(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
     new_genres, genres = _upsert(catalog.genres, genre_names, "name", exact, feed,
                                  _base(bases, "genres", catalog.genres), _stride(feed, "genres"))
 
-    cand = (f.filter(F.col("_pre").isNull())
-            .select("seq", name_key("artist", exact).alias("ak"), name_key("title", exact).alias("tk")))
+    cand = f.filter(F.col("_pre").isNull()).select("seq", "artist", "title")
     claimed = song_keys(catalog.artists, catalog.songs, exact).select("ak", "tk")
-    winners = first_wins(cand, ["ak", "tk"], ["seq"], claimed)
+    winners = first_wins(cand, {"ak": name_key("artist", exact), "tk": name_key("title", exact)},
+                         ["seq"], claimed)
     classified = _status_join(f, winners).withColumn(
         "status", F.coalesce(F.col("_pre"), F.when(F.col("_win"), ACCEPTED).otherwise(DUPLICATE)))
     classified = stage(classified.drop("_win", "_pre"), "singles_status")
@@ -130,14 +130,14 @@ def load_singles(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
     accepted = classified.filter(F.col("status") == ACCEPTED)
     artist_ids = lowest_ids(artists, "name", exact, "ak", "artist_id")
     block = id_block_from(_base(bases, "songs", catalog.songs), feed)
-    new_songs = (accepted.withColumn("ak", name_key("artist", exact)).join(artist_ids, "ak")
+    new_songs = (resolve_spellings(accepted, ["artist"], artist_ids, {"artist": "ak"}, exact, "artist_id")
                  .select(block.id("seq").alias("id"), "title", "artist_id",
                          F.lit(None).cast("bigint").alias("album_id"),
                          F.col("date").alias("release_date"), "seq"))
     genre_ids = lowest_ids(genres, "name", exact, "gk", "genre_id")
-    links = (accepted.select(block.id("seq").alias("song_id"), "seq", F.explode("genres").alias("g"))
-             .withColumn("gk", name_key("g", exact)).join(genre_ids, "gk")
-             .select("song_id", "genre_id", "seq").dropDuplicates(["song_id", "genre_id"]))
+    exploded = accepted.select(block.id("seq").alias("song_id"), "seq", F.explode("genres").alias("g"))
+    links = (resolve_spellings(exploded, ["g"], genre_ids, {"g": "gk"}, exact, "genre_id")
+             .select("song_id", "genre_id", "seq").distinct())
 
     rejects = (classified.filter(F.col("status") == DUPLICATE).select("title", "artist").distinct())
     new_cat = catalog.with_tables(
@@ -191,8 +191,9 @@ def load_albums(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
         catalog.genres, ok.select(F.col("genre").alias("name"), "seq", F.lit(0).alias("pos")),
         "name", exact, feed, _base(bases, "genres", catalog.genres))
 
-    cand = ok.select("seq", name_key("artist", exact).alias("ak"), name_key("title", exact).alias("nk"))
-    winners = first_wins(cand, ["ak", "nk"], ["seq"], album_keys(catalog.artists, catalog.albums, exact))
+    cand = ok.select("seq", "artist", "title")
+    winners = first_wins(cand, {"ak": name_key("artist", exact), "nk": name_key("title", exact)}, ["seq"],
+                         album_keys(catalog.artists, catalog.albums, exact))
     status = _status_join(f, winners).withColumn(
         "status", F.when(F.col("reason").isNotNull(), MALFORMED)
         .when(F.col("_win"), ACCEPTED).otherwise(DUPLICATE)).drop("_win")
@@ -201,17 +202,18 @@ def load_albums(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
     artist_ids = lowest_ids(artists, "name", exact, "ak", "artist_id")
     genre_ids = lowest_ids(genres, "name", exact, "gk", "genre_id")
     album_block = id_block_from(_base(bases, "albums", catalog.albums), feed)
-    new_albums = (accepted.withColumn("ak", name_key("artist", exact)).join(artist_ids, "ak")
-                  .withColumn("gk", name_key("genre", exact)).join(genre_ids, "gk")
+    with_artist = resolve_spellings(accepted, ["artist"], artist_ids, {"artist": "ak"}, exact, "artist_id")
+    new_albums = (resolve_spellings(with_artist, ["genre"], genre_ids, {"genre": "gk"}, exact, "genre_id")
                   .select(album_block.id("seq").alias("id"), F.col("title").alias("name"), "artist_id",
-                          F.col("date").alias("release_date"), "genre_id", "seq", "ak", "songs"))
+                          F.col("date").alias("release_date"), "genre_id", "seq", "artist", "songs"))
     new_albums = stage(new_albums, "albums_accepted")
 
-    tracks = new_albums.select("seq", "ak", "artist_id", F.col("id").alias("album_id"), "genre_id",
+    tracks = new_albums.select("seq", "artist", "artist_id", F.col("id").alias("album_id"), "genre_id",
                                F.posexplode("songs").alias("pos", "title"))
-    tracks = tracks.withColumn("tk", name_key("title", exact))
     claimed = song_keys(catalog.artists, catalog.songs, exact).select("ak", "tk")
-    kept_keys = first_wins(tracks.select("ak", "tk", "seq", "pos"), ["ak", "tk"], ["seq", "pos"], claimed)
+    kept_keys = first_wins(tracks.select("seq", "pos", "artist", "title"),
+                           {"ak": name_key("artist", exact), "tk": name_key("title", exact)},
+                           ["seq", "pos"], claimed)
     song_block = id_block_from(_base(bases, "songs", catalog.songs), feed, _stride(feed, "songs"))
     kept = (tracks.join(kept_keys, ["seq", "pos"], "left_semi")
             .withColumn("id", song_block.id("seq", "pos")))
@@ -252,9 +254,9 @@ def classify_users(catalog: Catalog, feed: DataFrame) -> DataFrame:
     exact = catalog.exact_names
     f = distinct_deliveries(feed).withColumn(
         "reason", F.when(bad_name("username", 50), "username"))
-    cand = f.filter(F.col("reason").isNull()).select("seq", name_key("username", exact).alias("uk"))
+    cand = f.filter(F.col("reason").isNull()).select("seq", "username")
     claimed = catalog.users.select(name_key("username", exact).alias("uk"))
-    winners = first_wins(cand, ["uk"], ["seq"], claimed)
+    winners = first_wins(cand, {"uk": name_key("username", exact)}, ["seq"], claimed)
     return _status_join(f, winners).withColumn(
         "status", F.when(F.col("reason").isNotNull(), MALFORMED)
         .when(F.col("_win"), ACCEPTED).otherwise(DUPLICATE)).drop("_win")
@@ -282,20 +284,20 @@ RATING_COLUMNS = ["seq", "username", "artist", "title", "stars", "rating_date",
 def resolve_rating_keys(catalog: Catalog, feed: DataFrame) -> DataFrame:
     """Feed rows (one per seq) with ``user_id`` and ``song_id``: lowest matching ids, or null.
 
-    Both lookups are equi-joins on collated name keys; a hot song is a skewed
-    join key, which adaptive execution splits (or broadcasts when the lookup
-    side is small at run time).
+    The distinct spellings of usernames and of (artist, title) are matched
+    under the collation first; the rows then join those small maps on the
+    raw strings.  The hot single is one spelling among many rows, so that
+    join is skewed: the map side is small enough to broadcast, which adaptive
+    execution does from runtime sizes, and otherwise splits the skewed
+    partition.
     """
     exact = catalog.exact_names
     users = lowest_ids(catalog.users, "username", exact, "uk", "user_id")
     songs = (song_keys(catalog.artists, catalog.songs, exact)
              .groupBy("ak", "tk").agg(F.min("song_id").alias("song_id")))
-    f = (distinct_deliveries(feed)
-         .withColumn("uk", name_key("username", exact))
-         .withColumn("ak", name_key("artist", exact))
-         .withColumn("tk", name_key("title", exact)))
-    return (f.join(users, "uk", "left").join(songs, ["ak", "tk"], "left")
-            .drop("uk", "ak", "tk"))
+    f = distinct_deliveries(feed)
+    f = resolve_spellings(f, ["username"], users, {"username": "uk"}, exact, "user_id")
+    return resolve_spellings(f, ["artist", "title"], songs, {"artist": "ak", "title": "tk"}, exact, "song_id")
 
 
 def precheck_ratings(catalog: Catalog, feed: DataFrame) -> DataFrame:
@@ -314,7 +316,7 @@ def settle_ratings(f: DataFrame, claimed: DataFrame) -> DataFrame:
     """Final statuses of prechecked rows: the first valid row of each new
     (user, song) pair is accepted, later ones and stored pairs are duplicates."""
     cand = f.filter(F.col("_pre").isNull()).select("user_id", "song_id", "seq")
-    winners = first_wins(cand, ["user_id", "song_id"], ["seq"], claimed)
+    winners = first_wins(cand, {"user_id": F.col("user_id"), "song_id": F.col("song_id")}, ["seq"], claimed)
     out = _status_join(f, winners).withColumn(
         "status", F.coalesce(F.col("_pre"), F.when(F.col("_win"), ACCEPTED).otherwise(DUPLICATE)))
     return out.withColumn("reason", F.when(F.col("status") == MALFORMED, "rating_date")) \
@@ -327,7 +329,7 @@ def classify_ratings(catalog: Catalog, feed: DataFrame, claimed: DataFrame | Non
     f = stage(precheck_ratings(catalog, feed), "ratings_resolved")
     cand = f.filter(F.col("_pre").isNull()).select("user_id", "song_id", "seq")
     stored = catalog.ratings.select("user_id", "song_id") if claimed is None else claimed
-    winners = first_wins(cand, ["user_id", "song_id"], ["seq"], stored)
+    winners = first_wins(cand, {"user_id": F.col("user_id"), "song_id": F.col("song_id")}, ["seq"], stored)
     out = _status_join(f, winners).withColumn(
         "status", F.coalesce(F.col("_pre"), F.when(F.col("_win"), ACCEPTED).otherwise(DUPLICATE)))
     return out.withColumn("reason", F.when(F.col("status") == MALFORMED, "rating_date")) \
