@@ -102,14 +102,26 @@ class IdBlock:
         return (F.lit(self.base) + (seq - F.lit(self.seq_min)) * F.lit(self.stride) + pos + F.lit(1)).cast("bigint")
 
 
-def id_block(stored: DataFrame, feed: DataFrame, stride: int = 1, id_col: str = "id") -> IdBlock:
-    """An :class:`IdBlock` above every id of ``stored`` for the seqs of ``feed``."""
-    return id_block_from(scalar(stored, F.max(id_col), 0), feed, stride)
-
-
-def id_block_from(base: int, feed: DataFrame, stride: int = 1) -> IdBlock:
-    row = feed.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+def feed_seq_range(feed: DataFrame, list_col: str | None = None) -> tuple[int, int, int]:
+    """(lowest seq, highest seq, longest list in ``list_col``) in one aggregation."""
+    longest = F.max(F.size(list_col)) if list_col else F.lit(0)
+    row = feed.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), longest.alias("n")).first()
     lo = 0 if row["lo"] is None else int(row["lo"])
     hi = lo if row["hi"] is None else int(row["hi"])
+    return lo, hi, 0 if row["n"] is None else max(int(row["n"]), 0)
+
+
+def max_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Largest id of each table, fetched in a single job."""
+    parts = [df.agg(F.max("id").alias("m")).select(F.lit(name).alias("t"), "m") for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r["t"]: (0 if r["m"] is None else int(r["m"])) for r in out.collect()}
+
+
+def id_block_for(base: int, seq_range: tuple[int, int, int], stride: int = 1) -> IdBlock:
+    """An :class:`IdBlock` above ``base`` for a feed's seq range (origin 0 when it fits)."""
+    lo, hi, _ = seq_range
     origin = 0 if lo >= 0 and base + (hi + 1) * max(stride, 1) + 1 < _MAX_ID else lo
     return IdBlock(base, origin, hi, stride)

@@ -20,7 +20,7 @@ from songbook.functions.text import (
 from songbook.operators.entities import (
     album_keys, lowest_ids, new_names, resolve_spellings, song_keys, with_new_ids,
 )
-from songbook.operators.keys import distinct_deliveries, first_wins, id_block_from, scalar
+from songbook.operators.keys import distinct_deliveries, feed_seq_range, first_wins, id_block_for, max_ids
 from songbook.sources.catalog import Catalog
 
 ACCEPTED, DUPLICATE, MALFORMED, NO_GENRE = "accepted", "duplicate", "malformed", "no_genre"
@@ -64,22 +64,22 @@ def _quarantine(classified: DataFrame, columns: list[str]) -> DataFrame:
 LIST_STRIDE = 256
 
 
-def _base(bases: dict | None, name: str, table: DataFrame) -> int:
-    """Largest id in ``table``, or the fixed base given for it (incremental loads)."""
-    if bases and name in bases:
-        return bases[name]
-    return scalar(table, F.max("id"), 0)
+def _bases(bases: dict | None, catalog: Catalog, names: tuple[str, ...]) -> dict[str, int]:
+    """Largest stored id per table (one job), unless fixed bases are given (incremental loads)."""
+    if bases:
+        return {n: bases[n] for n in names}
+    return max_ids({n: catalog.table(n) for n in names})
 
 
-def _stride(feed: DataFrame, col: str) -> int:
-    return max(LIST_STRIDE, scalar(feed, F.max(F.size(col)), 0) + 1)
+def _stride(longest: int) -> int:
+    return max(LIST_STRIDE, longest + 1)
 
 
 def _upsert(catalog_table: DataFrame, names: DataFrame, name_col: str, exact: bool,
-            feed: DataFrame, base: int, stride: int = 1) -> tuple[DataFrame, DataFrame]:
+            base: int, seq_range, stride: int = 1) -> tuple[DataFrame, DataFrame]:
     """(new rows with ids, full table) for a get-or-create of ``names``."""
     new = with_new_ids(new_names(names, catalog_table, name_col, exact),
-                       id_block_from(base, feed, stride))
+                       id_block_for(base, seq_range, stride))
     table = catalog_table.unionByName(new.select("id", F.col("name").alias(name_col)))
     return new, table
 
@@ -112,12 +112,14 @@ def load_singles(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
     f = stage(classify_singles(feed), "singles_classified")
     ok = f.filter(F.col("reason").isNull())
 
+    rng = feed_seq_range(feed, "genres")
+    base = _bases(bases, catalog, ("artists", "genres", "songs"))
     new_artists, artists = _upsert(
         catalog.artists, ok.select(F.col("artist").alias("name"), "seq", F.lit(0).alias("pos")),
-        "name", exact, feed, _base(bases, "artists", catalog.artists))
+        "name", exact, base["artists"], rng)
     genre_names = ok.select("seq", F.posexplode("genres").alias("pos", "name"))
-    new_genres, genres = _upsert(catalog.genres, genre_names, "name", exact, feed,
-                                 _base(bases, "genres", catalog.genres), _stride(feed, "genres"))
+    new_genres, genres = _upsert(catalog.genres, genre_names, "name", exact, base["genres"], rng,
+                                 _stride(rng[2]))
 
     cand = f.filter(F.col("_pre").isNull()).select("seq", "artist", "title")
     claimed = song_keys(catalog.artists, catalog.songs, exact).select("ak", "tk")
@@ -129,7 +131,7 @@ def load_singles(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
 
     accepted = classified.filter(F.col("status") == ACCEPTED)
     artist_ids = lowest_ids(artists, "name", exact, "ak", "artist_id")
-    block = id_block_from(_base(bases, "songs", catalog.songs), feed)
+    block = id_block_for(base["songs"], rng)
     new_songs = (resolve_spellings(accepted, ["artist"], artist_ids, {"artist": "ak"}, exact, "artist_id")
                  .select(block.id("seq").alias("id"), "title", "artist_id",
                          F.lit(None).cast("bigint").alias("album_id"),
@@ -184,12 +186,14 @@ def load_albums(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
     f = stage(classify_albums(feed), "albums_classified")
     ok = f.filter(F.col("reason").isNull())
 
+    rng = feed_seq_range(feed, "songs")
+    base = _bases(bases, catalog, ("artists", "genres", "albums", "songs"))
     new_artists, artists = _upsert(
         catalog.artists, ok.select(F.col("artist").alias("name"), "seq", F.lit(0).alias("pos")),
-        "name", exact, feed, _base(bases, "artists", catalog.artists))
+        "name", exact, base["artists"], rng)
     new_genres, genres = _upsert(
         catalog.genres, ok.select(F.col("genre").alias("name"), "seq", F.lit(0).alias("pos")),
-        "name", exact, feed, _base(bases, "genres", catalog.genres))
+        "name", exact, base["genres"], rng)
 
     cand = ok.select("seq", "artist", "title")
     winners = first_wins(cand, {"ak": name_key("artist", exact), "nk": name_key("title", exact)}, ["seq"],
@@ -201,7 +205,7 @@ def load_albums(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
     accepted = status.filter(F.col("status") == ACCEPTED)
     artist_ids = lowest_ids(artists, "name", exact, "ak", "artist_id")
     genre_ids = lowest_ids(genres, "name", exact, "gk", "genre_id")
-    album_block = id_block_from(_base(bases, "albums", catalog.albums), feed)
+    album_block = id_block_for(base["albums"], rng)
     with_artist = resolve_spellings(accepted, ["artist"], artist_ids, {"artist": "ak"}, exact, "artist_id")
     new_albums = (resolve_spellings(with_artist, ["genre"], genre_ids, {"genre": "gk"}, exact, "genre_id")
                   .select(album_block.id("seq").alias("id"), F.col("title").alias("name"), "artist_id",
@@ -214,7 +218,7 @@ def load_albums(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
     kept_keys = first_wins(tracks.select("seq", "pos", "artist", "title"),
                            {"ak": name_key("artist", exact), "tk": name_key("title", exact)},
                            ["seq", "pos"], claimed)
-    song_block = id_block_from(_base(bases, "songs", catalog.songs), feed, _stride(feed, "songs"))
+    song_block = id_block_for(base["songs"], rng, _stride(rng[2]))
     kept = (tracks.join(kept_keys, ["seq", "pos"], "left_semi")
             .withColumn("id", song_block.id("seq", "pos")))
     kept = stage(kept, "albums_tracks")
@@ -265,7 +269,7 @@ def classify_users(catalog: Catalog, feed: DataFrame) -> DataFrame:
 def load_users(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict | None = None) -> LoadResult:
     """Merge a user feed: a name equal to a stored or earlier accepted one is a duplicate."""
     status = stage(classify_users(catalog, feed), "users_status")
-    block = id_block_from(_base(bases, "users", catalog.users), feed)
+    block = id_block_for(_bases(bases, catalog, ("users",))["users"], feed_seq_range(feed))
     new_users = status.filter(F.col("status") == ACCEPTED).select(block.id("seq").alias("id"), "username")
     return LoadResult(
         catalog=catalog.with_tables(users=catalog.users.unionByName(new_users)),
@@ -354,3 +358,152 @@ def load_ratings(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
         added={"ratings": new.drop("seq")},
         steps={"new_ratings": new},
     )
+
+
+# Reference SQL (DuckDB dialect) stating the load rules set-wise over the raw tables.
+# Names compare through lower(strip_accents(...)); the first eligible row of each
+# key wins when no stored row holds the key.
+_K = "lower(strip_accents({c}))"
+_DATE_OK = ("(regexp_full_match(coalesce({c}, ''), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            "AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL)")
+_STARS = ("CASE WHEN regexp_full_match(trim(stars, ' '), '[+]?0*[1-5]') "
+          "THEN CAST(right(trim(stars, ' '), 1) AS INTEGER) END")
+
+SINGLES_STATUS_CTE = f"""
+sf AS (SELECT DISTINCT seq, title, genres, artist, release_date, loaded_at FROM single_feed),
+sc AS (SELECT *, CASE
+         WHEN title IS NULL OR length(title) > 200 THEN 'title'
+         WHEN artist IS NULL OR length(artist) > 100 THEN 'artist'
+         WHEN genres IS NULL OR len(list_filter(genres, lambda g: g IS NULL OR length(g) > 50)) > 0 THEN 'genres'
+         WHEN NOT {_DATE_OK.format(c='release_date')} THEN 'release_date' END AS reason FROM sf),
+sp AS (SELECT *, CASE WHEN reason IS NOT NULL THEN 'malformed' WHEN len(genres) = 0 THEN 'no_genre' END AS pre FROM sc),
+s_stored AS (SELECT DISTINCT {_K.format(c='a.name')} AS ak, {_K.format(c='s.title')} AS tk
+             FROM songs s JOIN artists a ON a.id = s.artist_id),
+s_cand AS (SELECT seq, {_K.format(c='artist')} AS ak, {_K.format(c='title')} AS tk FROM sp WHERE pre IS NULL),
+s_win AS (SELECT min(c.seq) AS seq FROM s_cand c LEFT JOIN s_stored x ON x.ak = c.ak AND x.tk = c.tk
+          WHERE x.ak IS NULL GROUP BY c.ak, c.tk),
+singles AS (SELECT sp.*, coalesce(pre, CASE WHEN seq IN (SELECT seq FROM s_win) THEN 'accepted'
+                                            ELSE 'duplicate' END) AS status FROM sp)
+"""
+
+ALBUMS_STATUS_CTE = f"""
+af AS (SELECT DISTINCT seq, title, genre, artist, release_date, songs, loaded_at FROM album_feed),
+ac AS (SELECT *, CASE
+         WHEN title IS NULL OR length(title) > 150 THEN 'title'
+         WHEN artist IS NULL OR length(artist) > 100 THEN 'artist'
+         WHEN genre IS NULL OR length(genre) > 50 THEN 'genre'
+         WHEN songs IS NULL OR len(list_filter(songs, lambda x: x IS NULL OR length(x) > 200)) > 0 THEN 'songs'
+         WHEN NOT {_DATE_OK.format(c='release_date')} THEN 'release_date' END AS reason FROM af),
+a_stored AS (SELECT DISTINCT {_K.format(c='a.name')} AS ak, {_K.format(c='al.name')} AS nk
+             FROM albums al JOIN artists a ON a.id = al.artist_id),
+a_cand AS (SELECT seq, {_K.format(c='artist')} AS ak, {_K.format(c='title')} AS nk FROM ac WHERE reason IS NULL),
+a_win AS (SELECT min(c.seq) AS seq FROM a_cand c LEFT JOIN a_stored x ON x.ak = c.ak AND x.nk = c.nk
+          WHERE x.ak IS NULL GROUP BY c.ak, c.nk),
+a_status AS (SELECT ac.*, CASE WHEN reason IS NOT NULL THEN 'malformed'
+                               WHEN seq IN (SELECT seq FROM a_win) THEN 'accepted' ELSE 'duplicate' END AS status
+             FROM ac),
+a_tracks AS (SELECT seq, {_K.format(c='artist')} AS ak, unnest(songs) AS title,
+                    unnest(generate_series(1, len(songs))) AS position
+             FROM a_status WHERE status = 'accepted'),
+t_stored AS (SELECT DISTINCT {_K.format(c='a.name')} AS ak, {_K.format(c='s.title')} AS tk
+             FROM songs s JOIN artists a ON a.id = s.artist_id),
+t_first AS (SELECT t.ak, {_K.format(c='t.title')} AS tk, min(t.seq * 100000 + t.position) AS o
+            FROM a_tracks t LEFT JOIN t_stored x ON x.ak = t.ak AND x.tk = {_K.format(c='t.title')}
+            WHERE x.ak IS NULL GROUP BY 1, 2),
+kept AS (SELECT t.seq, CAST(t.position AS INTEGER) AS position, t.title FROM a_tracks t
+         WHERE t.seq * 100000 + t.position IN (SELECT o FROM t_first)),
+albums_out AS (SELECT s.*, CASE WHEN s.status = 'accepted'
+                                THEN (SELECT count(*) FROM kept k WHERE k.seq = s.seq) ELSE 0 END AS n_tracks_added
+               FROM a_status s)
+"""
+
+USERS_STATUS_CTE = f"""
+uf AS (SELECT DISTINCT seq, username, loaded_at FROM user_feed),
+uc AS (SELECT *, CASE WHEN username IS NULL OR length(username) > 50 THEN 'username' END AS reason FROM uf),
+u_stored AS (SELECT DISTINCT {_K.format(c='username')} AS k FROM users),
+u_win AS (SELECT min(seq) AS seq FROM uc WHERE reason IS NULL
+          AND {_K.format(c='username')} NOT IN (SELECT k FROM u_stored) GROUP BY {_K.format(c='username')}),
+users_out AS (SELECT uc.*, CASE WHEN reason IS NOT NULL THEN 'malformed'
+                                WHEN seq IN (SELECT seq FROM u_win) THEN 'accepted' ELSE 'duplicate' END AS status
+              FROM uc)
+"""
+
+RATINGS_STATUS_CTE = f"""
+rf AS (SELECT DISTINCT seq, username, artist, title, stars, rating_date, loaded_at FROM rating_feed),
+r_users AS (SELECT {_K.format(c='username')} AS k, min(id) AS user_id FROM users GROUP BY 1),
+r_songs AS (SELECT {_K.format(c='a.name')} AS ak, {_K.format(c='s.title')} AS tk, min(s.id) AS song_id
+            FROM songs s JOIN artists a ON a.id = s.artist_id GROUP BY 1, 2),
+rr AS (SELECT f.*, u.user_id, s.song_id, {_STARS} AS v,
+              CASE WHEN {_DATE_OK.format(c='rating_date')} THEN CAST(try_strptime(rating_date, '%Y-%m-%d') AS DATE)
+              END AS d
+       FROM rf f LEFT JOIN r_users u ON u.k = {_K.format(c='f.username')}
+       LEFT JOIN r_songs s ON s.ak = {_K.format(c='f.artist')} AND s.tk = {_K.format(c='f.title')}),
+rp AS (SELECT *, CASE WHEN user_id IS NULL THEN 'unknown_user' WHEN song_id IS NULL THEN 'unknown_song'
+                      WHEN v IS NULL THEN 'invalid_rating' WHEN d IS NULL THEN 'malformed' END AS pre FROM rr),
+r_win AS (SELECT min(p.seq) AS seq FROM rp p LEFT JOIN (SELECT DISTINCT user_id, song_id FROM ratings) x
+          ON x.user_id = p.user_id AND x.song_id = p.song_id
+          WHERE p.pre IS NULL AND x.user_id IS NULL GROUP BY p.user_id, p.song_id),
+ratings_out AS (SELECT rp.*, coalesce(pre, CASE WHEN seq IN (SELECT seq FROM r_win) THEN 'accepted'
+                                                ELSE 'duplicate' END) AS status FROM rp)
+"""
+
+LOAD_SINGLES_SQL = f"WITH {SINGLES_STATUS_CTE} SELECT seq, status FROM singles"
+SINGLE_REJECTS_SQL = f"WITH {SINGLES_STATUS_CTE} SELECT DISTINCT title, artist FROM singles WHERE status = 'duplicate'"
+UPSERT_ARTISTS_SQL = f"""WITH {SINGLES_STATUS_CTE}
+SELECT arg_min(artist, seq) AS name, min(seq) AS first_seq FROM sp WHERE reason IS NULL
+GROUP BY {_K.format(c='artist')}
+HAVING {_K.format(c='artist')} NOT IN (SELECT {_K.format(c='name')} FROM artists)
+"""
+UPSERT_GENRES_SQL = f"""WITH {SINGLES_STATUS_CTE},
+g AS (SELECT seq, unnest(genres) AS name, unnest(generate_series(1, len(genres))) AS pos FROM sp WHERE reason IS NULL)
+SELECT arg_min(name, seq * 100000 + pos) AS name, min(seq) AS first_seq FROM g
+GROUP BY {_K.format(c='name')}
+HAVING {_K.format(c='name')} NOT IN (SELECT {_K.format(c='name')} FROM genres)
+"""
+LINK_SONG_GENRES_SQL = f"""WITH {SINGLES_STATUS_CTE},
+g AS (SELECT seq, unnest(genres) AS name, unnest(generate_series(1, len(genres))) AS pos FROM sp WHERE reason IS NULL),
+catalog_names AS (
+  SELECT {_K.format(c='name')} AS k, arg_min(name, id) AS name FROM genres GROUP BY 1
+  UNION ALL
+  SELECT {_K.format(c='name')}, arg_min(name, seq * 100000 + pos) FROM g
+  WHERE {_K.format(c='name')} NOT IN (SELECT {_K.format(c='name')} FROM genres) GROUP BY 1)
+SELECT DISTINCT s.seq, n.name AS genre
+FROM (SELECT seq, unnest(genres) AS name FROM singles WHERE status = 'accepted') s
+JOIN catalog_names n ON n.k = {_K.format(c='s.name')}
+"""
+LOAD_ALBUMS_SQL = f"WITH {ALBUMS_STATUS_CTE} SELECT seq, status, n_tracks_added FROM albums_out"
+ALBUM_REJECTS_SQL = f"WITH {ALBUMS_STATUS_CTE} SELECT DISTINCT title, artist FROM a_status WHERE status = 'duplicate'"
+EXPAND_ALBUM_TRACKS_SQL = f"WITH {ALBUMS_STATUS_CTE} SELECT seq, position, title FROM kept"
+LOAD_USERS_SQL = f"WITH {USERS_STATUS_CTE} SELECT seq, status FROM users_out"
+USER_REJECTS_SQL = f"WITH {USERS_STATUS_CTE} SELECT DISTINCT username FROM users_out WHERE status = 'duplicate'"
+LOAD_RATINGS_SQL = f"WITH {RATINGS_STATUS_CTE} SELECT seq, status FROM ratings_out"
+RATING_REJECTS_SQL = f"""WITH {RATINGS_STATUS_CTE}
+SELECT DISTINCT username, artist, title FROM ratings_out
+WHERE status IN ('unknown_user', 'unknown_song', 'invalid_rating', 'duplicate')
+"""
+NEW_RATINGS_SQL = f"""WITH {RATINGS_STATUS_CTE}
+SELECT user_id, song_id, CAST(v AS TINYINT) AS rating, d AS rating_date, seq FROM ratings_out WHERE status = 'accepted'
+"""
+RESOLVE_RATING_KEYS_SQL = f"WITH {RATINGS_STATUS_CTE} SELECT seq, user_id, song_id FROM rr"
+LOAD_RATINGS_BY_DAY_SQL = f"""WITH {RATINGS_STATUS_CTE}
+SELECT seq, status, CAST(loaded_at AS DATE) AS arrival_day FROM ratings_out
+"""
+QUARANTINE_MALFORMED_ROWS_SQL = f"""WITH {SINGLES_STATUS_CTE}, {ALBUMS_STATUS_CTE}, {USERS_STATUS_CTE}, {RATINGS_STATUS_CTE}
+SELECT 'single_feed' AS feed, seq, reason FROM singles WHERE status = 'malformed'
+UNION ALL SELECT 'album_feed', seq, reason FROM a_status WHERE status = 'malformed'
+UNION ALL SELECT 'user_feed', seq, reason FROM users_out WHERE status = 'malformed'
+UNION ALL SELECT 'rating_feed', seq, 'rating_date' FROM ratings_out WHERE status = 'malformed'
+"""
+FEED_REJECTS_BY_REASON_SQL = f"""WITH {SINGLES_STATUS_CTE}, {ALBUMS_STATUS_CTE}, {USERS_STATUS_CTE}, {RATINGS_STATUS_CTE}
+SELECT 'single_feed' AS feed, status, count(*) AS n_rows FROM singles GROUP BY status
+UNION ALL SELECT 'album_feed', status, count(*) FROM a_status GROUP BY status
+UNION ALL SELECT 'user_feed', status, count(*) FROM users_out GROUP BY status
+UNION ALL SELECT 'rating_feed', status, count(*) FROM ratings_out GROUP BY status
+"""
+STREAM_SIGNUPS_BY_DAY_SQL = f"""WITH {USERS_STATUS_CTE}
+SELECT CAST(loaded_at AS DATE) AS arrival_day, count(*) AS n_rows,
+       count(*) FILTER (WHERE status = 'accepted') AS n_accepted,
+       count(*) FILTER (WHERE status = 'duplicate') AS n_duplicate,
+       count(*) FILTER (WHERE status = 'malformed') AS n_malformed
+FROM users_out GROUP BY 1
+"""

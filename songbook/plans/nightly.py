@@ -176,3 +176,33 @@ def load_ratings_by_day(spark: SparkSession, catalog: Catalog, feed: DataFrame,
     for o in outs[1:]:
         result = result.unionByName(o)
     return result.select("seq", "status", "arrival_day")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: run (or resume) the nightly load from input folders to a new snapshot.
+
+    ``python -m songbook.plans.nightly --catalog IN --feeds IN --work WORK --out OUT``
+    Rerunning with the same ``--work`` resumes a stopped run.
+    """
+    import argparse
+
+    from songbook.session import build_session
+
+    p = argparse.ArgumentParser(description=main.__doc__)
+    p.add_argument("--catalog", required=True, help="folder of the stored catalog tables or snapshot")
+    p.add_argument("--feeds", required=True, help="folder holding the four feed tables")
+    p.add_argument("--work", required=True, help="progress folder; reuse it to resume")
+    p.add_argument("--out", required=True, help="new folder for the output snapshot")
+    p.add_argument("--exact-names", action="store_true", help="match names exactly, not ignoring case")
+    p.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
+    a = p.parse_args(argv)
+    spark = build_session(a.master) if a.master else SparkSession.builder.getOrCreate()
+    finished = run_nightly_load(spark, a.catalog, a.feeds, a.work, a.exact_names)
+    publish_final(spark, a.catalog, finished, a.out, a.exact_names)
+    for feed, attempt in finished.items():
+        print(feed, attempt)
+    outcome_summary(spark, finished).orderBy("feed", "status").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
