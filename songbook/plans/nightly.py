@@ -206,3 +206,84 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def nightly_sql(key: str = "lower(strip_accents({c}))") -> str:
+    """Reference SQL (DuckDB dialect) for the nightly outcome counts.
+
+    Stage by stage: singles against stored songs; albums, whose tracks also
+    collide with this run's singles; users; ratings resolved against stored
+    and new users and songs.  ``key`` renders the name comparison (the
+    default ignores case and accents; ``"{c}"`` compares exactly).
+    """
+    k = key.format
+    date_ok = ("(regexp_full_match(coalesce({c}, ''), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+               "AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL)").format
+    stars = ("CASE WHEN regexp_full_match(trim(stars, ' '), '[+]?0*[1-5]') "
+             "THEN CAST(right(trim(stars, ' '), 1) AS INTEGER) END")
+    return f"""
+WITH
+song_keys AS (SELECT DISTINCT {k(c='a.name')} AS ak, {k(c='s.title')} AS tk, s.id AS song_id
+              FROM songs s JOIN artists a ON a.id = s.artist_id),
+sf AS (SELECT DISTINCT seq, title, genres, artist, release_date FROM single_feed),
+sp AS (SELECT *, CASE
+         WHEN title IS NULL OR length(title) > 200 OR artist IS NULL OR length(artist) > 100
+           OR genres IS NULL OR len(list_filter(genres, lambda g: g IS NULL OR length(g) > 50)) > 0
+           OR NOT {date_ok(c='release_date')} THEN 'malformed'
+         WHEN len(genres) = 0 THEN 'no_genre' END AS pre,
+         {k(c='artist')} AS ak, {k(c='title')} AS tk FROM sf),
+s_win AS (SELECT min(seq) AS seq FROM sp WHERE pre IS NULL
+          AND NOT EXISTS (SELECT 1 FROM song_keys x WHERE x.ak = sp.ak AND x.tk = sp.tk) GROUP BY ak, tk),
+singles AS (SELECT *, coalesce(pre, CASE WHEN seq IN (SELECT seq FROM s_win) THEN 'accepted'
+                                         ELSE 'duplicate' END) AS status FROM sp),
+af AS (SELECT DISTINCT seq, title, genre, artist, release_date, songs FROM album_feed),
+ap AS (SELECT *, CASE
+         WHEN title IS NULL OR length(title) > 150 OR artist IS NULL OR length(artist) > 100
+           OR genre IS NULL OR length(genre) > 50
+           OR songs IS NULL OR len(list_filter(songs, lambda x: x IS NULL OR length(x) > 200)) > 0
+           OR NOT {date_ok(c='release_date')} THEN 'malformed' END AS pre,
+         {k(c='artist')} AS ak, {k(c='title')} AS nk FROM af),
+album_keys AS (SELECT DISTINCT {k(c='a.name')} AS ak, {k(c='al.name')} AS nk
+               FROM albums al JOIN artists a ON a.id = al.artist_id),
+a_win AS (SELECT min(seq) AS seq FROM ap WHERE pre IS NULL
+          AND NOT EXISTS (SELECT 1 FROM album_keys x WHERE x.ak = ap.ak AND x.nk = ap.nk) GROUP BY ak, nk),
+albums_s AS (SELECT *, coalesce(pre, CASE WHEN seq IN (SELECT seq FROM a_win) THEN 'accepted'
+                                          ELSE 'duplicate' END) AS status FROM ap),
+claimed_titles AS (SELECT ak, tk FROM song_keys UNION SELECT ak, tk FROM singles WHERE status = 'accepted'),
+tracks AS (SELECT seq, ak, unnest(songs) AS title, unnest(generate_series(1, len(songs))) AS pos
+           FROM albums_s WHERE status = 'accepted'),
+t_first AS (SELECT ak, {k(c='title')} AS tk, min(seq * 100000 + pos) AS o FROM tracks t
+            WHERE NOT EXISTS (SELECT 1 FROM claimed_titles x WHERE x.ak = t.ak AND x.tk = {k(c='t.title')})
+            GROUP BY 1, 2),
+new_songs AS (SELECT ak, tk FROM singles WHERE status = 'accepted' UNION ALL SELECT ak, tk FROM t_first),
+uf AS (SELECT DISTINCT seq, username FROM user_feed),
+up AS (SELECT *, CASE WHEN username IS NULL OR length(username) > 50 THEN 'malformed' END AS pre,
+              {k(c='username')} AS uk FROM uf),
+u_win AS (SELECT min(seq) AS seq FROM up WHERE pre IS NULL
+          AND uk NOT IN (SELECT {k(c='username')} FROM users) GROUP BY uk),
+users_s AS (SELECT *, coalesce(pre, CASE WHEN seq IN (SELECT seq FROM u_win) THEN 'accepted'
+                                         ELSE 'duplicate' END) AS status FROM up),
+user_ident AS (SELECT {k(c='username')} AS uk, CAST(min(id) AS VARCHAR) AS ident FROM users GROUP BY 1
+               UNION ALL SELECT uk, 'new:' || uk FROM users_s WHERE status = 'accepted'),
+song_ident AS (SELECT ak, tk, CAST(min(song_id) AS VARCHAR) AS ident FROM song_keys GROUP BY 1, 2
+               UNION ALL SELECT ak, tk, 'new:' || ak || '/' || tk FROM new_songs),
+stored_pairs AS (SELECT DISTINCT CAST(user_id AS VARCHAR) AS u, CAST(song_id AS VARCHAR) AS s FROM ratings),
+rf AS (SELECT DISTINCT seq, username, artist, title, stars, rating_date FROM rating_feed),
+rr AS (SELECT f.seq, u.ident AS u, s.ident AS s, {stars} AS v, {date_ok(c='rating_date')} AS date_ok
+       FROM rf f LEFT JOIN user_ident u ON u.uk = {k(c='f.username')}
+       LEFT JOIN song_ident s ON s.ak = {k(c='f.artist')} AND s.tk = {k(c='f.title')}),
+rp AS (SELECT *, CASE WHEN u IS NULL THEN 'unknown_user' WHEN s IS NULL THEN 'unknown_song'
+                      WHEN v IS NULL THEN 'invalid_rating' WHEN NOT date_ok THEN 'malformed' END AS pre FROM rr),
+r_win AS (SELECT min(seq) AS seq FROM rp WHERE pre IS NULL
+          AND NOT EXISTS (SELECT 1 FROM stored_pairs x WHERE x.u = rp.u AND x.s = rp.s) GROUP BY u, s),
+ratings_s AS (SELECT *, coalesce(pre, CASE WHEN seq IN (SELECT seq FROM r_win) THEN 'accepted'
+                                           ELSE 'duplicate' END) AS status FROM rp)
+SELECT 'single_feed' AS feed, status, count(*) AS n_rows FROM singles GROUP BY status
+UNION ALL SELECT 'album_feed', status, count(*) FROM albums_s GROUP BY status
+UNION ALL SELECT 'user_feed', status, count(*) FROM users_s GROUP BY status
+UNION ALL SELECT 'rating_feed', status, count(*) FROM ratings_s GROUP BY status
+"""
+
+
+LOAD_ALL_FEEDS_SQL = nightly_sql()
+LOAD_ALL_FEEDS_EXACT_NAMES_SQL = nightly_sql("{c}")

@@ -3,7 +3,7 @@
 import pytest
 
 from songbook.operators import integrity, loads, pairs, rankings, stats
-from songbook.plans import jobs
+from songbook.plans import jobs, nightly
 from tests.compare import duck, same_rows
 
 CASES = {
@@ -106,3 +106,19 @@ def test_load_queries_match_reference_sql(spark, request, which, name):
     job, sql = LOAD_CASES[name]
     ok, why = same_rows(job(spark, folder), duck(folder), sql)
     assert ok, f"{name} on {which}: {why}"
+
+
+CHAINED_CASES = {
+    "load_all_feeds": (jobs.load_all_feeds, nightly.LOAD_ALL_FEEDS_SQL),
+    "load_all_feeds_exact_names": (jobs.load_all_feeds_exact_names, nightly.LOAD_ALL_FEEDS_EXACT_NAMES_SQL),
+    "audit_row_checks": (jobs.audit_row_checks, integrity.AUDIT_ROW_CHECKS_SQL),
+}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("name", sorted(CHAINED_CASES))
+def test_chained_loads_match_reference_sql(spark, request, which, name):
+    folder = request.getfixturevalue(which)
+    job, sql = CHAINED_CASES[name]
+    ok, why = same_rows(job(spark, folder), duck(folder), sql)
+    assert ok, f"{name} on {which}: {why}"
