@@ -10,6 +10,7 @@ repeated stage hands out the same ids.  The input snapshot is only read.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -208,13 +209,14 @@ if __name__ == "__main__":
     main()
 
 
-def nightly_sql(key: str = "lower(strip_accents({c}))") -> str:
+def nightly_sql(key: str = "lower(strip_accents({c}))", counts: bool = False) -> str:
     """Reference SQL (DuckDB dialect) for the nightly outcome counts.
 
     Stage by stage: singles against stored songs; albums, whose tracks also
     collide with this run's singles; users; ratings resolved against stored
     and new users and songs.  ``key`` renders the name comparison (the
-    default ignores case and accents; ``"{c}"`` compares exactly).
+    default ignores case and accents; ``"{c}"`` compares exactly).  With
+    ``counts`` the statement gives the row count of each table after the load.
     """
     k = key.format
     date_ok = ("(regexp_full_match(coalesce({c}, ''), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
@@ -278,12 +280,42 @@ r_win AS (SELECT min(seq) AS seq FROM rp WHERE pre IS NULL
           AND NOT EXISTS (SELECT 1 FROM stored_pairs x WHERE x.u = rp.u AND x.s = rp.s) GROUP BY u, s),
 ratings_s AS (SELECT *, coalesce(pre, CASE WHEN seq IN (SELECT seq FROM r_win) THEN 'accepted'
                                            ELSE 'duplicate' END) AS status FROM rp)
+{_render_keys(_COUNTS, k) if counts else _OUTCOMES}"""
+
+
+def _render_keys(text: str, k) -> str:
+    """Replace ``KEY(x)`` markers with the name comparison ``k`` renders for ``x``."""
+    return re.sub(r"KEY\(([^()]+)\)", lambda m: k(c=m.group(1)), text)
+
+
+_OUTCOMES = """
 SELECT 'single_feed' AS feed, status, count(*) AS n_rows FROM singles GROUP BY status
 UNION ALL SELECT 'album_feed', status, count(*) FROM albums_s GROUP BY status
 UNION ALL SELECT 'user_feed', status, count(*) FROM users_s GROUP BY status
 UNION ALL SELECT 'rating_feed', status, count(*) FROM ratings_s GROUP BY status
 """
 
+_COUNTS = """,
+artist_names AS (SELECT ak FROM singles WHERE status <> 'malformed'
+                 UNION SELECT ak FROM albums_s WHERE status <> 'malformed'),
+single_genres AS (SELECT seq, status, unnest(genres) AS g FROM singles WHERE status <> 'malformed'),
+genre_names AS (SELECT KEY(g) AS gk FROM single_genres
+                UNION SELECT KEY(genre) FROM albums_s WHERE status <> 'malformed')
+SELECT 'artists' AS table_name, (SELECT count(*) FROM artists)
+       + (SELECT count(*) FROM artist_names WHERE ak NOT IN (SELECT KEY(name) FROM artists)) AS n_rows
+UNION ALL SELECT 'genres', (SELECT count(*) FROM genres)
+       + (SELECT count(*) FROM genre_names WHERE gk NOT IN (SELECT KEY(name) FROM genres))
+UNION ALL SELECT 'users', (SELECT count(*) FROM users) + (SELECT count(*) FROM users_s WHERE status = 'accepted')
+UNION ALL SELECT 'albums', (SELECT count(*) FROM albums) + (SELECT count(*) FROM albums_s WHERE status = 'accepted')
+UNION ALL SELECT 'songs', (SELECT count(*) FROM songs) + (SELECT count(*) FROM new_songs)
+UNION ALL SELECT 'song_genres', (SELECT count(*) FROM song_genres)
+       + (SELECT count(DISTINCT (seq, KEY(g))) FROM single_genres WHERE status = 'accepted')
+       + (SELECT count(*) FROM t_first)
+UNION ALL SELECT 'ratings', (SELECT count(*) FROM ratings)
+       + (SELECT count(*) FROM ratings_s WHERE status = 'accepted')
+"""
+
 
 LOAD_ALL_FEEDS_SQL = nightly_sql()
 LOAD_ALL_FEEDS_EXACT_NAMES_SQL = nightly_sql("{c}")
+RESUME_INTERRUPTED_LOAD_SQL = nightly_sql(counts=True)

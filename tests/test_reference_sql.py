@@ -112,6 +112,7 @@ CHAINED_CASES = {
     "load_all_feeds": (jobs.load_all_feeds, nightly.LOAD_ALL_FEEDS_SQL),
     "load_all_feeds_exact_names": (jobs.load_all_feeds_exact_names, nightly.LOAD_ALL_FEEDS_EXACT_NAMES_SQL),
     "audit_row_checks": (jobs.audit_row_checks, integrity.AUDIT_ROW_CHECKS_SQL),
+    "resume_interrupted_load": (jobs.resume_interrupted_load, nightly.RESUME_INTERRUPTED_LOAD_SQL),
 }
 
 
