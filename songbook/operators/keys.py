@@ -18,13 +18,12 @@ _MAX_ID = (1 << 62)
 
 
 def distinct_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per ``seq``.
+    """One row per ``seq``: replayed deliveries are identical, so any copy will do.
 
-    A replayed delivery is identical in every column, so a plain hash
-    ``distinct()`` removes it (a per-seq ``first()`` would need a sort-based
-    aggregation over every column).
+    Keyed on ``seq`` alone; a ``distinct()`` over every column would have to
+    hash the genre and track lists of each row as well.
     """
-    return feed.distinct()
+    return feed.dropDuplicates(["seq"])
 
 
 # Bits reserved for a list position when (seq, position) is packed into one long.
