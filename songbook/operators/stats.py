@@ -173,6 +173,24 @@ def genre_cooccurrence(catalog: Catalog) -> DataFrame:
             .select("genre_a", "genre_b", "n_songs"))
 
 
+def artist_genre_mix(catalog: Catalog) -> DataFrame:
+    """Per artist and genre: songs of the artist linked to the genre, and their share.
+
+    The share divides by the artist's songs that have any genre link, so a
+    song in two genres counts in both and shares may sum above 1.  Artists
+    and genres must exist.
+    """
+    songs = catalog.songs.select(F.col("id").alias("song_id"), "artist_id") \
+        .join(catalog.artists.select(F.col("id").alias("artist_id")), "artist_id", "left_semi")
+    linked = _links(catalog).join(songs, "song_id")
+    per = linked.groupBy("artist_id", "genre_id").agg(F.count(F.lit(1)).alias("n_songs"))
+    totals = (linked.select("artist_id", "song_id").distinct().groupBy("artist_id")
+              .agg(F.count(F.lit(1)).alias("n_linked")))
+    return (per.join(totals, "artist_id")
+            .join(catalog.genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre")), "genre_id")
+            .select("artist_id", "genre", "n_songs", (F.col("n_songs") / F.col("n_linked")).alias("share")))
+
+
 def user_genre_profile(catalog: Catalog) -> DataFrame:
     per = (catalog.ratings.join(catalog.users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
            .join(_links(catalog), "song_id")
@@ -283,3 +301,12 @@ SELECT user_id, genre, n_ratings, avg_rating,
        n_ratings / sum(n_ratings) OVER (PARTITION BY user_id) AS share
 FROM c
 """
+
+ARTIST_GENRE_MIX_SQL = """
+WITH l AS (SELECT DISTINCT sg.song_id, sg.genre_id, s.artist_id
+           FROM song_genres sg JOIN songs s ON s.id = sg.song_id WHERE s.artist_id IN (SELECT id FROM artists)),
+t AS (SELECT artist_id, count(DISTINCT song_id) AS n FROM l GROUP BY 1)
+SELECT l.artist_id, g.name AS genre, count(*) AS n_songs, count(*) / t.n AS share
+FROM l JOIN genres g ON g.id = l.genre_id JOIN t ON t.artist_id = l.artist_id
+GROUP BY l.artist_id, g.id, g.name, t.n
+"""

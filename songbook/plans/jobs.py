@@ -206,6 +206,7 @@ user_activity_by_month = _stat(stats.user_activity_by_month)
 genre_songs_by_decade = _stat(stats.genre_songs_by_decade)
 genre_cooccurrence = _stat(stats.genre_cooccurrence)
 user_genre_profile = _stat(stats.user_genre_profile)
+artist_genre_mix = _stat(stats.artist_genre_mix)
 audit_unique_keys = _stat(integrity.audit_unique_keys)
 audit_foreign_keys = _stat(integrity.audit_foreign_keys)
 audit_row_checks = _stat(integrity.audit_row_checks)

@@ -11,6 +11,7 @@ READ_ONLY = [
     "artist_rating_stats", "genre_rating_stats", "album_track_counts", "artist_catalog_summary",
     "unrated_songs", "inactive_users", "ratings_before_release", "shared_titles_across_artists",
     "user_activity_by_month", "genre_songs_by_decade", "genre_cooccurrence", "user_genre_profile",
+    "artist_genre_mix",
     "audit_unique_keys", "audit_foreign_keys", "audit_row_checks", "audit_genre_rules",
     "name_case_conflicts", "single_rejects", "album_rejects", "user_rejects", "rating_rejects",
     "upsert_artists", "upsert_genres", "assign_entity_ids", "link_song_genres", "expand_album_tracks",

@@ -28,6 +28,7 @@ CASES = {
     "genre_songs_by_decade": (jobs.genre_songs_by_decade, stats.GENRE_SONGS_BY_DECADE_SQL),
     "genre_cooccurrence": (jobs.genre_cooccurrence, stats.GENRE_COOCCURRENCE_SQL),
     "user_genre_profile": (jobs.user_genre_profile, stats.USER_GENRE_PROFILE_SQL),
+    "artist_genre_mix": (jobs.artist_genre_mix, stats.ARTIST_GENRE_MIX_SQL),
     "audit_unique_keys": (jobs.audit_unique_keys, integrity.AUDIT_UNIQUE_KEYS_SQL),
     "audit_foreign_keys": (jobs.audit_foreign_keys, integrity.AUDIT_FOREIGN_KEYS_SQL),
     "audit_genre_rules": (jobs.audit_genre_rules, integrity.AUDIT_GENRE_RULES_SQL),
