@@ -71,3 +71,18 @@ def test_signups_match_user_load(spark, odd):
     status = loads.load_users(cat, read_feed(spark, odd, "user_feed")).outcomes
     assert got.agg({"n_rows": "sum"}).first()[0] == status.count()
     assert got.agg({"n_accepted": "sum"}).first()[0] == status.filter("status = 'accepted'").count()
+
+
+def test_trending_emits_each_finished_day_once(spark, sf001):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    work = os.path.join(tempfile.mkdtemp(prefix="stream-"), "work")
+    _deliver(sf001, "rating_feed", landing, 5)
+    final = sjobs.trending_songs(spark, landing, work, max_files=1)
+    emitted = spark.read.parquet(os.path.join(work, "emitted"))
+    rows = lambda df: sorted(map(tuple, df.select("arrival_day", "rank", "artist", "title", "n_ratings").collect()),
+                             key=repr)
+    assert emitted.count() > 0
+    assert emitted.groupBy("arrival_day", "rank").count().filter("count > 1").count() == 0
+    assert rows(emitted) == rows(final.join(emitted.select("arrival_day").distinct(), "arrival_day", "left_semi"))
+    last_day = final.agg({"arrival_day": "max"}).first()[0]
+    assert emitted.filter(emitted.arrival_day == last_day).count() == 0
