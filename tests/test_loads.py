@@ -53,3 +53,14 @@ def test_chained_loads_match_model(spark, odd):
     assert _statuses(r3.outcomes) == m.users_load(read_pandas(odd, "user_feed"))
     r4 = loads.load_ratings(r3.catalog, read_feed(spark, odd, "rating_feed"))
     assert _statuses(r4.outcomes) == m.ratings(read_pandas(odd, "rating_feed"))
+
+
+def test_partitioning_changes_nothing(spark, odd):
+    cat = read_catalog(spark, odd)
+    feed = read_feed(spark, odd, "single_feed")
+    one = loads.load_singles(cat, feed.coalesce(1))
+    many = loads.load_singles(cat, feed.repartition(13))
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(one.outcomes.select("seq", "status")) == rows(many.outcomes.select("seq", "status"))
+    for t in ("artists", "genres", "songs", "song_genres"):
+        assert rows(one.added[t]) == rows(many.added[t]), t
