@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 # ordered as Unicode root collation orders them.  White space still counts.
 CI_AI = "UNICODE_CI_AI"
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Patterns are anchored with \A and \z: in Java regex "$" would also match
+# before a trailing line break.
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A score after trimming spaces: optional plus sign, leading zeros, one digit 1..5.
-VALID_STARS = r"^\+?0*([1-5])$"
+VALID_STARS = r"\A\+?0*([1-5])\z"
 
 
 def _col(c: Column | str) -> Column:
