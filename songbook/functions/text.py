@@ -35,7 +35,8 @@ def sort_name(c: Column | str) -> Column:
 def strict_date(c: Column | str) -> Column:
     """Date of text written exactly yyyy-MM-dd naming a real calendar day, else null."""
     c = _col(c)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    real_year = F.substring(c, 1, 4) != F.lit("0000")
+    return F.when(c.rlike(DATE_TEXT) & real_year, F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def star_value(c: Column | str) -> Column:
