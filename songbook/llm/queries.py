@@ -5,10 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songbook.llm import simhash, substring_dedup
+from songbook.llm import packing, simhash, substring_dedup, toxicity
 from songbook.llm.frames import table
 
 
+#: Documents kept from learning, to measure the toxicity scores on.
+HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 4 = 2"
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels outside the held-out quarter."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, table(spark, folder, "labels"), f"not ({HELD_OUT})")
+    return toxicity.score(docs, model).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate component."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), width=3, max_bits=3)
@@ -20,3 +31,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     found = substring_dedup.remove_repeated_windows(docs)
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences with their lexical neighbours."""
+    return packing.pack_documents(table(spark, folder, "documents"))
