@@ -19,7 +19,7 @@ def _docs(spark, n=1500):
         docs.append((i, " ".join(words)))
         if i % 30 == 0 or i % 30 in (3, 4, 5, 6, 7, 8, 9, 11, 12):
             labels.append((i, int(toxic)))
-    docs += [(n, None), (n + 1, ""), (n + 2, "BLORF " * 5000), (None, "stone")]
+    docs += [(n, None), (n + 1, ""), (n + 2, "BLORF grobnaks " * 5000), (None, "stone")]
     return (spark.createDataFrame(docs, "doc_id bigint, text string").selectExpr("*", "0 as score"),
             spark.createDataFrame([*labels, (7, None), (None, 1)], "doc_id bigint, toxic int"), n)
 
