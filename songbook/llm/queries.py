@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songbook.llm import packing, simhash, substring_dedup, toxicity
+from songbook.llm import licenses, neighbours, packing, simhash, substring_dedup, topk, toxicity, warc
 from songbook.llm.frames import table
+from songbook.session import new_run_folder
 
 
 #: Documents kept from learning, to measure the toxicity scores on.
@@ -36,3 +37,35 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences with their lexical neighbours."""
     return packing.pack_documents(table(spark, folder, "documents"))
+
+
+def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best integer inner products of every fiftieth vector, found exactly."""
+    return topk.exact_top_k(table(spark, folder, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by cosine found for every fiftieth vector."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def license_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in each document."""
+    found = licenses.scan(table(spark, folder, "documents"), licenses.PHRASES | licenses.TEMPLATES)
+    base = F.filter("matches", lambda m: m["label"].isin(*licenses.PHRASES))
+    starts = F.transform(base, lambda m: m["first"])
+
+    def labels(matches):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select("doc_id", "n_words", F.size(base).cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(base).alias("base_labels"),
+                        labels(F.col("matches")).alias("labels"), "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back."""
+    archive = new_run_folder(spark, "web-archive")
+    warc.write_pages(table(spark, folder, "pages"), archive)
+    return (warc.read_pages(spark, archive, payloads=False)
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
