@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songbook.llm import licenses, neighbours, packing, simhash, substring_dedup, topk, toxicity, warc
+from songbook.llm import licenses, neighbours, packing, pieces, simhash, substring_dedup, topk, toxicity, warc
 from songbook.llm.frames import table
 from songbook.session import new_run_folder
 
@@ -69,3 +69,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_pages(table(spark, folder, "pages"), archive)
     return (warc.read_pages(spark, archive, payloads=False)
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to subword pieces and decoded again."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return pieces.decode(pieces.encode(docs)).select("doc_id", "ids", "decoded", F.col("decoded").eqNullSafe(F.col("text")).alias("same"))
