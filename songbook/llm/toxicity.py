@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = range(3, 9)
 #: Documents learned from, at most: confirmed toxic ones and unlabelled ones.
-MAX_POSITIVE, MAX_UNLABELLED = 4096, 12288
+MAX_POSITIVE, MAX_UNLABELLED = 4096, 8192
 MAX_FEATURES = 1 << 16
 #: Least standard deviations by which a feature must be more common in toxic text.
 EVIDENCE = 4.0
@@ -69,32 +69,37 @@ def _distinct(texts: list[np.ndarray]) -> list[np.ndarray]:
     return list({t.tobytes(): t for t in texts}.values())
 
 
-def fit(toxic: list[set[str]], unlabelled: list[np.ndarray], prior: float,
+def fit(toxic: list[str], unlabelled: list[np.ndarray], prior: float,
         steps: int = 400, rate: float = 0.05, decay: float = 1e-3) -> Model:
     """Minimises the non-negative positive-unlabelled risk with Adam.
 
-    ``toxic`` holds the distinct words of confirmed texts and ``unlabelled`` the
-    hashed features of others; copies count once.  Only features that are clearly
-    more common in toxic text get a weight.
+    ``toxic`` holds the distinct words of each confirmed text, joined by spaces, and
+    ``unlabelled`` the hashed features of others; copies count once.  Only features
+    that are clearly more common in toxic text get a weight.
     """
-    positive, unlabelled = _distinct([hashed_features(words) for words in toxic]), _distinct(unlabelled)
+    positive, unlabelled = _distinct([hashed_features(words.split()) for words in toxic]), _distinct(unlabelled)
     if not positive or not unlabelled:
-        return Model({}, float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))))
+        return Model({}, float(np.log(prior / (1 - prior))))
     names, counts = np.unique(np.concatenate(positive), return_counts=True)
-    others, other_counts = np.unique(np.concatenate(unlabelled), return_counts=True)
-    at = np.minimum(np.searchsorted(others, names), len(others) - 1)
-    usual = np.where(others[at] == names, other_counts[at], 0) if len(others) else np.zeros(len(names))
+    names, counts = names[counts >= 3], counts[counts >= 3]
+
+    def columns(text: np.ndarray) -> np.ndarray:
+        """The places in ``names`` of a text's features."""
+        place = np.searchsorted(names, text)
+        place[place == len(names)] = 0
+        return place[names[place] == text] if len(names) else place[:0]
+
+    usual = np.zeros(len(names))
+    for text in unlabelled:
+        usual[columns(text)] += 1
     expected = (usual + 1) / (len(unlabelled) + 1) * len(positive)
     evidence = (counts - expected) / np.sqrt(expected)
     chosen = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
-    names = np.sort(names[chosen[(evidence[chosen] >= EVIDENCE) & (counts[chosen] >= 3)]])
+    names = np.sort(names[chosen[evidence[chosen] >= EVIDENCE]])
 
     def rows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        flat = np.concatenate(texts)
-        place = np.minimum(np.searchsorted(names, flat), max(0, len(names) - 1))
-        known = names[place] == flat if len(names) else np.zeros(len(flat), bool)
-        return row[known], place[known]
+        found = [columns(text) for text in texts]
+        return np.repeat(np.arange(len(texts)), [len(f) for f in found]), np.concatenate(found)
 
     (p_row, p_col), (u_row, u_col) = rows(positive), rows(unlabelled)
     n, m, k = len(positive), len(unlabelled), len(names)
@@ -118,10 +123,10 @@ def fit(toxic: list[set[str]], unlabelled: list[np.ndarray], prior: float,
         square = 0.999 * square + 0.001 * slope ** 2
         theta -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-9)
     weights = dict(zip(names.tolist(), theta[:k].tolist()))
-    spelled = {f: xxhash.xxh32_intdigest(f) for word in set().union(*toxic) for f in word_features(word)}
     # a text without evidence is no likelier toxic than any text
     bias = min(float(theta[k]), float(np.log(prior / (1 - prior))))
-    return Model({f: weights[h] for f, h in spelled.items() if h in weights}, bias)
+    return Model({f: weights[h] for words in toxic for word in words.split() for f in word_features(word)
+                  if (h := xxhash.xxh32_intdigest(f)) in weights}, bias)
 
 
 class Scorer:
@@ -175,8 +180,8 @@ def train(docs: DataFrame, labels: DataFrame, usable) -> Model:
     toxic = labels.where("toxic = 1").select("doc_id").join(docs.select("doc_id"), "doc_id", "left_semi")
     confirmed = _sample(docs, toxic, MAX_POSITIVE, lambda text: " ".join(sorted(distinct_words(text))).encode())
     others = _sample(docs, docs.select("doc_id"), MAX_UNLABELLED, lambda text: hashed_features(distinct_words(text)).tobytes())
-    return fit([set(words.decode().split(" ")) - {""} for words in confirmed],
-               [np.frombuffer(f, np.uint32) for f in others], min(max(prior or 0.0, 1e-3), 0.9))
+    return fit([words.decode() for words in confirmed], [np.frombuffer(f, np.uint32) for f in others],
+               min(max(prior or 0.0, 1e-3), 0.9))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
