@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,13 +64,20 @@ def bad_name_list(c: Column | str, n: int) -> Column:
 
 
 def year_bounds(lo: int, hi: int) -> tuple[Column, Column]:
-    """First and last day of an inclusive year range, clipped to years 1..9999.
+    """First and last day of an inclusive year range, as far as dates go (years 1..9999).
+
+    A range outside those years gives bounds that no day lies between.
 
     Comparing dates with these literals lets Parquet min/max statistics prune
     row groups, which ``year(d) BETWEEN`` would not.
     """
-    lo_c, hi_c = min(max(lo, 1), 9999), max(min(hi, 9999), 1)
-    return F.lit(datetime.date(lo_c, 1, 1)), F.lit(datetime.date(hi_c, 12, 31))
+    lo_c, hi_c = (max(lo, 1), min(hi, 9999)) if lo <= 9999 and hi >= 1 else (9999, 1)
+    return F.make_date(F.lit(lo_c), F.lit(1), F.lit(1)), F.make_date(F.lit(hi_c), F.lit(12), F.lit(31))
+
+
+def utc_day(c: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
 
 
 def month_start(c: Column | str) -> Column:

@@ -10,6 +10,7 @@ on the unique order value, so no single task ever sees a whole hot group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,28 +27,28 @@ def distinct_deliveries(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["seq"])
 
 
-# Bits reserved for a list position when (seq, position) is packed into one long.
-POS_BITS = 16
+# List positions per seq when (seq, position) is packed into one number: every array index fits.
+POSITIONS = Decimal(1 << 32)
 
 
 def pack_order(order: Sequence[str]) -> Column:
-    """``seq`` alone, or ``seq`` and a list position packed into one bigint.
+    """``seq`` alone, or ``seq`` and a list position packed into one decimal.
 
-    A single bigint keeps the min() aggregation hash-based; a struct would
+    A single number keeps the min() aggregation hash-based; a struct would
     force a sort-based aggregation.
     """
     if len(order) == 1:
         return F.col(order[0]).cast("bigint")
     seq, pos = order
-    return F.shiftleft(F.col(seq).cast("bigint"), POS_BITS) + F.col(pos).cast("bigint")
+    return F.col(seq).cast("decimal(19,0)") * F.lit(POSITIONS) + F.col(pos).cast("decimal(10,0)")
 
 
 def unpack_order(packed: Column, order: Sequence[str]) -> list[Column]:
     if len(order) == 1:
         return [packed.alias(order[0])]
     seq, pos = order
-    return [F.shiftright(packed, POS_BITS).alias(seq),
-            (packed.bitwiseAND(F.lit((1 << POS_BITS) - 1))).cast("int").alias(pos)]
+    position = F.pmod(packed, F.lit(POSITIONS))
+    return [F.call_function("div", packed - position, F.lit(POSITIONS)).alias(seq), position.cast("int").alias(pos)]
 
 
 def first_wins(candidates: DataFrame, keys: dict[str, Column], order: Sequence[str],
@@ -84,9 +85,8 @@ class IdBlock:
     ``id = base + (seq - seq_min) * stride + position + 1`` where ``base`` is
     the largest id already stored.  The id depends only on the row's own
     ``seq`` and position, so it is the same on every run and partitioning, and
-    it never collides with a stored id or another new one.  ``seq_min`` is 0
-    unless a feed's seqs are too large for that, so loading a feed in several
-    batches on the same base gives the same ids as one load.
+    it never collides with a stored id or another new one.  Loading a feed in
+    several batches on the same base gives the same ids as one load.
     """
 
     def __init__(self, base: int, seq_min: int, seq_max: int, stride: int = 1):
@@ -120,7 +120,8 @@ def max_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
 
 
 def id_block_for(base: int, seq_range: tuple[int, int, int], stride: int = 1) -> IdBlock:
-    """An :class:`IdBlock` above ``base`` for a feed's seq range (origin 0 when it fits)."""
+    """An :class:`IdBlock` above ``base`` for a feed's seq range; seqs are not negative."""
     lo, hi, _ = seq_range
-    origin = 0 if lo >= 0 and base + (hi + 1) * max(stride, 1) + 1 < _MAX_ID else lo
-    return IdBlock(base, origin, hi, stride)
+    if lo < 0:
+        raise ValueError(f"seq {lo} is negative")
+    return IdBlock(base, 0, hi, stride)

@@ -60,8 +60,8 @@ def _quarantine(classified: DataFrame, columns: list[str]) -> DataFrame:
 
 
 # Id slots reserved per feed row for list items (genres of a single, tracks of an
-# album); a longer list widens the stride for that load.
-LIST_STRIDE = 256
+# album); the same in every load, or ids of two loads could meet.
+LIST_STRIDE = 1 << 20
 
 
 def _bases(bases: dict | None, catalog: Catalog, names: tuple[str, ...]) -> dict[str, int]:
@@ -72,7 +72,9 @@ def _bases(bases: dict | None, catalog: Catalog, names: tuple[str, ...]) -> dict
 
 
 def _stride(longest: int) -> int:
-    return max(LIST_STRIDE, longest + 1)
+    if longest >= LIST_STRIDE:
+        raise OverflowError(f"a list of {longest} items exceeds the {LIST_STRIDE} ids of a feed row")
+    return LIST_STRIDE
 
 
 def _upsert(catalog_table: DataFrame, names: DataFrame, name_col: str, exact: bool,

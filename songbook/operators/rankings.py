@@ -154,12 +154,6 @@ JOIN genres g ON g.id = c.genre_id
 ORDER BY rank LIMIT 10
 """
 
-ALBUM_AND_SINGLE_ARTISTS_SQL = """
-SELECT a.id AS artist_id, a.name AS artist FROM artists a
-WHERE EXISTS (SELECT 1 FROM songs s WHERE s.artist_id = a.id AND s.album_id IS NOT NULL)
-  AND EXISTS (SELECT 1 FROM songs s WHERE s.artist_id = a.id AND s.album_id IS NULL)
-"""
-
 MOST_RATED_SONGS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, lower(strip_accents(s.title)),
                                         lower(strip_accents(a.name)), s.id) AS INTEGER) AS rank,

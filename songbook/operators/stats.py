@@ -201,6 +201,49 @@ def user_genre_profile(catalog: Catalog) -> DataFrame:
     return per.select("user_id", "genre", "n_ratings", "avg_rating", (F.col("n_ratings") / total).alias("share"))
 
 
+def rating_cohort_retention(catalog: Catalog) -> DataFrame:
+    """Per month of first rating and months since: the cohort's users and those who rated again then."""
+    months = catalog.ratings.select("user_id", month_start("rating_date").alias("month")).distinct()
+    starts = months.groupBy("user_id").agg(F.min("month").alias("cohort"))
+    active = (months.join(starts, "user_id")
+              .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_after"))
+              .agg(F.count(F.lit(1)).alias("n_active")))
+    sizes = starts.groupBy("cohort").agg(F.count(F.lit(1)).alias("n_users"))
+    return (active.join(sizes, "cohort")
+            .select("cohort", "months_after", "n_users", "n_active", (F.col("n_active") / F.col("n_users")).alias("share")))
+
+
+def rating_score_drift(catalog: Catalog) -> DataFrame:
+    """Per song and month, the mean score and its change against all earlier months of the song."""
+    monthly = (catalog.ratings.groupBy("song_id", month_start("rating_date").alias("month"))
+               .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("total")))
+    earlier = Window.partitionBy("song_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n_ratings").over(earlier), F.lit(0))
+    songs = catalog.songs.select(F.col("id").alias("song_id"), "title")
+    return (monthly.withColumn("n_earlier", before).withColumn("earlier", F.sum("total").over(earlier))
+            .withColumn("avg_rating", F.col("total") / F.col("n_ratings"))
+            .withColumn("avg_earlier", F.when(F.col("n_earlier") > 0, F.col("earlier") / F.col("n_earlier")))
+            .join(songs, "song_id")
+            .select("song_id", "title", "month", "n_ratings", "avg_rating", "n_earlier", "avg_earlier",
+                    (F.col("avg_rating") - F.col("avg_earlier")).alias("change")))
+
+
+def song_table(catalog: Catalog) -> DataFrame:
+    """All songs with artist, album, release date, genres and rating totals, one row each."""
+    names = catalog.genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre"))
+    genres = (_links(catalog).join(names, "genre_id").groupBy("song_id")
+              .agg(F.array_sort(F.collect_list(F.struct("genre_id", "genre"))).alias("links")))
+    albums = catalog.albums.select(F.col("id").alias("album_id"), F.col("name").alias("album"),
+                                   F.col("release_date").alias("album_date"))
+    ratings = catalog.ratings.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating"))
+    return (catalog.songs.withColumnRenamed("id", "song_id").join(_artist_names(catalog), "artist_id", "left")
+            .join(albums, "album_id", "left").join(genres, "song_id", "left").join(ratings, "song_id", "left")
+            .select("song_id", "title", "artist", "album",
+                    F.when(F.col("album_id").isNull(), F.col("release_date")).otherwise(F.col("album_date")).alias("released"),
+                    F.coalesce(F.col("links.genre"), F.array().cast("array<string>")).alias("genres"),
+                    F.coalesce("n", F.lit(0)).alias("n_ratings"), "avg_rating"))
+
+
 # Reference SQL (DuckDB dialect) for the statistics above, over the raw tables.
 SONG_RATING_STATS_SQL = """
 SELECT s.id AS song_id, s.title, a.name AS artist, count(*) AS n_ratings, avg(r.rating) AS avg_rating,
@@ -310,3 +353,30 @@ SELECT l.artist_id, g.name AS genre, count(*) AS n_songs, count(*) / t.n AS shar
 FROM l JOIN genres g ON g.id = l.genre_id JOIN t ON t.artist_id = l.artist_id
 GROUP BY l.artist_id, g.id, g.name, t.n
 """
+
+RATING_COHORT_RETENTION_SQL = """
+WITH s AS (SELECT user_id, date_trunc('month', min(rating_date)) AS c FROM ratings GROUP BY 1),
+n AS (SELECT c, count(*) AS n_users FROM s GROUP BY 1)
+SELECT CAST(c AS DATE) AS cohort, CAST(datediff('month', c, rating_date) AS INTEGER) AS months_after, any_value(n_users) AS n_users,
+       count(DISTINCT user_id) AS n_active, count(DISTINCT user_id) / any_value(n_users) AS share
+FROM ratings JOIN s USING (user_id) JOIN n USING (c) GROUP BY 1, 2
+"""
+
+RATING_SCORE_DRIFT_SQL = """
+WITH m AS (SELECT song_id, CAST(date_trunc('month', rating_date) AS DATE) AS month, count(*) AS n_ratings, avg(rating) AS avg_rating
+           FROM ratings GROUP BY 1, 2),
+p AS (SELECT m.song_id, m.month, count(r.rating) AS n_earlier, avg(r.rating) AS avg_earlier
+      FROM m LEFT JOIN ratings r ON r.song_id = m.song_id AND r.rating_date < m.month GROUP BY 1, 2)
+SELECT song_id, title, month, n_ratings, avg_rating, n_earlier, avg_earlier, avg_rating - avg_earlier AS change
+FROM m JOIN p USING (song_id, month) JOIN songs ON songs.id = song_id
+"""
+
+SONG_TABLE_SQL = """
+SELECT s.id AS song_id, s.title, a.name AS artist, al.name AS album,
+       CASE WHEN s.album_id IS NULL THEN s.release_date ELSE al.release_date END AS released,
+       coalesce((SELECT list(g.name ORDER BY g.id) FROM genres g
+                 WHERE g.id IN (SELECT genre_id FROM song_genres l WHERE l.song_id = s.id)), []) AS genres,
+       coalesce(r.n, 0) AS n_ratings, r.m AS avg_rating
+FROM songs s LEFT JOIN artists a ON a.id = s.artist_id LEFT JOIN albums al ON al.id = s.album_id
+LEFT JOIN (SELECT song_id, count(*) AS n, avg(rating) AS m FROM ratings GROUP BY 1) r ON r.song_id = s.id
+"""

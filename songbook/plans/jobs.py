@@ -207,6 +207,8 @@ genre_songs_by_decade = _stat(stats.genre_songs_by_decade)
 genre_cooccurrence = _stat(stats.genre_cooccurrence)
 user_genre_profile = _stat(stats.user_genre_profile)
 artist_genre_mix = _stat(stats.artist_genre_mix)
+rating_cohort_retention = _stat(stats.rating_cohort_retention)
+rating_score_drift = _stat(stats.rating_score_drift)
 audit_unique_keys = _stat(integrity.audit_unique_keys)
 audit_foreign_keys = _stat(integrity.audit_foreign_keys)
 audit_row_checks = _stat(integrity.audit_row_checks)
@@ -214,10 +216,17 @@ audit_genre_rules = _stat(integrity.audit_genre_rules)
 name_case_conflicts = _stat(integrity.name_case_conflicts)
 
 
+def publish_song_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the flat song table for search and reporting, and returns it as written."""
+    path = new_run_folder(spark, "song_table")
+    stats.song_table(_catalog(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ----------------------------------------------------------------- deletes and repairs
 
 def _write_and_count(spark: SparkSession, catalog, job: str) -> DataFrame:
-    written = write_catalog(catalog, f"{new_run_folder(spark, job)}/snapshot", reuse_sources=True)
+    written = write_catalog(catalog, f"{new_run_folder(spark, job)}/snapshot")
     return table_counts(written)
 
 

@@ -17,10 +17,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songbook.functions.text import utc_day
 from songbook.operators import loads
 from songbook.plans.publish import publish_load
 from songbook.sources.catalog import (
-    Catalog, _jvm_path, path_exists, publish_snapshot, read_catalog, read_feed, read_snapshot,
+    Catalog, _jvm_path, is_complete_snapshot, path_exists, publish_snapshot, read_catalog, read_feed, read_snapshot,
 )
 from songbook.sources.schemas import CATALOG_TABLES
 
@@ -99,24 +100,15 @@ def run_nightly_load(spark: SparkSession, catalog_folder: str, feeds_folder: str
 
 def publish_final(spark: SparkSession, catalog_folder: str, finished: dict[str, str],
                   output_folder: str, exact_names: bool = False) -> Catalog:
-    """The output snapshot: the input tables referenced unchanged plus this run's new rows.
+    """The output snapshot: all seven tables, written in full into ``output_folder``.
 
-    New rows of every stage are copied into ``output_folder``, so the output
-    depends only on itself and the untouched input files.
+    It needs neither the input files nor the stages' folders.  A stop while it is
+    written leaves it incomplete, and the next call writes it anew beside the rest.
     """
-    if path_exists(spark, f"{output_folder}/_manifest"):
+    if is_complete_snapshot(spark, output_folder):
         return read_snapshot(spark, output_folder, exact_names)
-    base = read_catalog(spark, catalog_folder, exact_names)
     last = read_snapshot(spark, f"{finished['rating_feed']}/snapshot", exact_names)
-    parts = {}
-    for t in CATALOG_TABLES:
-        src = list(base.sources.get(t) or ())
-        new_paths = [p for p in last.sources[t] if p not in src]
-        if src and all(src):
-            parts[t] = src + ([spark.read.parquet(*new_paths)] if new_paths else [])
-        else:
-            parts[t] = [last.table(t)]
-    publish_snapshot(spark, output_folder, parts)
+    publish_snapshot(spark, output_folder, {t: [last.table(t)] for t in CATALOG_TABLES})
     return read_snapshot(spark, output_folder, exact_names)
 
 
@@ -144,7 +136,7 @@ def load_ratings_by_day(spark: SparkSession, catalog: Catalog, feed: DataFrame,
     and skipped on rerun.  Returns seq, status, arrival_day per distinct seq.
     """
     root = work_folder.rstrip("/")
-    day = F.to_date(F.col("loaded_at"))
+    day = utc_day("loaded_at")
     resolved_dir = f"{root}/resolved"
     attempt = completed_attempt(spark, resolved_dir)
     if attempt is None:

@@ -8,6 +8,7 @@ Writers only ever create new folders; they never replace the one being read.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,8 +154,12 @@ def _typed(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in CATALOG_SCHEMAS[name].fields])
 
 
-def _manifest_path(folder: str) -> str:
-    return f"{folder.rstrip('/')}/{MANIFEST}"
+def _manifest_path(spark: SparkSession, folder: str) -> str | None:
+    """The first completely written manifest of a snapshot folder, if there is one."""
+    root = f"{folder.rstrip('/')}/{MANIFEST}"
+    fs, path = _jvm_path(spark, root)
+    attempts = sorted(str(s.getPath().getName()) for s in fs.listStatus(path)) if fs.exists(path) else []
+    return next((f"{root}/{a}" for a in attempts if path_exists(spark, f"{root}/{a}/_SUCCESS")), None)
 
 
 def publish_snapshot(spark: SparkSession, folder: str, parts: dict[str, list]) -> None:
@@ -163,21 +168,23 @@ def publish_snapshot(spark: SparkSession, folder: str, parts: dict[str, list]) -
     ``parts`` maps each of the seven tables to a list of items, each either a
     path (reused as is, never copied or changed) or a DataFrame (written into
     the new folder).  The manifest listing every table's paths is written
-    last; until then readers see no snapshot.
+    last; until then readers see no snapshot, and writing it can be tried again:
+    every attempt uses folders of its own.
     """
-    if path_exists(spark, folder):
-        raise FileExistsError(f"snapshot folder {folder} already exists")
+    if is_complete_snapshot(spark, folder):
+        raise FileExistsError(f"{folder} already holds a complete snapshot")
+    attempt = uuid.uuid4().hex[:12]
     rows = []
     for name in CATALOG_TABLES:
         for i, item in enumerate(parts[name]):
             if isinstance(item, str):
                 rows.append((name, item))
                 continue
-            path = f"{folder.rstrip('/')}/{name}/part={i}"
+            path = f"{folder.rstrip('/')}/{name}/{attempt}-{i}"
             _typed(name, item).write.parquet(path)
             rows.append((name, path))
     spark.createDataFrame(rows, "table_name string, path string").coalesce(1) \
-        .write.parquet(_manifest_path(folder))
+        .write.parquet(f"{folder.rstrip('/')}/{MANIFEST}/{attempt}")
 
 
 def write_catalog(catalog: Catalog, folder: str, reuse_sources: bool = False) -> Catalog:
@@ -196,7 +203,7 @@ def write_catalog(catalog: Catalog, folder: str, reuse_sources: bool = False) ->
 
 
 def is_complete_snapshot(spark: SparkSession, folder: str) -> bool:
-    return path_exists(spark, _manifest_path(folder))
+    return _manifest_path(spark, folder) is not None
 
 
 def read_snapshot(spark: SparkSession, folder: str, exact_names: bool = False) -> Catalog:
@@ -204,7 +211,7 @@ def read_snapshot(spark: SparkSession, folder: str, exact_names: bool = False) -
     if not is_complete_snapshot(spark, folder):
         raise FileNotFoundError(f"{folder} is not a complete snapshot (no {MANIFEST})")
     listing: dict[str, list[str]] = {t: [] for t in CATALOG_TABLES}
-    for r in spark.read.parquet(_manifest_path(folder)).collect():
+    for r in spark.read.parquet(_manifest_path(spark, folder)).collect():
         listing[r["table_name"]].append(r["path"])
     tables = {}
     for name in CATALOG_TABLES:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from songbook.functions.text import name_key, sort_name, star_value, strict_date
+from songbook.functions.text import name_key, sort_name, star_value, strict_date, utc_day
 from songbook.operators import loads
 from songbook.operators.keys import distinct_deliveries
 from songbook.plans.nightly import _list, completed_attempt, mark_done
@@ -44,7 +44,7 @@ def daily_rating_counts(spark: SparkSession, source: str, work: str, max_files:
     rows = _valid_rating_rows(feed_stream(spark, source, "rating_feed", max_files))
     counted = rows.filter(F.col("rd").isNotNull() & F.col("stars_v").isNotNull()
                           & (F.col("loaded_at") < F.to_timestamp(F.date_add("rd", LATE_DAYS + 1))))
-    ev = F.to_timestamp(F.least(F.col("rd"), F.to_date("loaded_at")))
+    ev = F.to_timestamp(F.least(F.col("rd"), utc_day("loaded_at")))
     agg = (counted.withColumn("ev", ev).withWatermark("ev", f"{LATE_DAYS + 2} days")
            .dropDuplicatesWithinWatermark(["seq"])
            .groupBy("ev", F.col("rd").alias("rating_date"))
@@ -60,7 +60,7 @@ def daily_rating_counts(spark: SparkSession, source: str, work: str, max_files:
 def feed_quality_monitor(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Hourly counts of bad rows by arrival hour, from a watermarked hourly window."""
     rows = _valid_rating_rows(once_per_seq(feed_stream(spark, source, "rating_feed", max_files)))
-    late = F.col("rd").isNotNull() & (F.datediff(F.to_date("loaded_at"), F.col("rd")) > LATE_DAYS)
+    late = F.col("rd").isNotNull() & (F.datediff(utc_day("loaded_at"), F.col("rd")) > LATE_DAYS)
     agg = (rows.groupBy(F.window("loaded_at", "1 hour").alias("w"))
            .agg(F.count(F.lit(1)).alias("n_rows"),
                 F.count_if(F.col("username").isNull()).alias("n_null_user"),
@@ -99,7 +99,7 @@ def trending_songs(spark: SparkSession, source: str, work: str, k: int = 10,
                        & star_value("stars").isNotNull())
 
     def partial(df: DataFrame) -> DataFrame:
-        return (df.groupBy(F.to_date("loaded_at").alias("arrival_day"),
+        return (df.groupBy(utc_day("loaded_at").alias("arrival_day"),
                            name_key("artist").alias("ak"), name_key("title").alias("tk"))
                 .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("seq", "artist", "title")).alias("f"))
                 .select("arrival_day", "n", F.col("f.seq").alias("seq"), F.col("f.artist").alias("artist"),
@@ -109,7 +109,7 @@ def trending_songs(spark: SparkSession, source: str, work: str, k: int = 10,
 
     def sink(df: DataFrame, batch_id: int) -> None:
         append_batches(f"{work}/partials")(partial(df), batch_id)
-        newest = df.agg(F.max(F.to_date("loaded_at"))).first()[0]
+        newest = df.agg(F.max(utc_day("loaded_at"))).first()[0]
         if newest is None:
             return
         done = []
@@ -154,7 +154,7 @@ def new_artist_names(spark: SparkSession, source: str, catalog: Catalog, work: s
     parts = read_batches(spark, f"{work}/partials", "artist string, first_at timestamp")
     first = parts.groupBy(name_key("artist").alias("ak")).agg(F.min("first_at").alias("first_at"))
     stored = catalog.artists.select(name_key("name").alias("ak"))
-    return (first.join(stored, "ak", "left_anti").groupBy(F.to_date("first_at").alias("arrival_day"))
+    return (first.join(stored, "ak", "left_anti").groupBy(utc_day("first_at").alias("arrival_day"))
             .agg(F.count(F.lit(1)).alias("n_new_artists")))
 
 
@@ -240,7 +240,7 @@ def signups_by_day(spark: SparkSession, source: str, catalog: Catalog, work: str
                    max_files: int | None = None) -> DataFrame:
     """Per arrival day: distinct sign-up rows and how many were accepted, duplicate or malformed."""
     out = continuous_load(spark, source, catalog, "user_feed", work, max_files).outcomes()
-    return (out.groupBy(F.to_date("loaded_at").alias("arrival_day"))
+    return (out.groupBy(utc_day("loaded_at").alias("arrival_day"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(F.col("status") == loads.ACCEPTED).alias("n_accepted"),
                  F.count_if(F.col("status") == loads.DUPLICATE).alias("n_duplicate"),
@@ -250,7 +250,7 @@ def signups_by_day(spark: SparkSession, source: str, catalog: Catalog, work: str
 def late_rating_report(feed: DataFrame) -> DataFrame:
     """Distinct rows whose valid rating date lies more than a week before their arrival day."""
     rows = distinct_deliveries(feed).select("seq", strict_date("rating_date").alias("rating_date"),
-                                            F.to_date("loaded_at").alias("arrival_day"))
+                                            utc_day("loaded_at").alias("arrival_day"))
     return (rows.withColumn("days_late", F.datediff("arrival_day", "rating_date"))
             .filter(F.col("days_late") > LATE_DAYS))
 

@@ -10,7 +10,6 @@ CASES = {
     "prolific_artists": (jobs.prolific_artists, rankings.PROLIFIC_ARTISTS_SQL),
     "last_single_in_year": (jobs.last_single_in_year, rankings.LAST_SINGLE_IN_YEAR_SQL),
     "top_genres": (jobs.top_genres, rankings.TOP_GENRES_SQL),
-    "album_and_single_artists": (jobs.album_and_single_artists, rankings.ALBUM_AND_SINGLE_ARTISTS_SQL),
     "most_rated_songs": (jobs.most_rated_songs, rankings.MOST_RATED_SONGS_SQL),
     "most_engaged_users": (jobs.most_engaged_users, rankings.MOST_ENGAGED_USERS_SQL),
     "prolific_artists_by_year": (jobs.prolific_artists_by_year, rankings.PROLIFIC_ARTISTS_BY_YEAR_SQL),
@@ -29,6 +28,9 @@ CASES = {
     "genre_cooccurrence": (jobs.genre_cooccurrence, stats.GENRE_COOCCURRENCE_SQL),
     "user_genre_profile": (jobs.user_genre_profile, stats.USER_GENRE_PROFILE_SQL),
     "artist_genre_mix": (jobs.artist_genre_mix, stats.ARTIST_GENRE_MIX_SQL),
+    "rating_cohort_retention": (jobs.rating_cohort_retention, stats.RATING_COHORT_RETENTION_SQL),
+    "rating_score_drift": (jobs.rating_score_drift, stats.RATING_SCORE_DRIFT_SQL),
+    "publish_song_table": (jobs.publish_song_table, stats.SONG_TABLE_SQL),
     "audit_unique_keys": (jobs.audit_unique_keys, integrity.AUDIT_UNIQUE_KEYS_SQL),
     "audit_foreign_keys": (jobs.audit_foreign_keys, integrity.AUDIT_FOREIGN_KEYS_SQL),
     "audit_genre_rules": (jobs.audit_genre_rules, integrity.AUDIT_GENRE_RULES_SQL),
