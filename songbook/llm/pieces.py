@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 _BPE, _NORMAL, _BYTE, _USER_DEFINED = 2, 1, 6, 4
 _KEPT_PATHS, _KEPT_LENGTH = 400_000, 40
+_NONE: dict[str, bool] = {}
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -71,7 +73,8 @@ class Transducer:
             raise ValueError("only BPE models without character map, space removal and user-defined pieces are supported")
         self.prefix = SPACE if normaliser.get(3, 1) else ""
         self.pieces: dict[str, int] = {}
-        self.scores: dict[str, float] = {}
+        #: The negated score of each piece: the least is merged first.
+        self.costs: dict[str, float] = {}
         self.bytes = [0] * 256
         #: What each id stands for in a text.
         self.spelled = [b""] * len(entries)
@@ -79,70 +82,86 @@ class Transducer:
             name = entry[1].decode()
             if entry.get(3, _NORMAL) == _NORMAL:
                 self.pieces[name] = i
-                self.scores[name] = float(np.frombuffer(entry.get(2, bytes(4)), "<f4")[0])
+                self.costs[name] = -float(np.frombuffer(entry.get(2, bytes(4)), "<f4")[0])
                 self.spelled[i] = name.replace(SPACE, " ").encode()
             elif entry[3] == _BYTE:
                 value = int(name[1:-1], 16)
                 self.bytes[value] = i
                 self.spelled[i] = bytes([value])
-        self.beginnings = {name[:n] for name in self.pieces for n in range(1, len(name))}
+        #: The id of each piece, and -1 for what only begins pieces.
+        self.spellings = {name[:n]: -1 for name in self.pieces for n in range(1, len(name))} | self.pieces
         across = any(SPACE in name.lstrip(SPACE) for name in self.pieces)
         self.words = re.compile(".+" if across else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.DOTALL)
-        self.apart: dict[tuple[str, str], bool] = {}
+        #: Whether a piece may follow another, for the pairs met so far.
+        self.arcs: dict[str, dict[str, bool]] = {}
+        self.n_arcs = 0
         self.paths: dict[str, tuple[int, ...]] = {}
 
     def _merged(self, text: str) -> list[str]:
         """Merges neighbours into the best-scored piece, leftmost first, until none is left."""
-        parts = list(text)
-        while True:
-            joined = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not joined:
-                return parts
-            at = min(joined)[1]
+        cost, parts = self.costs.get, list(text)
+        costs = [cost(a + b, inf) for a, b in zip(parts, parts[1:])]
+        while costs and (least := min(costs)) < inf:
+            at = costs.index(least)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del costs[at]
+            if at:
+                costs[at - 1] = cost(parts[at - 1] + parts[at], inf)
+            if at < len(costs):
+                costs[at] = cost(parts[at] + parts[at + 1], inf)
+        return parts
 
     def _arc(self, before: str, piece: str) -> bool:
         """Whether ``piece`` may follow ``before`` (nothing at the start of a word)."""
-        known = self.apart.get((before, piece))
-        if known is None:
-            if len(self.apart) > 4 * _KEPT_PATHS:
-                self.apart.clear()
-            known = self.apart[before, piece] = self._merged(before + piece) == ([before, piece] if before else [piece])
+        if self.n_arcs > 4 * _KEPT_PATHS:
+            self.arcs.clear()
+            self.n_arcs = 0
+        self.n_arcs += 1
+        known = self._merged(before + piece) == ([before, piece] if before else [piece])
+        self.arcs.setdefault(before, {})[piece] = known
         return known
 
-    def _pieces_from(self, word: str, start: int) -> list[str]:
-        """The pieces that ``word`` goes on with at ``start``, shortest first; a character is always one."""
-        found = [piece := word[start:start + 1]]
-        end = start + 1
-        while piece in self.beginnings and end < len(word):
-            end += 1
-            piece = word[start:end]
-            if piece in self.pieces:
-                found.append(piece)
-        return found
-
     def _path(self, word: str) -> tuple[int, ...]:
         """The ids along the shortest path that reads ``word``.
 
         Only one path leads to each place in a word, so long pieces are tried
         first and a place that was left as a dead end is not entered again.
         """
+        size, spellings, arcs = len(word), self.spellings, self.arcs
         reached = {0}
-        trail = [(0, "", self._pieces_from(word, 0))]
-        while trail[-1][0] < len(word):
-            start, before, options = trail[-1]
-            if not options:
-                trail.pop()
-                continue
-            piece = options.pop()
-            end = start + len(piece)
-            if end not in reached and self._arc(before, piece):
-                reached.add(end)
-                trail.append((end, piece, self._pieces_from(word, end) if end < len(word) else []))
+        trail: list[tuple[int, str, list[int]]] = []
+        start, before = 0, ""
+        while start < size:
+            # The ends of the pieces that go on from here, shortest first; a character is always one.
+            ends, end = [start + 1], start + 1
+            while (known := spellings.get(word[start:end])) is not None:
+                if known >= 0 and end > start + 1:
+                    ends.append(end)
+                end += 1
+                if end > size:
+                    break
+            trail.append((start, before, ends))
+            while True:
+                start, before, ends = trail[-1]
+                if not ends:
+                    trail.pop()
+                    continue
+                end = ends.pop()
+                if end in reached:
+                    continue
+                piece = word[start:end]
+                follows = arcs.get(before, _NONE).get(piece)
+                if follows or follows is None and self._arc(before, piece):
+                    break
+            reached.add(end)
+            start, before = end, piece
         found: list[int] = []
-        for _, piece, _ in trail[1:]:
-            known = self.pieces.get(piece)
-            found += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
+        for piece in [before for _, before, _ in trail[1:]] + [before]:
+            known = spellings.get(piece, -1)
+            if known >= 0:
+                found.append(known)
+            else:
+                found += [self.bytes[b] for b in piece.encode()]
         return tuple(found)
 
     def encode(self, text: str) -> list[int]:
@@ -210,11 +229,12 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
 
 
 def decode(rows: DataFrame, model: str | None = None) -> DataFrame:
-    """``rows`` with ``decoded``, the text that ``ids`` stand for; null for null ids."""
+    """``rows`` with ``decoded``, the text that ``ids`` stand for; null for a null list, while nulls in a list are skipped."""
     path = _model(model)
 
     def texts(batch: pa.RecordBatch) -> list:
         transducer = load(path)
-        return [None if ids is None else transducer.decode(ids) for ids in batch.column("ids").to_pylist()]
+        lists = (row.values for row in batch.column("ids"))
+        return [None if ids is None else transducer.decode(ids.drop_null().to_numpy().tolist()) for ids in lists]
 
     return _with_column(rows, "decoded", T.StringType(), texts)
