@@ -507,7 +507,7 @@ def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_songs(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     cat = _catalog(spark, folder)
-    return learn.recommend_songs(cat.ratings, cat.song_genres, cat.songs)
+    return learn.recommend_songs(cat.ratings, cat.songs)
 
 
 def user_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:

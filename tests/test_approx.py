@@ -1,7 +1,6 @@
 """Approximate, pair, graph and learning jobs against brute-force answers."""
 
 import numpy as np
-import pandas as pd
 
 from songbook.operators import learn, pairs, sketches
 from songbook.plans import jobs
@@ -119,8 +118,28 @@ def test_predictions_beat_song_means(spark, sf01):
 
 def test_recommendations_are_unrated(spark, sf001):
     cat = read_catalog(spark, sf001)
-    recs = jobs.recommend_songs(spark, sf001)
+    recs = jobs.recommend_songs(spark, sf001).checkpoint()
     assert recs.join(cat.ratings, ["user_id", "song_id"], "left_semi").count() == 0
-    per_user = recs.groupBy("user_id").count()
-    assert per_user.filter("count > 10").count() == 0
-    assert pd.Series([r[0] for r in per_user.collect()]).nunique() > 0
+    per_user = {r["user_id"]: r["count"] for r in recs.groupBy("user_id").count().collect()}
+    active = cat.ratings.join(cat.songs.selectExpr("id as song_id"), "song_id", "left_semi").select("user_id").distinct()
+    assert per_user == {r["user_id"]: 10 for r in active.collect()}
+
+
+def test_recommendations_reach_every_song(spark):
+    """One user has rated all rated songs but two; the rest of the list are songs without ratings."""
+    ratings = spark.createDataFrame([(1, s, 4) for s in range(38)] + [(2 ** 40, s, 5) for s in range(30, 40)],
+                                    "user_id bigint, song_id bigint, rating int")
+    recs = learn.recommend_songs(ratings, spark.range(45)).orderBy("user_id", "rank").collect()
+    first = [r["song_id"] for r in recs if r["user_id"] == 1]
+    assert sorted(first[:2]) == [38, 39] and first[2:] == [40, 41, 42, 43, 44]
+    assert len([r for r in recs if r["user_id"] == 2 ** 40]) == 10
+
+
+def test_taste_clusters_cover_the_users(spark, sf001):
+    cat = read_catalog(spark, sf001)
+    rows = jobs.user_taste_clusters(spark, sf001).collect()
+    raters = cat.ratings.join(cat.song_genres, "song_id", "left_semi").select("user_id").distinct()
+    assert sorted(r["user_id"] for r in rows) == sorted(r["user_id"] for r in raters.collect())
+    assert len({r["cluster"] for r in rows}) > 1
+    assert len({(r["cluster"], r["top_genre"]) for r in rows}) == len({r["cluster"] for r in rows})
+    assert all(0 <= r["share_in_top_genre"] <= 1 for r in rows)
