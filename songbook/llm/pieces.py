@@ -7,16 +7,17 @@ text is a sequence of pieces under BPE exactly if that holds for all neighbours;
 so composed with a text, the shortest path in the tropical semiring (arcs weigh
 one each) is the model's own encoding, found in one pass.
 
-No piece goes on over the start of a word, so words are composed one at a time
-and the paths of common ones are kept.
+No piece holds two characters side by side that the pieces never put there, so a
+text is cut between all such pairs (each start of a word is one), its parts are
+composed one at a time, and the paths of common ones are kept.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from math import inf
 
 import numpy as np
@@ -31,6 +32,8 @@ SPACE = "▁"
 _BPE, _NORMAL, _BYTE, _USER_DEFINED = 2, 1, 6, 4
 _KEPT_PATHS, _KEPT_LENGTH = 400_000, 40
 _NONE: dict[str, bool] = {}
+#: Bits of the hash under which pairs of characters are looked up.
+_PAIR_BITS = 22
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -58,6 +61,12 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
+def _pair_hashes(text: str) -> np.ndarray:
+    """A hash of each character and the next one."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(32 - _PAIR_BITS)
+
+
 class Transducer:
     """A piece model, compiled."""
 
@@ -90,8 +99,10 @@ class Transducer:
                 self.spelled[i] = bytes([value])
         #: The id of each piece, and -1 for what only begins pieces.
         self.spellings = {name[:n]: -1 for name in self.pieces for n in range(1, len(name))} | self.pieces
-        across = any(SPACE in name.lstrip(SPACE) for name in self.pieces)
-        self.words = re.compile(".+" if across else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.DOTALL)
+        #: Whether some piece may hold a pair of characters, by its hash; pairs that share one only mean fewer cuts.
+        self.inside = np.zeros(1 << _PAIR_BITS, bool)
+        for name in self.pieces:
+            self.inside[_pair_hashes(name)] = True
         #: Whether a piece may follow another, for the pairs met so far.
         self.arcs: dict[str, dict[str, bool]] = {}
         self.n_arcs = 0
@@ -164,11 +175,16 @@ class Transducer:
                 found += [self.bytes[b] for b in piece.encode()]
         return tuple(found)
 
+    def _parts(self, text: str) -> list[str]:
+        """``text`` cut wherever no piece can go on."""
+        cuts = np.flatnonzero(~self.inside[_pair_hashes(text)]) + 1
+        return [text[start:end] for start, end in pairwise([0, *cuts.tolist(), len(text)])]
+
     def encode(self, text: str) -> list[int]:
         """The piece ids of a text."""
         if not text:
             return []
-        words = self.words.findall(self.prefix + text.replace(" ", SPACE))
+        words = self._parts(self.prefix + text.replace(" ", SPACE))
         if len(self.paths) > _KEPT_PATHS:
             self.paths.clear()
         paths, found = self.paths, []
