@@ -60,17 +60,19 @@ def first_wins(candidates: DataFrame, keys: dict[str, Column], order: Sequence[s
     expressions over the raw columns (for names, their collation).  Rows are
     first reduced to one per distinct raw value with a hash aggregation, so
     the collated comparison runs once per spelling, not once per row.
-    ``claimed`` holds key columns already taken by stored rows.  Returns one
-    row per winning key with the winner's order columns.
+    ``claimed`` holds key columns already taken by stored rows; only those that
+    a new row asks for go further, so next to a small feed the stored side is
+    read where it lies.  Returns one row per winning key with the winner's
+    order columns.
     """
     raw = [c for c in candidates.columns if c not in order]
     reduced = candidates.groupBy(*raw).agg(F.min(pack_order(order)).alias("_o"))
-    cand = reduced.select(*[e.alias(k) for k, e in keys.items()], "_o", F.lit(False).alias("_taken"))
+    firsts = (reduced.select(*[e.alias(k) for k, e in keys.items()], "_o")
+              .groupBy(*keys).agg(F.min("_o").alias("_first")))
     if claimed is not None:
-        stored = claimed.select(*keys, F.lit(None).cast("bigint").alias("_o"), F.lit(True).alias("_taken"))
-        cand = cand.unionByName(stored)
-    per_key = cand.groupBy(*keys).agg(F.min("_o").alias("_first"), F.max("_taken").alias("_taken"))
-    return per_key.filter(~F.col("_taken")).select(*unpack_order(F.col("_first"), order))
+        taken = claimed.select(*keys).join(firsts.select(*keys), [*keys], "left_semi")
+        firsts = firsts.join(taken, [*keys], "left_anti")
+    return firsts.select(*unpack_order(F.col("_first"), order))
 
 
 def scalar(df: DataFrame, expr: Column, default: int = 0) -> int:

@@ -363,13 +363,8 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     return table_counts(nightly.publish_final(spark, folder, finished, f"{run}/snapshot"))
 
 
-# Arrival days settled per batch by the registered daily-load job; one batch per
-# day is the production setting, a month per batch keeps a year's catch-up short.
-DAYS_PER_BATCH = 31
-
-
 def load_ratings_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Ratings loaded in batches of arrival days, stopped once after the third batch and rerun."""
+    """Ratings loaded day by day as they arrived, stopped once after the third day and rerun."""
     cat = _catalog(spark, folder)
     feed = read_feed(spark, folder, "rating_feed")
     work = f"{new_run_folder(spark, 'load_ratings_by_day')}/days"
@@ -380,10 +375,10 @@ def load_ratings_by_day(spark: SparkSession, folder: str) -> DataFrame:
         return len(seen) == 3
 
     try:
-        nightly.load_ratings_by_day(spark, cat, feed, work, days_per_batch=DAYS_PER_BATCH, stop_after=stop_once)
+        nightly.load_ratings_by_day(spark, cat, feed, work, stop_after=stop_once)
     except nightly.Interrupted:
         pass
-    return nightly.load_ratings_by_day(spark, cat, feed, work, days_per_batch=DAYS_PER_BATCH)
+    return nightly.load_ratings_by_day(spark, cat, feed, work).select("seq", "status", "arrival_day")
 
 
 # Reference SQL (DuckDB dialect) for the feed checks and deletes above, over the raw tables.

@@ -65,6 +65,12 @@ def completed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
     return None
 
 
+def _complete_output(spark: SparkSession, folder: str) -> str | None:
+    """The attempt in ``folder`` that Spark finished writing, if there is one."""
+    attempts = [f"{folder}/{name}" for name in _list(spark, folder)]
+    return next((path for path in attempts if path_exists(spark, f"{path}/_SUCCESS")), None)
+
+
 def mark_done(spark: SparkSession, stage_dir: str, attempt: str) -> None:
     spark.createDataFrame([(attempt,)], "attempt string").coalesce(1) \
         .write.parquet(f"{stage_dir}/done-{uuid.uuid4().hex[:12]}")
@@ -124,51 +130,50 @@ def outcome_summary(spark: SparkSession, finished: dict[str, str]) -> DataFrame:
 
 
 def load_ratings_by_day(spark: SparkSession, catalog: Catalog, feed: DataFrame, work_folder: str,
-                        days_per_batch: int = 1,
                         stop_after: Callable[[str], bool] | None = None) -> DataFrame:
-    """Load ratings in batches of arrival days (UTC date of ``loaded_at``), in day order.
+    """Load ratings one arrival day (UTC date of ``loaded_at``) at a time, in day order.
 
     Users, artists and songs do not change during rating loads, so names are
-    resolved to ids once for the whole feed (written under ``work_folder``);
-    each batch then settles its rows against the stored ratings plus those
-    accepted by earlier batches.  Arrival order follows ``seq``, so this
-    gives the same statuses as one whole load.  Finished batches are marked
-    and skipped on rerun.  Returns seq, status, arrival_day per distinct seq.
+    resolved to ids once for the whole feed, and of the stored ratings only the
+    pairs that the feed rates again are kept at hand (both written under
+    ``work_folder``).  Each day then settles its rows against those pairs and
+    the ones accepted on earlier days.  Arrival order follows ``seq``, so this
+    gives the same statuses as one whole load.  A day is finished once its
+    outcomes are complete, and a rerun skips it.  Returns seq, status,
+    arrival_day, user_id, song_id, rating and date per distinct seq; the
+    accepted rows are the new ratings.
     """
     root = work_folder.rstrip("/")
-    day = utc_day("loaded_at")
     resolved_dir = f"{root}/resolved"
     attempt = completed_attempt(spark, resolved_dir)
     if attempt is None:
         attempt = f"{resolved_dir}/attempt-{uuid.uuid4().hex[:12]}"
-        (loads.precheck_ratings(catalog, feed).withColumn("arrival_day", day)
-         .write.partitionBy("arrival_day").parquet(f"{attempt}/rows"))
+        (loads.precheck_ratings(catalog, feed).withColumn("arrival_day", utc_day("loaded_at"))
+         .select("seq", "arrival_day", "user_id", "song_id", "rating", "date", "_pre")
+         .hint("rebalance", F.col("arrival_day")).write.partitionBy("arrival_day").parquet(f"{attempt}/rows"))
+        rated = spark.read.parquet(f"{attempt}/rows").filter(F.col("_pre").isNull()).select("user_id", "song_id")
+        (catalog.ratings.select("user_id", "song_id").join(rated, ["user_id", "song_id"], "left_semi")
+         .write.parquet(f"{attempt}/stored"))
         mark_done(spark, resolved_dir, attempt)
-    resolved = spark.read.parquet(f"{attempt}/rows")
-    days = [r["arrival_day"] for r in resolved.select("arrival_day").distinct().orderBy("arrival_day").collect()]
-    batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
-    claimed = catalog.ratings.select("user_id", "song_id")
-    outs = []
-    for b in batches:
-        tag = f"{b[0]:%Y%m%d}-{b[-1]:%Y%m%d}"
-        stage_dir = f"{root}/day={tag}"
-        done = completed_attempt(spark, stage_dir)
+    resolved, stored = spark.read.parquet(f"{attempt}/rows"), spark.read.parquet(f"{attempt}/stored")
+    schema = resolved.drop("_pre").withColumn("status", F.lit("")).schema
+    finished: list[str] = []
+    for row in resolved.select("arrival_day").distinct().orderBy("arrival_day").collect():
+        day = row["arrival_day"]
+        day_dir = f"{root}/days/{day}"
+        done = _complete_output(spark, day_dir)
         if done is None:
-            done = f"{stage_dir}/attempt-{uuid.uuid4().hex[:12]}"
-            part = resolved.filter(F.col("arrival_day").between(F.lit(b[0]), F.lit(b[-1])))
-            (loads.settle_ratings(part, claimed)
-             .select("seq", "status", "arrival_day", "user_id", "song_id")
-             .write.parquet(f"{done}/outcomes"))
-            if stop_after and stop_after(tag):
-                raise Interrupted(tag)
-            mark_done(spark, stage_dir, done)
-        out = spark.read.parquet(f"{done}/outcomes")
-        outs.append(out)
-        claimed = claimed.unionByName(out.filter(F.col("status") == loads.ACCEPTED).select("user_id", "song_id"))
-    result = outs[0]
-    for o in outs[1:]:
-        result = result.unionByName(o)
-    return result.select("seq", "status", "arrival_day")
+            claimed = stored
+            if finished:
+                earlier = spark.read.schema(schema).parquet(*finished).filter(F.col("status") == loads.ACCEPTED)
+                claimed = stored.unionByName(earlier.select("user_id", "song_id"))
+            done = f"{day_dir}/attempt-{uuid.uuid4().hex[:12]}"
+            today = resolved.filter(F.col("arrival_day") == F.lit(day))
+            loads.settle_ratings(today, claimed).select(*schema.names).write.parquet(done)
+            if stop_after and stop_after(str(day)):
+                raise Interrupted(str(day))
+        finished.append(done)
+    return spark.read.schema(schema).parquet(*finished) if finished else spark.createDataFrame([], schema)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -54,3 +54,16 @@ def test_an_unfinished_snapshot_can_be_written_again(spark):
     assert {r.table_name: r.n_rows for r in table_counts(read_snapshot(spark, folder)).collect()}["genres"] == 1
     with pytest.raises(FileExistsError):
         publish_snapshot(spark, folder, broken)
+
+
+def test_a_small_feed_leaves_the_stored_keys_in_place(spark, tmp_path):
+    """The stored side is read and filtered where it lies; only what new rows ask for is moved."""
+    spark.range(3_000_000).selectExpr("id AS k", "id AS other").write.parquet(str(tmp_path / "stored"))
+    new = spark.sql("SELECT * FROM VALUES (5L, 1L), (5L, 2L), (-7L, 4L), (-7L, 3L) AS t(k, seq)")
+    won = first_wins(new, {"k": F.col("k")}, ["seq"], spark.read.parquet(str(tmp_path / "stored")))
+    assert [row["seq"] for row in won.collect()] == [3]
+    plan = won._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan parquet" in line)
+    semi = max(i for i in range(scan) if "LeftSemi" in plan[i])
+    assert "BroadcastHashJoin" in plan[semi]
+    assert not [line for line in plan[semi:scan] if "Exchange" in line]

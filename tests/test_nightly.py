@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from songbook.operators import loads
 from songbook.plans import jobs, nightly
 from songbook.sources.catalog import (
@@ -45,18 +47,22 @@ def test_nightly_matches_model_and_resume(spark, odd):
 
 def test_ratings_by_day_equal_one_load(spark, sf001):
     cat = read_catalog(spark, sf001)
-    feed = read_feed(spark, sf001, "rating_feed")
+    feed = read_feed(spark, sf001, "rating_feed").filter("loaded_at < '2026-01-15'")
     work = tempfile.mkdtemp(prefix="days-")
-    calls = []
-    try:
-        nightly.load_ratings_by_day(spark, cat, feed, work, days_per_batch=30,
-                                    stop_after=lambda tag: calls.append(tag) or len(calls) == 2)
-    except nightly.Interrupted:
-        pass
-    got = nightly.load_ratings_by_day(spark, cat, feed, work, days_per_batch=30)
-    want = loads.load_ratings(cat, feed).outcomes
-    assert {r[0]: r[1] for r in got.select("seq", "status").collect()} == \
-        {r[0]: r[1] for r in want.select("seq", "status").collect()}
+    days = []
+
+    def stop_on_third(day):
+        days.append(day)
+        return len(days) == 3
+
+    with pytest.raises(nightly.Interrupted):
+        nightly.load_ratings_by_day(spark, cat, feed, work, stop_after=stop_on_third)
+    got = nightly.load_ratings_by_day(spark, cat, feed, work, stop_after=lambda day: days.append(day))
+    assert days == sorted(set(days)) and len(days) == got.select("arrival_day").distinct().count()
+    whole = loads.load_ratings(cat, feed)
+    assert _rows(got.select("seq", "status")) == _rows(whole.outcomes.select("seq", "status"))
+    new = got.filter("status = 'accepted'").select("user_id", "song_id", "rating", "date")
+    assert _rows(new) == _rows(whole.added["ratings"])
 
 
 def test_snapshot_round_trip_and_refusals(spark, sf001):
