@@ -318,17 +318,6 @@ def precheck_ratings(catalog: Catalog, feed: DataFrame) -> DataFrame:
     return f.withColumn("_pre", pre)
 
 
-def settle_ratings(f: DataFrame, claimed: DataFrame) -> DataFrame:
-    """Final statuses of prechecked rows: the first valid row of each new
-    (user, song) pair is accepted, later ones and stored pairs are duplicates."""
-    cand = f.filter(F.col("_pre").isNull()).select("user_id", "song_id", "seq")
-    winners = first_wins(cand, {"user_id": F.col("user_id"), "song_id": F.col("song_id")}, ["seq"], claimed)
-    out = _status_join(f, winners).withColumn(
-        "status", F.coalesce(F.col("_pre"), F.when(F.col("_win"), ACCEPTED).otherwise(DUPLICATE)))
-    return out.withColumn("reason", F.when(F.col("status") == MALFORMED, "rating_date")) \
-        .drop("_win", "_pre")
-
-
 def classify_ratings(catalog: Catalog, feed: DataFrame, claimed: DataFrame | None = None,
                      stage=_identity) -> DataFrame:
     """Every distinct seq with its status, ids, parsed ``rating`` and ``date``."""

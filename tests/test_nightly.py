@@ -45,7 +45,8 @@ def test_nightly_matches_model_and_resume(spark, odd):
         assert _rows(again.table(t)) == _rows(clean.table(t)), t
 
 
-def test_ratings_by_day_equal_one_load(spark, sf001):
+def test_ratings_by_day_equal_one_load(spark, sf001, monkeypatch):
+    monkeypatch.setattr(nightly, "MERGED_DAYS", 4)
     cat = read_catalog(spark, sf001)
     feed = read_feed(spark, sf001, "rating_feed").filter("loaded_at < '2026-01-15'")
     work = tempfile.mkdtemp(prefix="days-")
