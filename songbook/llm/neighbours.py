@@ -4,7 +4,8 @@ Centroids are fitted on a bounded sample so that lists get even shares.  Every
 vector goes to its nearest list and, if it lies near a boundary, to others too.
 A query looks its nearest centroids up in a graph held in memory, keeps the lists
 whose distance is within a ratio of the nearest one's, and is compared exactly
-with the vectors on them.  Lists and their queries are split into parts of
+with the vectors on them.  If the nearest list holds too few other vectors, the
+ratio is taken from the list with which there are enough.  Lists and their queries are split into parts of
 bounded size, so a very common vector does not fill one task.
 """
 
@@ -64,6 +65,12 @@ class Lists:
         best = np.take_along_axis(best, order, 1)
         return best, np.sqrt(np.maximum(2 - 2 * np.take_along_axis(near, best, 1), 0))
 
+    def all_by_distance(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All lists for each vector, nearest first, and their distances."""
+        near = units @ self.centroids.T
+        best = np.argsort(-near, axis=1, kind="stable")
+        return best, np.sqrt(np.maximum(2 - 2 * np.take_along_axis(near, best, 1), 0))
+
 
 def fit_lists(sample: np.ndarray, count: int, rounds: int = 10) -> Lists:
     """Spherical k-means in which full lists become less attractive."""
@@ -86,17 +93,35 @@ def fit_lists(sample: np.ndarray, count: int, rounds: int = 10) -> Lists:
     return Lists(centroids, links, rnd.choice(count, min(count, int(np.sqrt(count)) + 8), replace=False))
 
 
-def _placed(lists, most: int, ratio: float, name: str):
-    """Rows of ``vec_id, v`` for each list within ``ratio`` of the nearest one's distance."""
+def _reach(best: np.ndarray, distance: np.ndarray, held: np.ndarray, wanted: int) -> np.ndarray:
+    """The distance of the list with which each row's lists, nearest first, hold ``wanted`` vectors; infinite if they do not."""
+    enough = np.cumsum(held[best], axis=1) >= wanted
+    return np.where(enough.any(1), distance[np.arange(len(best)), enough.argmax(1)], np.inf)[:, None]
+
+
+def _placed(lists, most: int, ratio: float, name: str, held: np.ndarray | None = None, wanted: int = 0):
+    """Rows of ``vec_id, v`` for each list within ``ratio`` of the nearest one's distance.
+
+    ``held`` counts vectors by list, each vector once.  Lists are then added until
+    they hold ``wanted`` vectors, or all lists are taken.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 rows = matrix(part)
-                best, distance = lists.value.nearest(rows / np.linalg.norm(rows, axis=1, keepdims=True), most)
-                row, place = np.nonzero(distance <= ratio * distance[:, :1] + 1e-9)
-                chosen = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*chosen.columns, pa.array(best[row, place].astype(np.int32))], ["vec_id", "v", name])
+                units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+                best, distance = lists.value.nearest(units, most)
+                reach = distance[:, :1] if held is None else _reach(best, distance, held, wanted)
+                row, place = np.nonzero(np.isfinite(reach) & (distance <= ratio * reach + 1e-9))
+                found = [(row, best[row, place])]
+                short = np.flatnonzero(np.isinf(reach[:, 0]))
+                if len(short):
+                    best, distance = lists.value.all_by_distance(units[short])
+                    row, place = np.nonzero(distance <= _reach(best, distance, held, wanted) + 1e-9)
+                    found.append((short[row], best[row, place]))
+                row, chosen = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_arrays([*part.take(pa.array(row)).columns, pa.array(chosen.astype(np.int32))], ["vec_id", "v", name])
 
     return run
 
@@ -133,11 +158,15 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 5) -> DataFrame:
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     units = matrix(sample) if count else np.zeros((0, 1))
     units = units / np.maximum(np.linalg.norm(units, axis=1, keepdims=True), 1e-300)
-    lists = table.sparkSession.sparkContext.broadcast(fit_lists(units, min(MAX_LISTS, count // LIST_ROWS)))
+    fitted = fit_lists(units, min(MAX_LISTS, count // LIST_ROWS))
+    lists = table.sparkSession.sparkContext.broadcast(fitted)
     columns = "vec_id bigint, v array<double>, list int"
     postings = saved(rows.mapInArrow(_placed(lists, REPLICAS, BOUNDARY_RATIO, "list"), columns), "postings")
+    held = np.zeros(len(fitted.centroids), np.int64)
+    for at, n in postings.groupBy("vec_id").agg(F.min("list").alias("list")).groupBy("list").count().collect():
+        held[at] = n
     probes = saved(rows.where(is_query).dropDuplicates(["vec_id"])
-                   .mapInArrow(_placed(lists, PROBES, SEARCH_RATIO, "list"), columns), "probes")
+                   .mapInArrow(_placed(lists, PROBES, SEARCH_RATIO, "list", held, k + 1), columns), "probes")
     parts = postings.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
     sizes = F.broadcast(parts.join(probes.groupBy("list").agg(F.ceil(F.count("*") / PART_QUERIES).alias("blocks")), "list"))
 

@@ -72,6 +72,21 @@ def test_few_vectors_are_found_exactly(spark, monkeypatch):
     assert found == expected
 
 
+@pytest.mark.parametrize("probes", [128, 1])
+def test_small_groups_get_all_their_neighbours(spark, monkeypatch, probes):
+    """Groups of three copies, each near a centroid of its own, hold two neighbours of the five asked for."""
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 3)
+    monkeypatch.setattr(neighbours, "PROBES", probes)
+    monkeypatch.setattr(neighbours, "BEAM", probes)
+    groups = np.random.default_rng(4).normal(size=(60, 16)).tolist()
+    table = spark.createDataFrame([(i, groups[i // 3], 0, 0.0) for i in range(180)], SCHEMA)
+    got = neighbours.nearest_neighbours(table, "vec_id % 4 = 0", 5).toPandas()
+    for q in range(0, 180, 4):
+        found = got[got.query_id == q].sort_values("rank").vec_id.tolist()
+        assert len(found) == 5
+        assert found[:2] == [i for i in range(q // 3 * 3, q // 3 * 3 + 3) if i != q]
+
+
 def test_recall_on_the_embeddings_table(spark):
     table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))
     got = neighbours.nearest_neighbours(table, "vec_id % 50 = 0", 5).toPandas()
@@ -83,4 +98,4 @@ def test_recall_on_the_embeddings_table(spark):
         like = v @ v[q]
         like[q] = -2
         hits += len(set(np.argsort(-like)[:5]) & set(got.vec_id[got.query_id == q]))
-    assert hits >= 0.9 * len(got)
+    assert hits >= 0.9 * 5 * len(range(0, len(v), 50))
