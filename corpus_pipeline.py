@@ -24,10 +24,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate component."""
-    first = (simhash.near_duplicates(docs, width=3, max_bits=3)
-             .where("doc_id = component_id").select("doc_id").distinct())
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each near-duplicate component: the one with the smallest doc_id.
+
+    Rows are told apart by a key of their own, since a doc_id can be null or repeated.
+    """
+    rows = saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    found = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), width=3, max_bits=3)
+    first = (found.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+             .select("first.row_key"))
+    return rows.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
