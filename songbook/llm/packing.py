@@ -1,15 +1,16 @@
 """Training sequences of related documents, packed by lexical retrieval.
 
 Documents are cut into token windows of full length; what is left of each is
-packed with its neighbours.  Within a shard of documents an inverted index with
-BM25 weights over token ids returns, for each seed, the unused pieces most like
-it; they fill the seed's sequence in that order, and the piece that no longer
-fits is cut, its rest staying available.  So sequences are full, and only the
-last tokens of a shard are left over: they are cut at powers of two, lengths at
-which a sequence needs no padding.
-
-A shard is a run of rows of one task with a bounded number of tokens, which
-bounds the index; nothing is shuffled.
+packed with its neighbours.  BM25 over all distinct tokens of a seed ranks the
+unused pieces of the whole corpus; they fill the seed's sequence in that order,
+and the piece that no longer fits is cut, its rest staying available.  So
+sequences are full, and only the last tokens of the corpus are left over: they
+are cut at powers of two, lengths at which a sequence needs no padding.
+
+Seeds are searched in batches.  Every task compares a batch with its own pieces
+and returns, for each seed, the best ones that could fill a few sequences.  The
+driver then fills one sequence after the other; a seed whose finds went to
+earlier seeds is searched again.  The work grows with the square of the corpus.
 """
 
 from __future__ import annotations
@@ -17,24 +18,32 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from songbook.llm.frames import saved
+
 LENGTH = 2048
 END_ID = 1
-SHARD_TOKENS = 4_000_000
-#: The rarest distinct tokens of a seed that make its query, and neighbours ranked for it.
-QUERY_TERMS, NEIGHBOURS = 12, 48
+#: Seeds searched at once, pieces they are compared with at once, and pieces few enough to be searched in the driver.
+SEEDS, BLOCK, FEW = 4096, 2048, 4096
+#: Sequences that the pieces found for a seed could fill.
+SUPPLY = 3
+#: Tokens in more than this share of the pieces are scored as a matrix product.
+COMMON = 0.02
 K1, B = 1.2, 0.75
 #: Splits text as the byte-level vocabulary's own pre-tokenizer does.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_TEXT = "<|endoftext|>"
+#: Bits of a key that count within a task.
+_PLACE = 36
 _PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                      ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
@@ -46,117 +55,277 @@ def load_encoding(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-class _Index:
-    """BM25 over the leftover pieces of a shard; terms are token ids."""
-
-    def __init__(self, pieces: list[np.ndarray]):
-        n = len(pieces)
-        sizes = np.fromiter(map(len, pieces), np.int64, n)
-        keys = np.concatenate(pieces).astype(np.int64) * n + np.repeat(np.arange(n), sizes)
-        keys, counts = np.unique(keys, return_counts=True)
-        terms, self.piece = keys // n, (keys % n).astype(np.int32)
-        self.first = np.searchsorted(terms, np.arange(int(terms[-1]) + 2))
-        spread = np.diff(self.first)
-        idf = np.log1p((n - spread + 0.5) / (spread + 0.5))
-        norm = K1 * (1 - B + B * sizes / sizes.mean())
-        self.weight = (idf[terms] * counts * (K1 + 1) / (counts + norm[self.piece])).astype(np.float32)
-        self.spread, self.n = spread, n
-
-    def neighbours(self, piece: np.ndarray, unused: np.ndarray) -> np.ndarray:
-        """Unused pieces that share rare tokens with ``piece``, best first."""
-        terms = np.unique(piece)
-        terms = terms[self.spread[terms] > 1]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(self.spread[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        if not len(terms):
-            return terms
-        spans = [slice(self.first[t], self.first[t + 1]) for t in terms.tolist()]
-        scores = np.bincount(np.concatenate([self.piece[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), self.n)
-        found = np.flatnonzero((scores > 0) & unused)
-        if len(found) > NEIGHBOURS:
-            found = found[np.argpartition(-scores[found], NEIGHBOURS)[:NEIGHBOURS]]
-        return found[np.argsort(-scores[found], kind="stable")]
+@dataclass(frozen=True)
+class _Terms:
+    """The distinct tokens of some pieces: ``row`` is the piece's place among them."""
 
+    numbers: np.ndarray
+    sizes: np.ndarray
+    row: np.ndarray
+    term: np.ndarray
+    count: np.ndarray
 
-def pack(documents: list[np.ndarray], length: int = LENGTH) -> Iterator[list[tuple[int, int, int]]]:
-    """Sequences as lists of pieces ``(document, start, length)`` that cover every token once."""
-    starts = []
-    for d, ids in enumerate(documents):
-        whole = len(ids) - len(ids) % length
-        yield from ([(d, start, length)] for start in range(0, whole, length))
-        starts.append(whole)
-    owners = [d for d, ids in enumerate(documents) if starts[d] < len(ids)]
-    if not owners:
-        return
-    index = _Index([documents[d][starts[d]:] for d in owners])
-    unused = np.ones(len(owners), bool)
-
-    def seed_and_neighbours(seed: int) -> Iterator[int]:
-        ids = documents[owners[seed]][starts[owners[seed]]:]
-        yield seed
-        yield from index.neighbours(ids, unused).tolist()
-
-    sequence, space = [], length
-    for seed in range(len(owners)):
-        while unused[seed]:
-            for piece in seed_and_neighbours(seed):
-                d = owners[piece]
-                taken = min(space, len(documents[d]) - starts[d])
-                sequence.append((d, starts[d], taken))
-                starts[d] += taken
-                space -= taken
-                unused[piece] = starts[d] < len(documents[d])
+    @classmethod
+    def of(cls, numbers: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray]) -> _Terms:
+        row = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+        count = np.concatenate([np.empty(0, np.int64), *counts]).astype(np.int64)
+        sizes = np.bincount(row, count, len(terms))
+        return cls(numbers, sizes, row, np.concatenate([np.empty(0, np.int64), *terms]).astype(np.int64), count)
+
+    def only(self, chosen: np.ndarray) -> _Terms:
+        """The pieces at which the mask ``chosen`` is set."""
+        on, place = chosen[self.row], np.cumsum(chosen) - 1
+        return _Terms(self.numbers[chosen], self.sizes[chosen], place[self.row[on]], self.term[on], self.count[on])
+
+
+@dataclass(frozen=True)
+class _Corpus:
+    """What BM25 weighs tokens by: the pieces that hold each token, all pieces, and their mean size."""
+
+    spread: np.ndarray
+    n: int
+    mean: float
+
+    def scores(self, seeds: _Terms, pieces: _Terms) -> np.ndarray:
+        """BM25 of every piece for all distinct tokens of every seed."""
+        idf = np.log1p((self.n - self.spread + 0.5) / (self.spread + 0.5))
+        norm = K1 * (1 - B + B * pieces.sizes / self.mean)
+        weight = (idf[pieces.term] * pieces.count * (K1 + 1) / (pieces.count + norm[pieces.row])).astype(np.float32)
+        common = self.spread > COMMON * self.n
+        column = np.cumsum(common) - 1
+
+        def dense(side: _Terms, values: np.ndarray) -> np.ndarray:
+            out, on = np.zeros((len(side.numbers), int(common.sum())), np.float32), common[side.term]
+            out[side.row[on], column[side.term[on]]] = values[on]
+            return out
+
+        def rare(side: _Terms) -> tuple[np.ndarray, np.ndarray]:
+            on = np.flatnonzero(~common[side.term])
+            on = on[np.argsort(side.term[on], kind="stable")]
+            return on, np.searchsorted(side.term[on], np.arange(len(common) + 1))
+
+        out = dense(seeds, np.ones(len(seeds.term), np.float32)) @ dense(pieces, weight).T
+        (own, a), (other, b) = rare(seeds), rare(pieces)
+        for t in np.flatnonzero((np.diff(a) > 0) & (np.diff(b) > 0)).tolist():
+            held = other[b[t]:b[t + 1]]
+            out[np.ix_(seeds.row[own[a[t]:a[t + 1]]], pieces.row[held])] += weight[held]
+        # copies score alike: each seed prefers others of them, so that seeds do not compete for the same ones
+        return out + np.float32(1e-3) * ((seeds.numbers[:, None] * 0.6180339887 + pieces.numbers * 0.7548776662) % 1).astype(np.float32)
+
+    def best(self, seeds: _Terms, pieces: _Terms, left: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Seeds, pieces and scores: each seed's best pieces until these have ``wanted`` unused tokens."""
+        pieces = pieces.only(left[pieces.numbers] > 0)
+        if not len(pieces.numbers):
+            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32)
+        scores, tokens, most = self.scores(seeds, pieces), left[pieces.numbers], 16
+        while True:
+            most = min(most, len(tokens))
+            found = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+            found = np.take_along_axis(found, np.argsort(-np.take_along_axis(scores, found, 1), axis=1), 1)
+            upto = np.cumsum(tokens[found], axis=1)
+            if most == len(tokens) or (upto[:, -1] >= wanted).all():
+                row, place = np.nonzero(upto - tokens[found] < wanted)
+                return seeds.numbers[row], pieces.numbers[found[row, place]], scores[row, found[row, place]]
+            most *= 4
+
+
+def _terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(ids, return_counts=True)
+
+
+def _fill(sizes: np.ndarray, search: Callable[[np.ndarray, np.ndarray], dict[int, list[int]]],
+          length: int) -> Iterator[list[tuple[int, int, int]]]:
+    """Sequences as lists of ``(piece, start, length)`` that cover pieces of the given sizes once.
+
+    ``search(seeds, left)`` returns pieces with unused tokens for each seed, best first.
+    """
+    left = sizes.copy()
+    while left.sum() >= length:
+        unused = np.flatnonzero(left)
+        seeds = unused[:max(1, min(SEEDS, len(unused) // 8))]
+        found = search(seeds, left)
+        for seed in seeds.tolist():
+            if not left[seed]:
+                continue
+            chosen, space = [], length
+            for piece in [seed, *(p for p in found[seed] if p != seed)]:
+                taken = min(space, int(left[piece]))
+                if taken:
+                    chosen.append((piece, int(sizes[piece] - left[piece]), taken))
+                    space -= taken
                 if not space:
-                    yield sequence
-                    sequence, space = [], length
                     break
+            if not space:
+                for piece, _, taken in chosen:
+                    left[piece] -= taken
+                yield chosen
     # what is left is shorter than a sequence
-    left = sum(n for _, _, n in sequence)
-    while left:
-        space, part = 1 << (left.bit_length() - 1), []
-        left -= space
+    sequence = [(p, int(sizes[p] - left[p]), int(left[p])) for p in np.flatnonzero(left).tolist()]
+    total = int(left.sum())
+    while total:
+        space, part = 1 << (total.bit_length() - 1), []
+        total -= space
         while space:
-            d, start, n = sequence.pop(0)
-            part.append((d, start, min(n, space)))
+            p, start, n = sequence.pop(0)
+            part.append((p, start, min(n, space)))
             if n > space:
-                sequence.insert(0, (d, start + space, n - space))
+                sequence.insert(0, (p, start + space, n - space))
             space -= min(n, space)
         yield part
 
 
-def _packer(folder: str, length: int):
+def _ranked(seeds: np.ndarray, found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> dict[int, list[int]]:
+    """The pieces found for each seed, best first."""
+    out = {seed: [] for seed in seeds.tolist()}
+    order = np.lexsort((found[1], -found[2]))
+    for seed, piece in zip(found[0][order].tolist(), found[1][order].tolist()):
+        out[seed].append(piece)
+    return out
+
+
+def _local_search(corpus: _Corpus, pieces: _Terms, length: int) -> Callable[[np.ndarray, np.ndarray], dict[int, list[int]]]:
+    def search(seeds: np.ndarray, left: np.ndarray) -> dict[int, list[int]]:
+        return _ranked(seeds, corpus.best(pieces.only(np.isin(pieces.numbers, seeds)), pieces, left, SUPPLY * length))
+
+    return search
+
+
+def pack(documents: list[np.ndarray], length: int = LENGTH) -> Iterator[list[tuple[int, int, int]]]:
+    """Sequences as lists of pieces ``(document, start, length)`` that cover every token once."""
+    whole = [len(ids) - len(ids) % length for ids in documents]
+    for d, end in enumerate(whole):
+        yield from ([(d, start, length)] for start in range(0, end, length))
+    owners = [d for d, ids in enumerate(documents) if whole[d] < len(ids)]
+    if not owners:
+        return
+    pieces = _Terms.of(np.arange(len(owners)), *zip(*(_terms(documents[d][whole[d]:]) for d in owners)))
+    corpus = _Corpus(np.bincount(pieces.term), len(owners), pieces.sizes.mean())
+    for sequence in _fill(pieces.sizes.astype(np.int64), _local_search(corpus, pieces, length), length):
+        yield [(owners[p], whole[owners[p]] + start, n) for p, start, n in sequence]
+
+
+def _crc(ids: np.ndarray) -> int:
+    return zlib.crc32(ids.astype("<u4").tobytes())
+
+
+_CUT = pa.schema([*_PIECES, ("key", pa.int64()), ("ids", pa.binary()), ("terms", pa.binary()), ("counts", pa.binary())])
+_CUT_COLUMNS = ", ".join(f"{f.name} {'binary' if f.type == pa.binary() else 'bigint'}" for f in _CUT)
+
+
+def _cutter(folder: str, length: int):
+    """Whole windows as finished rows, and the rest of each document with a key, its ids and its distinct tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(folder)
-        number = TaskContext.get().partitionId() << 36
-        ids, documents, tokens = [], [], 0
-
-        def packed() -> pa.RecordBatch:
-            nonlocal number
-            rows = []
-            for sequence in pack(documents, length):
-                offset = 0
-                for d, start, n in sequence:
-                    crc = zlib.crc32(documents[d][start:start + n].astype("<u4").tobytes())
-                    rows.append((ids[d], start, n, crc, len(documents[d]), number, offset))
-                    offset += n
-                number += 1
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PIECES)], schema=_PIECES)
-
+        window = key = TaskContext.get().partitionId() << _PLACE
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                found = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                documents.append(np.append(found, END_ID).astype(np.uint32))
-                ids.append(doc_id)
-                tokens += len(found) + 1
-                if tokens >= SHARD_TOKENS:
-                    yield packed()
-                    ids, documents, tokens = [], [], 0
-        if documents:
-            yield packed()
+            for at in range(0, batch.num_rows, 1000):
+                part, rows = batch.slice(at, 1000), []
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
+                    ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
+                    whole = len(ids) - len(ids) % length
+                    for start in range(0, whole, length):
+                        rows.append((doc_id, start, length, _crc(ids[start:start + length]), len(ids), window, 0, None, None, None, None))
+                        window += 1
+                    if whole < len(ids):
+                        terms, counts = _terms(ids[whole:])
+                        rows.append((doc_id, whole, len(ids) - whole, None, len(ids), None, None, key, ids[whole:].tobytes(),
+                                     terms.astype("<u4").tobytes(), counts.astype("<u4").tobytes()))
+                        key += 1
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _CUT)], schema=_CUT)
 
     return run
 
 
+def _read(batch: pa.RecordBatch, first: np.ndarray) -> _Terms:
+    """Pieces numbered from 0; ``first`` is the number of each task's first one."""
+    keys = batch.column("key").to_numpy()
+    return _Terms.of(first[keys >> _PLACE] + (keys & ((1 << _PLACE) - 1)),
+                     *([np.frombuffer(v.as_py(), "<u4") for v in batch.column(name)] for name in ("terms", "counts")))
+
+
+def _pack_rests(rests: DataFrame, length: int) -> DataFrame:
+    """``key, from, taken, sequence_id, offset``: where each part of the pieces ``rests`` lies."""
+    spark = rests.sparkSession
+    pieces = rests.select("key", "terms", "counts")
+    tasks = dict(rests.groupBy(F.shiftright("key", _PLACE)).count().collect())
+    per_task = np.array([tasks.get(i, 0) for i in range(max(tasks, default=0) + 1)], np.int64)
+    first = np.cumsum(per_task) - per_task
+    known = rests.select("key", "length").toArrow()
+    keys = np.sort(known.column("key").to_numpy())
+    sizes = known.column("length").to_numpy()[np.argsort(known.column("key").to_numpy())].astype(np.int64)
+
+    def spreads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            found = np.bincount(_read(batch, first).term, minlength=len(total))
+            found[:len(total)] += total
+            total = found
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["term", "n"])
+
+    counted = pieces.mapInArrow(spreads, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    spread = np.zeros(max(counted.column("term").to_pylist(), default=0) + 1, np.int64)
+    spread[counted.column("term").to_numpy()] = counted.column("n").to_numpy()
+    corpus = _Corpus(spread, len(sizes), sizes.mean() if len(sizes) else 1.0)
+
+    def terms_of(numbers: np.ndarray) -> _Terms:
+        wanted = spark.sparkContext.broadcast(keys[numbers])
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(np.isin(batch.column("key").to_numpy(), wanted.value)))
+
+        found = pieces.mapInArrow(run, "key bigint, terms binary, counts binary").toArrow()
+        wanted.destroy()
+        return _read(found, first)
+
+    local = None
+
+    def search(seeds: np.ndarray, left: np.ndarray) -> dict[int, list[int]]:
+        nonlocal local
+        unused = np.flatnonzero(left)
+        if local is None and len(unused) <= FEW:
+            local = _local_search(corpus, terms_of(unused), length)
+        if local:
+            return local(seeds, left)
+        shared = spark.sparkContext.broadcast((terms_of(seeds), left))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            queries, open_ = shared.value
+            for batch in batches:
+                for at in range(0, batch.num_rows, BLOCK):
+                    seed, piece, score = corpus.best(queries, _read(batch.slice(at, BLOCK), first), open_, SUPPLY * length)
+                    yield pa.RecordBatch.from_arrays([pa.array(seed), pa.array(piece), pa.array(score), pa.array(open_[piece])],
+                                                     ["seed", "piece", "score", "tokens"])
+
+        better = Window.partitionBy("seed").orderBy(F.desc("score"), "piece").rowsBetween(Window.unboundedPreceding, -1)
+        found = (pieces.mapInArrow(run, "seed bigint, piece bigint, score float, tokens bigint")
+                 .withColumn("before", F.coalesce(F.sum("tokens").over(better), F.lit(0)))
+                 .where(F.col("before") < SUPPLY * length).select("seed", "piece", "score").toArrow())
+        shared.destroy()
+        return _ranked(seeds, tuple(found.column(c).to_numpy() for c in ("seed", "piece", "score")))
+
+    rows, sequence_id = [], len(per_task) << _PLACE
+    for sequence in _fill(sizes, search, length):
+        offset = 0
+        for piece, start, n in sequence:
+            rows.append((int(keys[piece]), start, n, sequence_id, offset))
+            offset += n
+        sequence_id += 1
+    names = ["key", "from", "taken", "sequence_id", "offset"]
+    columns = zip(*rows) if rows else [[]] * len(names)
+    return spark.createDataFrame(pa.table([pa.array(c, pa.int64()) for c in columns], names))
+
+
+def _with_crc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = zip(batch.column("ids"), batch.column("from").to_pylist(), batch.column("length").to_pylist())
+        crc = [_crc(np.frombuffer(ids.as_py(), "<u4")[start:start + n]) for ids, start, n in parts]
+        columns = [pa.array(crc, pa.int64()) if f.name == "ids_crc32" else batch.column(f.name) for f in _PIECES]
+        yield pa.RecordBatch.from_arrays(columns, schema=_PIECES)
+
+
 def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None, length: int = LENGTH) -> DataFrame:
     """Packs all documents into sequences of ``length`` tokens; a row for each piece.
 
@@ -168,4 +337,10 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None, length:
     """
     folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return rows.mapInArrow(_packer(folder, length), ", ".join(f"{f.name} bigint" for f in _PIECES))
+    cut = saved(rows.mapInArrow(_cutter(folder, length), _CUT_COLUMNS), "cut-documents")
+    rests = cut.where("key is not null")
+    placed = (rests.select("key", "doc_id", "start", "doc_tokens", "ids").join(_pack_rests(rests, length), "key")
+              .select("doc_id", (F.col("start") + F.col("from")).alias("start"), F.col("taken").alias("length"), "doc_tokens",
+                      "sequence_id", "offset", "ids", "from"))
+    columns = ", ".join(f"{f.name} bigint" for f in _PIECES)
+    return cut.where("key is null").select(_PIECES.names).unionByName(placed.mapInArrow(_with_crc, columns))

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from songbook.llm import packing
 from songbook.llm.packing import load_encoding, pack, pack_documents
 
 TEXTS = ["", " ", "\n\n  x\t\t", "It's we'll THEY'RE 12345 ²½ ａｂ", "a<|endoftext|> b", "née Über ñandú  。日本語 🙂‍↔️", "x" * 9000,
@@ -58,5 +59,20 @@ def test_seed_is_packed_with_its_likeness():
     assert len(mixed) <= 2
 
 
+def test_neighbours_are_found_in_other_tasks_by_all_tokens(spark, monkeypatch):
+    """Pairs that share many common tokens lie in different partitions; a few odd tokens link each text to another one."""
+    monkeypatch.setattr(packing, "FEW", 8)
+    rnd = random.Random(2)
+    words = [f" {a}{b}" for a in "bcdfghjklm" for b in ("all", "end", "ill", "ore", "ump", "ist")]
+    subjects = [rnd.sample(words, 20) for _ in range(20)]
+    texts = [(i, "".join(rnd.choices(subjects[i % 20], k=100)) + f" {chr(0x4e00 + (i + i // 20) % 20)}" * 2) for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartitionByRange(2, "doc_id")
+    sequences = {}
+    for r in pack_documents(docs, length=256).collect():
+        sequences.setdefault(r.sequence_id, set()).add(r.doc_id)
+    together = {i for i in range(20) if any({i, i + 20} <= s for s in sequences.values())}
+    assert len(together) >= 14
+
+
 def test_no_documents(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
