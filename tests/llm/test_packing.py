@@ -59,6 +59,23 @@ def test_seed_is_packed_with_its_likeness():
     assert len(mixed) <= 2
 
 
+def test_all_tokens_of_a_seed_count():
+    """The seed shares 200 tokens with five documents and 12 rarer ones with a document on something else."""
+    shared, rare = np.arange(200), np.arange(200, 212)
+    documents = [np.concatenate((shared, rare)), np.concatenate((rare, np.arange(1000, 1200)))]
+    documents += [np.concatenate((shared, np.arange(12) + 2000 + 100 * i)) for i in range(5)]
+    first = next(iter(pack([d.astype(np.uint32) for d in documents], 424)))
+    assert first[0][0] == 0 and first[1][0] >= 2
+
+
+def test_short_texts_fill_a_sequence_with_their_likeness():
+    """Each subject has 100 texts of 8 tokens, and a sequence holds 64 of them."""
+    rnd = np.random.default_rng(1)
+    documents = [(rnd.integers(0, 20, 8) + 100 * (i % 4)).astype(np.uint32) for i in range(400)]
+    first = next(iter(pack(documents, 512)))
+    assert len(first) == 64 and {d % 4 for d, _, _ in first} == {0}
+
+
 def test_neighbours_are_found_in_other_tasks_by_all_tokens(spark, monkeypatch):
     """Pairs that share many common tokens lie in different partitions; a few odd tokens link each text to another one."""
     monkeypatch.setattr(packing, "FEW", 8)
