@@ -1,8 +1,9 @@
 """Approximate, pair, graph and learning jobs against brute-force answers."""
 
 import numpy as np
+import pytest
 
-from songbook.operators import learn, pairs, sketches
+from songbook.operators import graph, learn, pairs, sketches
 from songbook.plans import jobs
 from songbook.sources.catalog import read_catalog, read_feed
 from tests.compare import duck
@@ -74,6 +75,12 @@ def test_similar_users_recall_and_precision(spark, sf01):
     assert all(j.get(k, 0) >= 0.2 and abs(j[k] - v) <= 0.1 for k, v in got.items())
 
 
+def test_listener_rank_refuses_unsettled_scores(spark, sf001):
+    cat = read_catalog(spark, sf001)
+    with pytest.raises(RuntimeError, match="after 2 iterations"):
+        graph.artist_listener_rank(cat.ratings, cat.songs, max_iter=2)
+
+
 def test_listener_rank_equals_dense_power_iteration(spark, sf001):
     cat = read_catalog(spark, sf001)
     got = {r[0]: r[1] for r in jobs.artist_listener_rank(spark, sf001).collect()}
