@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(table: DataFrame) -> DataFrame:
-    """``vec_id, v``: the vectors without null or non-finite components, as doubles.
+def usable(table: DataFrame, *others: str) -> DataFrame:
+    """``vec_id, v``: the vectors without null or non-finite components, as doubles, with ``others`` of their columns.
 
     Shorter vectors are filled up with zeros to the longest length; rows without
     an id take no part.
     """
     v = F.col("embedding").cast("array<double>")
     fine = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    rows = table.select(F.col("vec_id").cast("bigint"), v.alias("v")).where(F.col("vec_id").isNotNull() & fine)
+    rows = table.select(F.col("vec_id").cast("bigint"), v.alias("v"), *others).where(F.col("vec_id").isNotNull() & fine)
     longest = rows.agg(F.max(F.size("v"))).first()[0] or 0
     return rows.withColumn("v", F.when(F.size("v") == longest, F.col("v"))
                            .otherwise(F.concat("v", F.array_repeat(F.lit(0.0), longest - F.size("v")))))
