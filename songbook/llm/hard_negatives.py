@@ -123,7 +123,7 @@ def _best(rows: DataFrame, anchors: DataFrame, shards: int, k: int, same_label:
                        "vec_id", "label", "v", F.lit(None).cast("array<bigint>").alias("limits"))
     sent = anchors.select(F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"),
                           F.lit(1).alias("is_anchor"), "vec_id", "label", "v", "limits")
-    found = (held.unionByName(sent).repartition(shards, "shard").sortWithinPartitions("shard", "is_anchor")
+    found = (held.unionByName(sent).repartitionByRange(shards, "shard").sortWithinPartitions("shard", "is_anchor")
              .mapInArrow(_search_shards(k, same_label, low, high), _FOUND))
     place = Window.partitionBy("anchor_id", "limit_score").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k)
