@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # ICU root collation at primary strength: equal ignoring case and accents,
 # ordered as Unicode root collation orders them.  White space still counts.
@@ -82,3 +86,15 @@ def utc_day(c: Column | str) -> Column:
 
 def month_start(c: Column | str) -> Column:
     return F.trunc(_col(c), "month")
+
+
+@F.pandas_udf(StringType())
+def plain_letters(names: pd.Series) -> pd.Series:
+    """Text without case and accents, character by character, for comparisons that count edits."""
+    def plain(name: str | None) -> str | None:
+        if name is None or name.isascii():
+            return name and name.lower()
+        parts = unicodedata.normalize("NFD", name)
+        return "".join(c for c in parts if not unicodedata.combining(c)).casefold()
+
+    return names.map(plain)

@@ -103,6 +103,25 @@ class IdBlock:
         return (F.lit(self.base) + (seq - F.lit(self.seq_min)) * F.lit(self.stride) + pos + F.lit(1)).cast("bigint")
 
 
+def numbered(rows: DataFrame, order: Sequence[str], base: int, stage, name: str) -> DataFrame:
+    """``rows`` with ``id``: the numbers after ``base`` without gaps, in the unique ``order``.
+
+    Rows are sorted by ranges, so that a row's number is its place in its range
+    plus the rows of the ranges before, of which the driver adds up one count each.
+    ``stage`` writes a step and reads it back.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ranges = stage(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .select("*", F.spark_partition_id().alias("_range"), place.alias("_place")), name)
+    first, firsts = base + 1, []
+    for r in ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).orderBy("_range").collect():
+        firsts.append((r["_range"], first))
+        first += r["n"]
+    starts = rows.sparkSession.createDataFrame(firsts, "_range int, _first bigint")
+    return (ranges.join(F.broadcast(starts), "_range").withColumn("id", F.col("_first") + F.col("_place"))
+            .drop("_range", "_place", "_first"))
+
+
 def feed_seq_range(feed: DataFrame, list_col: str | None = None) -> tuple[int, int, int]:
     """(lowest seq, highest seq, longest list in ``list_col``) in one aggregation."""
     longest = F.max(F.size(list_col)) if list_col else F.lit(0)

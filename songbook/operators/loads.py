@@ -247,10 +247,22 @@ def load_albums(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
         added={"artists": new_artists.select("id", "name"), "genres": new_genres.select("id", "name"),
                "albums": new_albums.select("id", "name", "artist_id", "release_date", "genre_id"),
                "songs": new_songs, "song_genres": links},
-        steps={"tracks": kept.select("seq", (F.col("pos") + 1).cast("int").alias("position"), "title")},
+        steps={"tracks": kept.select("seq", (F.col("pos") + 1).cast("int").alias("position"), "title"),
+               "listed": tracks.select("seq", name_key("title", exact).alias("tk"))},
     )
 
 
+def album_completeness(result: LoadResult) -> DataFrame:
+    """Per album accepted by ``result``, a load of albums: the titles listed, and how many of them were kept, were
+    repeats within the list, or collided with a song the artist already had."""
+    different = (result.steps["listed"].groupBy("seq", "tk").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("seq").agg(F.sum("n").alias("n_listed"), F.count(F.lit(1)).alias("n_titles")))
+    albums = result.outcomes.where(F.col("status") == ACCEPTED).join(different, "seq", "left").fillna(0, ["n_listed", "n_titles"])
+    return albums.select("seq", "title", "artist", "n_listed", F.col("n_tracks_added").alias("n_kept"),
+                         (F.col("n_listed") - F.col("n_titles")).alias("n_repeated"),
+                         (F.col("n_titles") - F.col("n_tracks_added")).alias("n_collided"))
+
+
 # --------------------------------------------------------------------------- users
 
 USER_COLUMNS = ["seq", "username", "loaded_at"]
@@ -498,3 +510,11 @@ SELECT CAST(loaded_at AS DATE) AS arrival_day, count(*) AS n_rows,
        count(*) FILTER (WHERE status = 'malformed') AS n_malformed
 FROM users_out GROUP BY 1
 """
+
+ALBUM_COMPLETENESS_SQL = f"""
+WITH {ALBUMS_STATUS_CTE},
+listed AS (SELECT *, len(songs) AS n, len(list_distinct(list_transform(songs, lambda x: {_K.format(c='x')}))) AS n_titles
+           FROM albums_out WHERE status = 'accepted')
+SELECT seq, title, artist, n AS n_listed, n_tracks_added AS n_kept, n - n_titles AS n_repeated,
+       n_titles - n_tracks_added AS n_collided FROM listed
+"""

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songbook.functions.text import CI_AI, name_key, star_value, strict_date
-from songbook.operators import deletes, graph, integrity, learn, loads, pairs, rankings, sketches, stats
+from songbook.operators import (
+    deletes, graph, integrity, learn, loads, pairs, rankings, related, repair, sketches, stats, suggest,
+)
 from songbook.operators.keys import distinct_deliveries
-from songbook.plans import nightly
+from songbook.plans import catch_up, nightly
 from songbook.plans.publish import publish_load
 from songbook.session import checkpoint_root, new_run_folder
 from songbook.sources import catalog as catalog_io
@@ -346,6 +348,32 @@ def replayed_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def repair_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes a repaired snapshot and, beside it, the removed rows of each table with the rule they broke."""
+    run = new_run_folder(spark, "repair_catalog")
+    result = repair.repair_catalog(_catalog(spark, folder), nightly.materializer(spark, run))
+    for table, rows in result.removed.items():
+        rows.write.parquet(f"{run}/removed/{table}")
+    write_catalog(result.catalog, f"{run}/snapshot")
+    return result.report
+
+
+def suggest_rating_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return suggest.suggest_rating_songs(_catalog(spark, folder), read_feed(spark, folder, "rating_feed"))
+
+
+def related_artists(spark: SparkSession, folder: str) -> DataFrame:
+    cat = _catalog(spark, folder)
+    return related.related_artists(cat.ratings, cat.songs)
+
+
+def album_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """The albums that the album load accepts, with how many of their listed titles became tracks and why the rest did not."""
+    run = new_run_folder(spark, "album_completeness")
+    feed = read_feed(spark, folder, "album_feed")
+    return loads.album_completeness(loads.load_albums(_catalog(spark, folder), feed, nightly.materializer(spark, run)))
+
+
 # ----------------------------------------------------------------- restartable loads
 
 def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,6 +391,12 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     return table_counts(nightly.publish_final(spark, folder, finished, f"{run}/snapshot"))
 
 
+def catch_up_nightly_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """All days of the feeds loaded in one run, with ratings of unknown users or songs tried again day by day."""
+    feeds = {name: read_feed(spark, folder, name) for name, _ in nightly.STAGES}
+    return catch_up.catch_up(spark, _catalog(spark, folder), feeds, new_run_folder(spark, "catch_up_nightly_loads"))
+
+
 def load_ratings_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings loaded day by day as they arrived, stopped once after the third day and rerun."""
     cat = _catalog(spark, folder)

@@ -71,7 +71,7 @@ def completed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
     return None
 
 
-def _complete_output(spark: SparkSession, folder: str) -> str | None:
+def complete_output(spark: SparkSession, folder: str) -> str | None:
     """The attempt in ``folder`` that Spark finished writing, if there is one."""
     attempts = [f"{folder}/{name}" for name in _list(spark, folder)]
     return next((path for path in attempts if path_exists(spark, f"{path}/_SUCCESS")), None)
@@ -172,7 +172,7 @@ def load_ratings_by_day(spark: SparkSession, catalog: Catalog, feed: DataFrame,
     for row in resolved.select("arrival_day").distinct().orderBy("arrival_day").collect():
         day = row["arrival_day"]
         day_dir = f"{root}/days/{day}"
-        done = _complete_output(spark, day_dir)
+        done = complete_output(spark, day_dir)
         if done is None:
             recent = finished[n_merged:]
             if recent:

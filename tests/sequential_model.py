@@ -11,10 +11,12 @@ from __future__ import annotations
 import datetime
 import re
 import unicodedata
+from functools import lru_cache
 
 import pandas as pd
 
 
+@lru_cache(maxsize=None)
 def key(s):
     if s is None:
         return None

@@ -2,7 +2,7 @@
 
 import pytest
 
-from songbook.operators import integrity, loads, pairs, rankings, stats
+from songbook.operators import integrity, loads, pairs, rankings, related, stats
 from songbook.plans import jobs, nightly
 from tests.compare import duck, same_rows
 
@@ -87,6 +87,8 @@ LOAD_CASES = {
     "load_albums": (jobs.load_albums, loads.LOAD_ALBUMS_SQL),
     "album_rejects": (jobs.album_rejects, loads.ALBUM_REJECTS_SQL),
     "expand_album_tracks": (jobs.expand_album_tracks, loads.EXPAND_ALBUM_TRACKS_SQL),
+    "album_completeness": (jobs.album_completeness, loads.ALBUM_COMPLETENESS_SQL),
+    "related_artists": (jobs.related_artists, related.RELATED_ARTISTS_SQL),
     "load_users": (jobs.load_users, loads.LOAD_USERS_SQL),
     "user_rejects": (jobs.user_rejects, loads.USER_REJECTS_SQL),
     "load_ratings": (jobs.load_ratings, loads.LOAD_RATINGS_SQL),
