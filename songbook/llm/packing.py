@@ -1,16 +1,16 @@
 """Training sequences of related documents, packed by lexical retrieval.
 
 Documents are cut into token windows of full length; what is left of each is
-packed with its neighbours.  BM25 over all distinct tokens of a seed ranks the
-unused pieces of the whole corpus; they fill the seed's sequence in that order,
-and the piece that no longer fits is cut, its rest staying available.  So
-sequences are full, and only the last tokens of the corpus are left over: they
-are cut at powers of two, lengths at which a sequence needs no padding.
-
-Seeds are searched in batches.  Every task compares a batch with its own pieces
-and returns, for each seed, the best ones that could fill a few sequences.  The
-driver then fills one sequence after the other; a seed whose finds went to
-earlier seeds is searched again.  The work grows with the square of the corpus.
+packed with its neighbours.  These rests are sorted by subject, so that related
+ones lie side by side, and packed in shards of bounded size.  A shard has an
+inverted index with BM25 weights, whose token statistics cover the whole corpus.
+One rest after the other is a seed: the unused rests that score best for all its
+tokens fill its sequence, and the one that no longer fits is cut, its rest staying
+available.  So sequences are full, and only the last tokens of a shard are left
+over: they are cut at powers of two, lengths at which a sequence needs no padding.
+
+A rest's subject is the pair of leaders it resembles most.  Leaders are a fixed
+number of rests, picked by a hash; they only decide which rests meet in a shard.
 """
 
 from __future__ import annotations
@@ -18,26 +18,22 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songbook.llm.frames import saved
 
 LENGTH = 2048
 END_ID = 1
-#: Seeds searched at once, pieces they are compared with at once, and pieces few enough to be searched in the driver.
-SEEDS, BLOCK, FEW = 4096, 2048, 4096
-#: Sequences that the pieces found for a seed could fill.
-SUPPLY = 3
-#: Tokens in more than this share of the pieces are scored as a matrix product.
-COMMON = 0.02
+#: Tokens of a shard, and rests that stand for the subjects of the corpus.
+SHARD_TOKENS, LEADERS = 2_000_000, 128
 K1, B = 1.2, 0.75
 #: Splits text as the byte-level vocabulary's own pre-tokenizer does.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -55,113 +51,76 @@ def load_encoding(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-@dataclass(frozen=True)
-class _Terms:
-    """The distinct tokens of some pieces: ``row`` is the piece's place among them."""
-
-    numbers: np.ndarray
-    sizes: np.ndarray
-    row: np.ndarray
-    term: np.ndarray
-    count: np.ndarray
-
-    @classmethod
-    def of(cls, numbers: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray]) -> _Terms:
-        row = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-        count = np.concatenate([np.empty(0, np.int64), *counts]).astype(np.int64)
-        sizes = np.bincount(row, count, len(terms))
-        return cls(numbers, sizes, row, np.concatenate([np.empty(0, np.int64), *terms]).astype(np.int64), count)
-
-    def only(self, chosen: np.ndarray) -> _Terms:
-        """The pieces at which the mask ``chosen`` is set."""
-        on, place = chosen[self.row], np.cumsum(chosen) - 1
-        return _Terms(self.numbers[chosen], self.sizes[chosen], place[self.row[on]], self.term[on], self.count[on])
+def _terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(ids, return_counts=True)
 
 
 @dataclass(frozen=True)
 class _Corpus:
-    """What BM25 weighs tokens by: the pieces that hold each token, all pieces, and their mean size."""
+    """What BM25 weighs tokens by: the rests that hold each token, all rests, and their mean size."""
 
     spread: np.ndarray
     n: int
     mean: float
 
-    def scores(self, seeds: _Terms, pieces: _Terms) -> np.ndarray:
-        """BM25 of every piece for all distinct tokens of every seed."""
-        idf = np.log1p((self.n - self.spread + 0.5) / (self.spread + 0.5))
-        norm = K1 * (1 - B + B * pieces.sizes / self.mean)
-        weight = (idf[pieces.term] * pieces.count * (K1 + 1) / (pieces.count + norm[pieces.row])).astype(np.float32)
-        common = self.spread > COMMON * self.n
-        column = np.cumsum(common) - 1
-
-        def dense(side: _Terms, values: np.ndarray) -> np.ndarray:
-            out, on = np.zeros((len(side.numbers), int(common.sum())), np.float32), common[side.term]
-            out[side.row[on], column[side.term[on]]] = values[on]
-            return out
-
-        def rare(side: _Terms) -> tuple[np.ndarray, np.ndarray]:
-            on = np.flatnonzero(~common[side.term])
-            on = on[np.argsort(side.term[on], kind="stable")]
-            return on, np.searchsorted(side.term[on], np.arange(len(common) + 1))
-
-        out = dense(seeds, np.ones(len(seeds.term), np.float32)) @ dense(pieces, weight).T
-        (own, a), (other, b) = rare(seeds), rare(pieces)
-        for t in np.flatnonzero((np.diff(a) > 0) & (np.diff(b) > 0)).tolist():
-            held = other[b[t]:b[t + 1]]
-            out[np.ix_(seeds.row[own[a[t]:a[t + 1]]], pieces.row[held])] += weight[held]
-        # copies score alike: each seed prefers others of them, so that seeds do not compete for the same ones
-        return out + np.float32(1e-3) * ((seeds.numbers[:, None] * 0.6180339887 + pieces.numbers * 0.7548776662) % 1).astype(np.float32)
-
-    def best(self, seeds: _Terms, pieces: _Terms, left: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Seeds, pieces and scores: each seed's best pieces until these have ``wanted`` unused tokens."""
-        pieces = pieces.only(left[pieces.numbers] > 0)
-        if not len(pieces.numbers):
-            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32)
-        scores, tokens, most = self.scores(seeds, pieces), left[pieces.numbers], 16
+    def weights(self, term: np.ndarray, count: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        idf = np.log1p((self.n - self.spread[term] + 0.5) / (self.spread[term] + 0.5))
+        return idf * count * (K1 + 1) / (count + K1 * (1 - B + B * size / self.mean))
+
+
+class _Index:
+    """An inverted index of some rests: for each token the rests that hold it, with their weights."""
+
+    def __init__(self, corpus: _Corpus, rests: list[np.ndarray]):
+        found = [_terms(ids) for ids in rests]
+        self.terms = [t for t, _ in found]
+        row = np.repeat(np.arange(len(rests)), [len(t) for t in self.terms])
+        term = np.concatenate(self.terms).astype(np.int64)
+        sizes = np.array([len(ids) for ids in rests])
+        weight = corpus.weights(term, np.concatenate([c for _, c in found]), sizes[row])
+        order = np.argsort(term, kind="stable")
+        self.row, self.weight, self.n = row[order], weight[order], len(rests)
+        self.held, self.first, self.size = np.unique(term[order], return_index=True, return_counts=True)
+
+    def scores(self, seed: int) -> np.ndarray:
+        """BM25 of every rest for all distinct tokens of the seed."""
+        at = np.searchsorted(self.held, self.terms[seed])
+        first, size = self.first[at], self.size[at]
+        entries = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return np.bincount(self.row[entries], self.weight[entries], self.n)
+
+    def neighbours(self, seed: int, left: np.ndarray, wanted: int) -> list[int]:
+        """The best rests with unused tokens, the seed aside, until these are ``wanted`` in number or none is left."""
+        scores = np.where(left > 0, self.scores(seed), -1.0)
+        scores[seed] = -1.0
+        most = 32
         while True:
-            most = min(most, len(tokens))
-            found = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-            found = np.take_along_axis(found, np.argsort(-np.take_along_axis(scores, found, 1), axis=1), 1)
-            upto = np.cumsum(tokens[found], axis=1)
-            if most == len(tokens) or (upto[:, -1] >= wanted).all():
-                row, place = np.nonzero(upto - tokens[found] < wanted)
-                return seeds.numbers[row], pieces.numbers[found[row, place]], scores[row, found[row, place]]
+            most = min(most, self.n)
+            best = np.argpartition(-scores, most - 1)[:most]
+            best = best[np.lexsort((best, -scores[best]))]
+            best = best[scores[best] >= 0]
+            if most == self.n or left[best].sum() >= wanted:
+                return best.tolist()
             most *= 4
 
 
-def _terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(ids, return_counts=True)
-
-
-def _fill(sizes: np.ndarray, search: Callable[[np.ndarray, np.ndarray], dict[int, list[int]]],
-          length: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Sequences as lists of ``(piece, start, length)`` that cover pieces of the given sizes once.
-
-    ``search(seeds, left)`` returns pieces with unused tokens for each seed, best first.
-    """
-    left = sizes.copy()
-    while left.sum() >= length:
-        unused = np.flatnonzero(left)
-        seeds = unused[:max(1, min(SEEDS, len(unused) // 8))]
-        found = search(seeds, left)
-        for seed in seeds.tolist():
-            if not left[seed]:
-                continue
+def _fill(index: _Index, sizes: np.ndarray, length: int) -> Iterator[list[tuple[int, int, int]]]:
+    """Sequences as lists of ``(rest, start, length)`` that cover rests of the given sizes once."""
+    left, total = sizes.copy(), int(sizes.sum())
+    for seed in range(len(sizes)):
+        while left[seed] and total >= length:
             chosen, space = [], length
-            for piece in [seed, *(p for p in found[seed] if p != seed)]:
+            for piece in [seed, *index.neighbours(seed, left, length - int(left[seed]))]:
                 taken = min(space, int(left[piece]))
-                if taken:
-                    chosen.append((piece, int(sizes[piece] - left[piece]), taken))
-                    space -= taken
+                chosen.append((piece, int(sizes[piece] - left[piece]), taken))
+                left[piece] -= taken
+                space -= taken
                 if not space:
                     break
-            if not space:
-                for piece, _, taken in chosen:
-                    left[piece] -= taken
-                yield chosen
+            total -= length
+            yield chosen
     # what is left is shorter than a sequence
     sequence = [(p, int(sizes[p] - left[p]), int(left[p])) for p in np.flatnonzero(left).tolist()]
-    total = int(left.sum())
     while total:
         space, part = 1 << (total.bit_length() - 1), []
         total -= space
@@ -174,34 +133,18 @@ def _fill(sizes: np.ndarray, search: Callable[[np.ndarray, np.ndarray], dict[int
         yield part
 
 
-def _ranked(seeds: np.ndarray, found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> dict[int, list[int]]:
-    """The pieces found for each seed, best first."""
-    out = {seed: [] for seed in seeds.tolist()}
-    order = np.lexsort((found[1], -found[2]))
-    for seed, piece in zip(found[0][order].tolist(), found[1][order].tolist()):
-        out[seed].append(piece)
-    return out
-
-
-def _local_search(corpus: _Corpus, pieces: _Terms, length: int) -> Callable[[np.ndarray, np.ndarray], dict[int, list[int]]]:
-    def search(seeds: np.ndarray, left: np.ndarray) -> dict[int, list[int]]:
-        return _ranked(seeds, corpus.best(pieces.only(np.isin(pieces.numbers, seeds)), pieces, left, SUPPLY * length))
-
-    return search
-
+def pack(rests: list[np.ndarray], corpus: _Corpus | None = None, length: int = LENGTH) -> Iterator[list[tuple[int, int, int]]]:
+    """Sequences as lists of pieces ``(rest, start, length)`` that cover every token once.
 
-def pack(documents: list[np.ndarray], length: int = LENGTH) -> Iterator[list[tuple[int, int, int]]]:
-    """Sequences as lists of pieces ``(document, start, length)`` that cover every token once."""
-    whole = [len(ids) - len(ids) % length for ids in documents]
-    for d, end in enumerate(whole):
-        yield from ([(d, start, length)] for start in range(0, end, length))
-    owners = [d for d, ids in enumerate(documents) if whole[d] < len(ids)]
-    if not owners:
+    ``rests`` are the token ids of texts shorter than ``length``; ``corpus`` has the
+    statistics to weigh tokens by (default: those of ``rests``).
+    """
+    if not rests:
         return
-    pieces = _Terms.of(np.arange(len(owners)), *zip(*(_terms(documents[d][whole[d]:]) for d in owners)))
-    corpus = _Corpus(np.bincount(pieces.term), len(owners), pieces.sizes.mean())
-    for sequence in _fill(pieces.sizes.astype(np.int64), _local_search(corpus, pieces, length), length):
-        yield [(owners[p], whole[owners[p]] + start, n) for p, start, n in sequence]
+    sizes = np.array([len(ids) for ids in rests], np.int64)
+    if corpus is None:
+        corpus = _Corpus(np.bincount(np.concatenate([_terms(ids)[0] for ids in rests])), len(rests), sizes.mean())
+    yield from _fill(_Index(corpus, rests), sizes, length)
 
 
 def _crc(ids: np.ndarray) -> int:
@@ -237,93 +180,83 @@ def _cutter(folder: str, length: int):
     return run
 
 
-def _read(batch: pa.RecordBatch, first: np.ndarray) -> _Terms:
-    """Pieces numbered from 0; ``first`` is the number of each task's first one."""
-    keys = batch.column("key").to_numpy()
-    return _Terms.of(first[keys >> _PLACE] + (keys & ((1 << _PLACE) - 1)),
-                     *([np.frombuffer(v.as_py(), "<u4") for v in batch.column(name)] for name in ("terms", "counts")))
-
+def _numbers(value: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(value.as_py(), "<u4")
 
-def _pack_rests(rests: DataFrame, length: int) -> DataFrame:
-    """``key, from, taken, sequence_id, offset``: where each part of the pieces ``rests`` lies."""
-    spark = rests.sparkSession
-    pieces = rests.select("key", "terms", "counts")
-    tasks = dict(rests.groupBy(F.shiftright("key", _PLACE)).count().collect())
-    per_task = np.array([tasks.get(i, 0) for i in range(max(tasks, default=0) + 1)], np.int64)
-    first = np.cumsum(per_task) - per_task
-    known = rests.select("key", "length").toArrow()
-    keys = np.sort(known.column("key").to_numpy())
-    sizes = known.column("length").to_numpy()[np.argsort(known.column("key").to_numpy())].astype(np.int64)
 
+def _corpus_of(rests: DataFrame) -> _Corpus:
+    """Token statistics of all rests; the driver gets one number for each token of the vocabulary."""
     def spreads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(_read(batch, first).term, minlength=len(total))
+            terms = np.frombuffer(b"".join(batch.column("terms").to_pylist()), "<u4")
+            found = np.bincount(terms, minlength=len(total))
             found[:len(total)] += total
             total = found
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["term", "n"])
 
-    counted = pieces.mapInArrow(spreads, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counted = rests.select("terms").mapInArrow(spreads, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     spread = np.zeros(max(counted.column("term").to_pylist(), default=0) + 1, np.int64)
     spread[counted.column("term").to_numpy()] = counted.column("n").to_numpy()
-    corpus = _Corpus(spread, len(sizes), sizes.mean() if len(sizes) else 1.0)
-
-    def terms_of(numbers: np.ndarray) -> _Terms:
-        wanted = spark.sparkContext.broadcast(keys[numbers])
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(np.isin(batch.column("key").to_numpy(), wanted.value)))
-
-        found = pieces.mapInArrow(run, "key bigint, terms binary, counts binary").toArrow()
-        wanted.destroy()
-        return _read(found, first)
-
-    local = None
-
-    def search(seeds: np.ndarray, left: np.ndarray) -> dict[int, list[int]]:
-        nonlocal local
-        unused = np.flatnonzero(left)
-        if local is None and len(unused) <= FEW:
-            local = _local_search(corpus, terms_of(unused), length)
-        if local:
-            return local(seeds, left)
-        shared = spark.sparkContext.broadcast((terms_of(seeds), left))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            queries, open_ = shared.value
-            for batch in batches:
-                for at in range(0, batch.num_rows, BLOCK):
-                    seed, piece, score = corpus.best(queries, _read(batch.slice(at, BLOCK), first), open_, SUPPLY * length)
-                    yield pa.RecordBatch.from_arrays([pa.array(seed), pa.array(piece), pa.array(score), pa.array(open_[piece])],
-                                                     ["seed", "piece", "score", "tokens"])
-
-        better = Window.partitionBy("seed").orderBy(F.desc("score"), "piece").rowsBetween(Window.unboundedPreceding, -1)
-        found = (pieces.mapInArrow(run, "seed bigint, piece bigint, score float, tokens bigint")
-                 .withColumn("before", F.coalesce(F.sum("tokens").over(better), F.lit(0)))
-                 .where(F.col("before") < SUPPLY * length).select("seed", "piece", "score").toArrow())
-        shared.destroy()
-        return _ranked(seeds, tuple(found.column(c).to_numpy() for c in ("seed", "piece", "score")))
-
-    rows, sequence_id = [], len(per_task) << _PLACE
-    for sequence in _fill(sizes, search, length):
-        offset = 0
-        for piece, start, n in sequence:
-            rows.append((int(keys[piece]), start, n, sequence_id, offset))
-            offset += n
-        sequence_id += 1
-    names = ["key", "from", "taken", "sequence_id", "offset"]
-    columns = zip(*rows) if rows else [[]] * len(names)
-    return spark.createDataFrame(pa.table([pa.array(c, pa.int64()) for c in columns], names))
-
-
-def _with_crc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = zip(batch.column("ids"), batch.column("from").to_pylist(), batch.column("length").to_pylist())
-        crc = [_crc(np.frombuffer(ids.as_py(), "<u4")[start:start + n]) for ids, start, n in parts]
-        columns = [pa.array(crc, pa.int64()) if f.name == "ids_crc32" else batch.column(f.name) for f in _PIECES]
-        yield pa.RecordBatch.from_arrays(columns, schema=_PIECES)
+    n, mean = rests.agg(F.count(F.lit(1)), F.avg("length")).first()
+    return _Corpus(spread, n, mean or 1.0)
+
+
+_RESTS = pa.schema([("subject", pa.int32()), ("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()),
+                    ("doc_tokens", pa.int64()), ("ids", pa.binary())])
+_RESTS_COLUMNS = "subject int, key bigint, doc_id bigint, start bigint, doc_tokens bigint, ids binary"
+
+
+def _by_subject(rests: DataFrame, corpus: _Corpus) -> DataFrame:
+    """``rests`` with the number of the two leaders that each scores best with."""
+    leaders = rests.orderBy(F.xxhash64("key"), "key").limit(LEADERS).select("terms", "counts", "length").toArrow()
+    weights = np.zeros((len(corpus.spread), max(1, len(leaders))), np.float32)
+    for i, (terms, counts, size) in enumerate(zip(leaders["terms"], leaders["counts"], leaders["length"].to_pylist())):
+        weights[_numbers(terms), i] = corpus.weights(_numbers(terms), _numbers(counts), size)
+    shared = rests.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = np.array([shared.value[_numbers(terms)].sum(axis=0) for terms in batch.column("terms")]).reshape(batch.num_rows, -1)
+            rows = np.arange(len(scores))
+            first = scores.argmax(axis=1)
+            scores[rows, first] = -1
+            subject = pa.array((first * LEADERS + scores.argmax(axis=1)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([subject, *(batch.column(f.name) for f in list(_RESTS)[1:])], schema=_RESTS)
+
+    return rests.select("key", "doc_id", "start", "doc_tokens", "ids", "terms").mapInArrow(run, _RESTS_COLUMNS)
+
+
+def _pack_shards(corpus: _Corpus, length: int, first_sequence: int):
+    """Packs the rests of a partition, which come sorted by subject, one shard after the other."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence = first_sequence + (TaskContext.get().partitionId() << _PLACE)
+
+        def packed(shard: list[tuple]) -> pa.RecordBatch:
+            nonlocal sequence
+            rows, rests = [], [ids for *_, ids in shard]
+            for pieces in pack(rests, corpus, length):
+                offset = 0
+                for rest, start, n in pieces:
+                    doc_id, before, doc_tokens, ids = shard[rest]
+                    rows.append((doc_id, before + start, n, _crc(ids[start:start + n]), doc_tokens, sequence, offset))
+                    offset += n
+                sequence += 1
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], schema=_PIECES)
+
+        shard, tokens = [], 0
+        for batch in batches:
+            for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "doc_tokens")), map(_numbers, batch.column("ids"))):
+                shard.append(row)
+                tokens += len(row[-1])
+                if tokens >= SHARD_TOKENS:
+                    yield packed(shard)
+                    shard, tokens = [], 0
+        if shard:
+            yield packed(shard)
+
+    return run
 
 
 def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None, length: int = LENGTH) -> DataFrame:
@@ -339,8 +272,9 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None, length:
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     cut = saved(rows.mapInArrow(_cutter(folder, length), _CUT_COLUMNS), "cut-documents")
     rests = cut.where("key is not null")
-    placed = (rests.select("key", "doc_id", "start", "doc_tokens", "ids").join(_pack_rests(rests, length), "key")
-              .select("doc_id", (F.col("start") + F.col("from")).alias("start"), F.col("taken").alias("length"), "doc_tokens",
-                      "sequence_id", "offset", "ids", "from"))
+    corpus = _corpus_of(rests)
+    sorted_rests = (saved(_by_subject(rests, corpus), "rests-by-subject").repartitionByRange("subject", "key")
+                    .sortWithinPartitions("subject", "key"))
     columns = ", ".join(f"{f.name} bigint" for f in _PIECES)
-    return cut.where("key is null").select(_PIECES.names).unionByName(placed.mapInArrow(_with_crc, columns))
+    packed = sorted_rests.mapInArrow(_pack_shards(corpus, length, 1 << 62), columns)
+    return cut.where("key is null").select(_PIECES.names).unionByName(packed)
