@@ -34,6 +34,8 @@ LENGTH = 2048
 END_ID = 1
 #: Tokens of a shard, and rests that stand for the subjects of the corpus.
 SHARD_TOKENS, LEADERS = 2_000_000, 128
+#: Tokens that more than this share of a shard's rests hold are common.
+COMMON = 0.1
 K1, B = 1.2, 0.75
 #: Splits text as the byte-level vocabulary's own pre-tokenizer does.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -69,25 +71,39 @@ class _Corpus:
 
 
 class _Index:
-    """An inverted index of some rests: for each token the rests that hold it, with their weights."""
+    """An inverted index of some rests: for each token the rests that hold it, with their weights.
+
+    Tokens that many rests hold have a whole row of weights instead of a list.
+    """
 
     def __init__(self, corpus: _Corpus, rests: list[np.ndarray]):
         found = [_terms(ids) for ids in rests]
-        self.terms = [t for t, _ in found]
-        row = np.repeat(np.arange(len(rests)), [len(t) for t in self.terms])
-        term = np.concatenate(self.terms).astype(np.int64)
+        self.n = len(rests)
+        row = np.repeat(np.arange(self.n), [len(t) for t, _ in found])
+        term = np.concatenate([t for t, _ in found]).astype(np.int64)
         sizes = np.array([len(ids) for ids in rests])
         weight = corpus.weights(term, np.concatenate([c for _, c in found]), sizes[row])
         order = np.argsort(term, kind="stable")
-        self.row, self.weight, self.n = row[order], weight[order], len(rests)
-        self.held, self.first, self.size = np.unique(term[order], return_index=True, return_counts=True)
+        _, number, size = np.unique(term, return_inverse=True, return_counts=True)
+        self.terms = np.split(number, np.cumsum([len(t) for t, _ in found])[:-1])
+        self.row, self.weight, self.size, self.first = row[order], weight[order], size, np.cumsum(size) - size
+        common = size > COMMON * self.n
+        self.place = np.where(common, np.cumsum(common) - 1, -1)
+        self.whole = np.zeros((int(common.sum()), self.n))
+        on = common[number]
+        self.whole[self.place[number[on]], row[on]] = weight[on]
 
     def scores(self, seed: int) -> np.ndarray:
         """BM25 of every rest for all distinct tokens of the seed."""
-        at = np.searchsorted(self.held, self.terms[seed])
-        first, size = self.first[at], self.size[at]
+        terms = self.terms[seed]
+        place = self.place[terms]
+        rare = terms[place < 0]
+        first, size = self.first[rare], self.size[rare]
         entries = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-        return np.bincount(self.row[entries], self.weight[entries], self.n)
+        total = np.bincount(self.row[entries], self.weight[entries], self.n).astype(np.float64, copy=False)
+        for at in place[place >= 0].tolist():
+            total += self.whole[at]
+        return total
 
     def neighbours(self, seed: int, left: np.ndarray, wanted: int) -> list[int]:
         """The best rests with unused tokens, the seed aside, until these are ``wanted`` in number or none is left."""
