@@ -152,8 +152,10 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 5) -> DataFrame:
     vec_id.  ``is_query`` is a condition on vec_id.  Vectors that are null, zero or
     hold null or non-finite components take no part.
     """
-    length = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
-    rows = saved(usable(table).where(length > 0), "vectors")
+    largest = F.array_max(F.transform("v", F.abs))
+    # a power of two changes no cosine, and keeps the squares of very small or large components apart from zero and infinity
+    scale = F.pow(F.lit(2.0), F.floor(F.log2(largest)))
+    rows = saved(usable(table).where(largest > 0).withColumn("v", F.transform("v", lambda x: x / scale)), "vectors")
     count = rows.count()
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     units = matrix(sample) if count else np.zeros((0, 1))

@@ -74,7 +74,8 @@ def _writer(folder: str, file_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = _open(folder)
         attempt, out, rows = uuid.uuid4().hex, None, []
-        shard, number, size, records, digest, originals = None, 0, 0, 0, None, {}
+        shard, number, size, records, digest = None, 0, 0, 0, None
+        marked, originals = None, {}  # the page whose repeated payloads were named last, and their first pages
 
         def close() -> None:
             if out is not None:
@@ -91,10 +92,12 @@ def _writer(folder: str, file_bytes: int):
         for batch in batches:
             for row in batch.to_pylist():
                 if row["html"] is None:  # comes before the page itself
-                    originals = {(row["page_id"], row["digest"]): row["refers_to"]}
+                    if row["page_id"] != marked:
+                        marked, originals = row["page_id"], {}
+                    originals[row["digest"]] = row["refers_to"]
                     continue
                 payload = row["html"]
-                refers_to = originals.get((row["page_id"], hashlib.sha256(payload).hexdigest())) if originals else None
+                refers_to = originals.get(hashlib.sha256(payload).hexdigest()) if row["page_id"] == marked else None
                 data = page_record(row["page_id"], row["url"], payload, refers_to)
                 if row["shard"] != shard or size + len(data) > file_bytes and records:
                     close()

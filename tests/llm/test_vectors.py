@@ -72,6 +72,14 @@ def test_few_vectors_are_found_exactly(spark, monkeypatch):
     assert found == expected
 
 
+def test_very_small_and_large_vectors(spark):
+    rows = [(0, [1e-170, 2e-170]), (1, [1e-175, 2e-175]), (2, [2e200, 1e200]), (3, [0.0, 0.0]), (4, [-1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, "vec_id = 0", 5).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, 2, 4]
+    assert [r.score for r in got] == pytest.approx([1.0, 0.8, -1 / math.sqrt(5)], abs=1e-12)
+
+
 @pytest.mark.parametrize("probes", [128, 1])
 def test_small_groups_get_all_their_neighbours(spark, monkeypatch, probes):
     """Groups of three copies, each near a centroid of its own, hold two neighbours of the five asked for."""

@@ -14,7 +14,7 @@ def _pages(spark):
     rows = [(i * 11 - 50, f"http://example.org/{i} ü\n", rnd.choice(bodies)) for i in range(150)]
     rows += [(9001, None, None), (9002, "http://example.org/", ""), (9003, "u", "short"), (9004, "u", "short"), (9005, "u", "a" * 99),
              (9006, "u", "a" * 99), (9007, "u", "b" * 100), (9008, "u", "b" * 100), (9009, "u", "long " * 100000), (9008, "v", "b" * 100),
-             (None, "n", "b" * 100), (9007, "v", "b" * 100)]
+             (None, "n", "b" * 100), (9007, "v", "b" * 100), (9010, "u", "c" * 100), (9011, "u", "b" * 100), (9011, "u", "c" * 100)]
     return rows, spark.createDataFrame(rows, "page_id bigint, url string, html string").selectExpr("*", "1 as shard", "2 as digest")
 
 
