@@ -8,7 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songbook.functions.text import name_key
-from songbook.operators.keys import IdBlock, pack_order, unpack_order
+from songbook.operators.keys import IdBlock, pack_order, scalar, unpack_order
+
+# Names of a feed that together take up to this many bytes are sent to every task that reads stored names.
+SENT_BYTES = 32 << 20
+# What a sent name takes beside its letters.
+NAME_BYTES = 64
+
+
+def few_names(feed: DataFrame, keys: dict[str, str], exact: bool) -> DataFrame | None:
+    """The match keys of a feed's names, or None if they are too many to send to every task.
+
+    ``keys`` maps name columns to the names of their keys.
+    """
+    size = scalar(feed, F.sum(F.octet_length(F.concat_ws("", *keys)) + F.lit(NAME_BYTES * len(keys))))
+    return feed.select(*[name_key(c, exact).alias(k) for c, k in keys.items()]) if size <= SENT_BYTES else None
+
+
+def only_named(stored: DataFrame, name_col: str, exact: bool, few: DataFrame | None, key: str) -> DataFrame:
+    """Stored rows whose name is a ``key`` of ``few``, found where the rows lie; all rows if ``few`` is None."""
+    if few is None:
+        return stored
+    asked = few.select(F.col(key).alias("_asked"))
+    return stored.withColumn("_asked", name_key(name_col, exact)).join(F.broadcast(asked), "_asked", "left_semi").drop("_asked")
 
 
 def new_names(names: DataFrame, stored: DataFrame, stored_col: str, exact: bool) -> DataFrame:
@@ -56,16 +78,21 @@ def resolve_spellings(rows: DataFrame, cols: list[str], lookup: DataFrame, keys:
     return rows.join(mapped, cols, "left")
 
 
-def song_keys(artists: DataFrame, songs: DataFrame, exact: bool) -> DataFrame:
-    """(artist key ``ak``, title key ``tk``, song id) of stored songs with a known artist."""
+def song_keys(artists: DataFrame, songs: DataFrame, exact: bool, few: DataFrame | None = None) -> DataFrame:
+    """(artist key ``ak``, title key ``tk``, song id) of stored songs with a known artist.
+
+    With ``few`` (see :func:`few_names`), only songs whose artist and title it names are looked at.
+    """
+    artists, songs = only_named(artists, "name", exact, few, "ak"), only_named(songs, "title", exact, few, "tk")
     a = artists.select(F.col("id").alias("_aid"), name_key("name", exact).alias("ak"))
     s = songs.select(F.col("id").alias("song_id"), F.col("artist_id").alias("_aid"),
                      name_key("title", exact).alias("tk"))
     return s.join(a, "_aid").select("ak", "tk", "song_id")
 
 
-def album_keys(artists: DataFrame, albums: DataFrame, exact: bool) -> DataFrame:
-    """(artist key ``ak``, album name key ``nk``) of stored albums with a known artist."""
+def album_keys(artists: DataFrame, albums: DataFrame, exact: bool, few: DataFrame | None = None) -> DataFrame:
+    """(artist key ``ak``, album name key ``nk``) of stored albums with a known artist; ``few`` as in :func:`song_keys`."""
+    artists, albums = only_named(artists, "name", exact, few, "ak"), only_named(albums, "name", exact, few, "nk")
     a = artists.select(F.col("id").alias("_aid"), name_key("name", exact).alias("ak"))
     al = albums.select(F.col("artist_id").alias("_aid"), name_key("name", exact).alias("nk"))
     return al.join(a, "_aid").select("ak", "nk")

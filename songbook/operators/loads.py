@@ -18,7 +18,7 @@ from songbook.functions.text import (
     bad_name, bad_name_list, name_key, star_value, strict_date,
 )
 from songbook.operators.entities import (
-    album_keys, lowest_ids, new_names, resolve_spellings, song_keys, with_new_ids,
+    album_keys, few_names, lowest_ids, new_names, only_named, resolve_spellings, song_keys, with_new_ids,
 )
 from songbook.operators.keys import distinct_deliveries, feed_seq_range, first_wins, id_block_for, max_ids
 from songbook.sources.catalog import Catalog
@@ -78,9 +78,9 @@ def _stride(longest: int) -> int:
 
 
 def _upsert(catalog_table: DataFrame, names: DataFrame, name_col: str, exact: bool,
-            base: int, seq_range, stride: int = 1) -> tuple[DataFrame, DataFrame]:
-    """(new rows with ids, full table) for a get-or-create of ``names``."""
-    new = with_new_ids(new_names(names, catalog_table, name_col, exact),
+            base: int, seq_range, stride: int = 1, few: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(new rows with ids, full table) for a get-or-create of ``names``, whose keys ``few`` may hold as ``ak``."""
+    new = with_new_ids(new_names(names, only_named(catalog_table, name_col, exact, few, "ak"), name_col, exact),
                        id_block_for(base, seq_range, stride))
     table = catalog_table.unionByName(new.select("id", F.col("name").alias(name_col)))
     return new, table
@@ -116,15 +116,16 @@ def load_singles(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
 
     rng = feed_seq_range(feed, "genres")
     base = _bases(bases, catalog, ("artists", "genres", "songs"))
+    few = few_names(feed, {"artist": "ak", "title": "tk"}, exact)
     new_artists, artists = _upsert(
         catalog.artists, ok.select(F.col("artist").alias("name"), "seq", F.lit(0).alias("pos")),
-        "name", exact, base["artists"], rng)
+        "name", exact, base["artists"], rng, few=few)
     genre_names = ok.select("seq", F.posexplode("genres").alias("pos", "name"))
     new_genres, genres = _upsert(catalog.genres, genre_names, "name", exact, base["genres"], rng,
                                  _stride(rng[2]))
 
     cand = f.filter(F.col("_pre").isNull()).select("seq", "artist", "title")
-    claimed = song_keys(catalog.artists, catalog.songs, exact).select("ak", "tk")
+    claimed = song_keys(catalog.artists, catalog.songs, exact, few).select("ak", "tk")
     winners = first_wins(cand, {"ak": name_key("artist", exact), "tk": name_key("title", exact)},
                          ["seq"], claimed)
     classified = _status_join(f, winners).withColumn(
@@ -132,7 +133,7 @@ def load_singles(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
     classified = stage(classified.drop("_win", "_pre"), "singles_status")
 
     accepted = classified.filter(F.col("status") == ACCEPTED)
-    artist_ids = lowest_ids(artists, "name", exact, "ak", "artist_id")
+    artist_ids = lowest_ids(only_named(artists, "name", exact, few, "ak"), "name", exact, "ak", "artist_id")
     block = id_block_for(base["songs"], rng)
     new_songs = (resolve_spellings(accepted, ["artist"], artist_ids, {"artist": "ak"}, exact, "artist_id")
                  .select(block.id("seq").alias("id"), "title", "artist_id",
@@ -190,22 +191,24 @@ def load_albums(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
 
     rng = feed_seq_range(feed, "songs")
     base = _bases(bases, catalog, ("artists", "genres", "albums", "songs"))
+    few = few_names(feed, {"artist": "ak", "title": "nk"}, exact)
+    few_titles = few_names(feed.select("artist", F.explode("songs").alias("title")), {"artist": "ak", "title": "tk"}, exact)
     new_artists, artists = _upsert(
         catalog.artists, ok.select(F.col("artist").alias("name"), "seq", F.lit(0).alias("pos")),
-        "name", exact, base["artists"], rng)
+        "name", exact, base["artists"], rng, few=few)
     new_genres, genres = _upsert(
         catalog.genres, ok.select(F.col("genre").alias("name"), "seq", F.lit(0).alias("pos")),
         "name", exact, base["genres"], rng)
 
     cand = ok.select("seq", "artist", "title")
     winners = first_wins(cand, {"ak": name_key("artist", exact), "nk": name_key("title", exact)}, ["seq"],
-                         album_keys(catalog.artists, catalog.albums, exact))
+                         album_keys(catalog.artists, catalog.albums, exact, few))
     status = _status_join(f, winners).withColumn(
         "status", F.when(F.col("reason").isNotNull(), MALFORMED)
         .when(F.col("_win"), ACCEPTED).otherwise(DUPLICATE)).drop("_win")
 
     accepted = status.filter(F.col("status") == ACCEPTED)
-    artist_ids = lowest_ids(artists, "name", exact, "ak", "artist_id")
+    artist_ids = lowest_ids(only_named(artists, "name", exact, few, "ak"), "name", exact, "ak", "artist_id")
     genre_ids = lowest_ids(genres, "name", exact, "gk", "genre_id")
     album_block = id_block_for(base["albums"], rng)
     with_artist = resolve_spellings(accepted, ["artist"], artist_ids, {"artist": "ak"}, exact, "artist_id")
@@ -216,7 +219,7 @@ def load_albums(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict
 
     tracks = new_albums.select("seq", "artist", "artist_id", F.col("id").alias("album_id"), "genre_id",
                                F.posexplode("songs").alias("pos", "title"))
-    claimed = song_keys(catalog.artists, catalog.songs, exact).select("ak", "tk")
+    claimed = song_keys(catalog.artists, catalog.songs, exact, few_titles).select("ak", "tk")
     kept_keys = first_wins(tracks.select("seq", "pos", "artist", "title"),
                            {"ak": name_key("artist", exact), "tk": name_key("title", exact)},
                            ["seq", "pos"], claimed)
@@ -307,11 +310,13 @@ def resolve_rating_keys(catalog: Catalog, feed: DataFrame) -> DataFrame:
     raw strings.  The hot single is one spelling among many rows, so that
     join is skewed: the map side is small enough to broadcast, which adaptive
     execution does from runtime sizes, and otherwise splits the skewed
-    partition.
+    partition.  Next to a small feed, stored names that it doesn't mention
+    are dropped where they are read.
     """
     exact = catalog.exact_names
-    users = lowest_ids(catalog.users, "username", exact, "uk", "user_id")
-    songs = (song_keys(catalog.artists, catalog.songs, exact)
+    few = few_names(feed, {"username": "uk", "artist": "ak", "title": "tk"}, exact)
+    users = lowest_ids(only_named(catalog.users, "username", exact, few, "uk"), "username", exact, "uk", "user_id")
+    songs = (song_keys(catalog.artists, catalog.songs, exact, few)
              .groupBy("ak", "tk").agg(F.min("song_id").alias("song_id")))
     f = distinct_deliveries(feed)
     f = resolve_spellings(f, ["username"], users, {"username": "uk"}, exact, "user_id")

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from songbook.functions.text import utc_day, year_bounds
-from songbook.operators import integrity
+from songbook.operators import entities, integrity, loads
 from songbook.operators.keys import first_wins
 from songbook.session import new_run_folder
-from songbook.sources.catalog import create_catalog, is_complete_snapshot, publish_snapshot, table_counts, read_snapshot
+from songbook.sources.catalog import (
+    create_catalog, is_complete_snapshot, publish_snapshot, read_catalog, read_snapshot, table_counts,
+)
 from songbook.sources.schemas import CATALOG_TABLES
 
 
@@ -67,3 +69,39 @@ def test_a_small_feed_leaves_the_stored_keys_in_place(spark, tmp_path):
     semi = max(i for i in range(scan) if "LeftSemi" in plan[i])
     assert "BroadcastHashJoin" in plan[semi]
     assert not [line for line in plan[semi:scan] if "Exchange" in line]
+
+
+def _moved_whole(df, names):
+    """The stored tables among ``names`` whose rows reach an exchange without a semi join before it."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*()0123456789")) for line in lines]
+    moved = set()
+    for i, line in enumerate(lines):
+        table = next((n for n in names if "FileScan parquet" in line and f"/{n}.parquet" in line), None)
+        at = i
+        while table and "LeftSemi" not in lines[at]:
+            if "Exchange" in lines[at]:
+                moved.add(table)
+                break
+            above = [j for j in range(at) if depth[j] < depth[at]]
+            if not above:
+                break
+            at = above[-1]
+    return moved
+
+
+def test_a_small_rating_feed_moves_only_the_names_it_mentions(spark, odd, monkeypatch):
+    catalog = read_catalog(spark, odd)
+    song = catalog.songs.join(catalog.artists.withColumnRenamed("id", "artist_id"), "artist_id").orderBy("id").first()
+    user = catalog.users.orderBy("id").first()
+    feed = spark.createDataFrame(
+        [(1, user.username.upper(), song["name"], song.title.lower()), (2, "nobody at all", song["name"], "no such title"),
+         (3, None, None, None)], "seq bigint, username string, artist string, title string")
+    small = loads.resolve_rating_keys(catalog, feed)
+    assert _moved_whole(small, ["users", "artists", "songs"]) == set()
+    monkeypatch.setattr(entities, "SENT_BYTES", 0)
+    large = loads.resolve_rating_keys(catalog, feed)
+    assert _moved_whole(large, ["users", "artists", "songs"]) != set()
+    found = sorted((r.seq, r.user_id, r.song_id) for r in small.collect())
+    assert found == sorted((r.seq, r.user_id, r.song_id) for r in large.collect())
+    assert found[0][1:] == (user.id, song.id) and found[1:] == [(2, None, None), (3, None, None)]
