@@ -17,6 +17,47 @@ from pyspark.sql import functions as F
 BUSY_ARTISTS = 1000
 
 
+def overlapping_sets(members: DataFrame, min_shared: int, busy: int | None = None, min_similarity: float = 0.0) -> DataFrame:
+    """``a, b, n_shared, similarity``: the pairs ``a < b`` of sets that share at least ``min_shared`` users.
+
+    ``members`` holds each ``set_id, user_id`` once.  Similarity is the share of the
+    users of either set who are in both.  With ``min_similarity``, sets of too
+    different sizes are never paired, and larger sets keep more of their busiest
+    users out of the pairing.
+    """
+    busy = BUSY_ARTISTS if busy is None else busy
+    sizes = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared)
+    needed = F.greatest(F.lit(min_shared), F.floor(F.col("n") * min_similarity))
+    members = members.join(sizes, "set_id")
+    busy_users = members.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_sets")).where(F.col("n_sets") > busy)
+    busiest_first = Window.partitionBy("set_id").orderBy(F.desc("n_sets"), "user_id")
+    spared = (members.join(busy_users, "user_id").withColumn("place", F.row_number().over(busiest_first))
+              .where(F.col("place") < needed).select("set_id", "user_id", "n"))
+    rest = members.join(spared, ["set_id", "user_id"], "left_anti")
+
+    def named(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.col("set_id").alias(name), "user_id", F.col("n").alias(f"n_{name}"))
+
+    pair = ["a", "b", "n_a", "n_b"]
+    alike = F.least("n_a", "n_b") / F.greatest("n_a", "n_b") >= min_similarity
+    found = (named(rest, "a").join(named(rest, "b"), "user_id").where("a < b").where(alike)
+             .groupBy(*pair).agg(F.count(F.lit(1)).alias("n_shared")))
+    extra_a = found.select(*pair).join(named(spared, "a"), ["a", "n_a"]).join(named(members, "b"), ["b", "user_id"], "left_semi")
+    extra_b = found.select(*pair).join(named(spared, "b"), ["b", "n_b"]).join(named(rest, "a"), ["a", "user_id"], "left_semi")
+    extra = extra_a.unionByName(extra_b).select(*pair, F.lit(1).alias("n_shared"))
+    return (found.unionByName(extra).groupBy(*pair).agg(F.sum("n_shared").alias("n_shared"))
+            .withColumn("similarity", F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared")))
+            .where((F.col("n_shared") >= min_shared) & (F.col("similarity") >= min_similarity))
+            .select("a", "b", "n_shared", "similarity"))
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair ``a, b`` and its reverse."""
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    rest = [c for c in pairs.columns if c not in ("a", "b")]
+    return pairs.select(F.explode(ways).alias("way"), *rest).select("way.a", "way.b", *rest)
+
+
 def related_artists(ratings: DataFrame, songs: DataFrame, k: int = 10, min_shared: int = 5,
                     busy: int | None = None) -> DataFrame:
     """``artist_id, rank, related_id, n_shared, similarity``: the ``k`` most similar others of each artist.
@@ -25,31 +66,10 @@ def related_artists(ratings: DataFrame, songs: DataFrame, k: int = 10, min_share
     pairs with fewer than ``min_shared`` shared listeners don't count, and ties go
     to the lower id.
     """
-    busy = BUSY_ARTISTS if busy is None else busy
-    owners = songs.select(F.col("id").alias("song_id"), "artist_id").where("artist_id is not null")
+    owners = songs.select(F.col("id").alias("song_id"), F.col("artist_id").alias("set_id")).where("set_id is not null")
     listens = (ratings.select("song_id", "user_id").where("user_id is not null").distinct()
-               .join(owners, "song_id").select("artist_id", "user_id").distinct())
-    sizes = listens.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared)
-    busy_users = listens.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_artists")).where(F.col("n_artists") > busy)
-    busiest_first = Window.partitionBy("artist_id").orderBy(F.desc("n_artists"), "user_id")
-    spared = (listens.join(busy_users, "user_id").withColumn("place", F.row_number().over(busiest_first))
-              .where(F.col("place") < min_shared).select("artist_id", "user_id"))
-    rest = listens.join(spared, ["artist_id", "user_id"], "left_anti")
-
-    def named(df: DataFrame, artist: str) -> DataFrame:
-        return df.select(F.col("artist_id").alias(artist), "user_id")
-
-    found = (named(rest, "a").join(named(rest, "b"), "user_id").where("a < b")
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared")))
-    extra_a = found.select("a", "b").join(named(spared, "a"), "a").join(named(listens, "b"), ["b", "user_id"], "left_semi")
-    extra_b = found.select("a", "b").join(named(spared, "b"), "b").join(named(rest, "a"), ["a", "user_id"], "left_semi")
-    extra = extra_a.select("a", "b", F.lit(1).alias("n_shared")).unionByName(extra_b.select("a", "b", F.lit(1).alias("n_shared")))
-    pairs = (found.unionByName(extra).groupBy("a", "b").agg(F.sum("n_shared").alias("n_shared"))
-             .where(F.col("n_shared") >= min_shared)
-             .join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-             .withColumn("similarity", F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))))
-    both = (pairs.select(F.explode(F.array(F.array("a", "b"), F.array("b", "a"))).alias("pair"), "n_shared", "similarity")
-            .select(F.col("pair")[0].alias("artist_id"), F.col("pair")[1].alias("related_id"), "n_shared", "similarity"))
+               .join(owners, "song_id").select("set_id", "user_id").distinct())
+    both = both_ways(overlapping_sets(listens, min_shared, busy)).withColumnsRenamed({"a": "artist_id", "b": "related_id"})
     place = Window.partitionBy("artist_id").orderBy(F.desc("similarity"), "related_id")
     return (both.withColumn("rank", F.row_number().over(place))
             .where(F.col("rank") <= k).select("artist_id", "rank", "related_id", "n_shared", "similarity"))

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from songbook.functions.text import CI_AI, name_key, star_value, strict_date
 from songbook.operators import (
-    deletes, graph, integrity, learn, loads, pairs, rankings, related, repair, sketches, stats, suggest,
+    changes, charts, deletes, graph, integrity, learn, loads, pairs, rankings, rating_groups, related, repair, samples,
+    sketches, stats, suggest,
 )
 from songbook.operators.keys import distinct_deliveries
 from songbook.plans import catch_up, nightly
 from songbook.plans.publish import publish_load
 from songbook.session import checkpoint_root, new_run_folder
 from songbook.sources import catalog as catalog_io
-from songbook.sources.catalog import read_catalog, read_feed, table_counts, write_catalog
+from songbook.sources.catalog import Catalog, read_catalog, read_feed, read_snapshot, table_counts, write_catalog
 from songbook.sources.schemas import CATALOG_SCHEMAS, CATALOG_TABLES
 from songbook.streaming import jobs as sjobs
 
@@ -256,11 +257,13 @@ def delete_songs_cascade(spark: SparkSession, folder: str) -> DataFrame:
     return _write_and_count(spark, deletes.cascade_delete(cat, songs=chosen), "delete_songs_cascade")
 
 
+def _without_dotted_users(cat: Catalog) -> Catalog:
+    return deletes.cascade_delete(cat, users=cat.users.filter(F.col("username").contains(".")))
+
+
 def delete_users_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose username contains a full stop, with their ratings."""
-    cat = _catalog(spark, folder)
-    chosen = cat.users.filter(F.col("username").contains("."))
-    return _write_and_count(spark, deletes.cascade_delete(cat, users=chosen), "delete_users_cascade")
+    return _write_and_count(spark, _without_dotted_users(_catalog(spark, folder)), "delete_users_cascade")
 
 
 def delete_genres(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,6 +370,32 @@ def related_artists(spark: SparkSession, folder: str) -> DataFrame:
     return related.related_artists(cat.ratings, cat.songs)
 
 
+def coordinated_rating_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs that largely the same users rated, with the group that they form."""
+    run = new_run_folder(spark, "coordinated_rating_groups")
+    return rating_groups.coordinated_rating_groups(_catalog(spark, folder).ratings, nightly.materializer(spark, run))
+
+
+def weighted_rating_sample(spark: SparkSession, folder: str) -> DataFrame:
+    cat = _catalog(spark, folder)
+    return samples.weighted_rating_sample(cat.ratings, cat.song_genres)
+
+
+def chart_place_when_rated(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.chart_place_when_rated(_catalog(spark, folder))
+
+
+def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What a night's work changes: all feeds loaded, users whose name contains a full stop deleted, track dates repaired.
+
+    The change set of each table stays in the run's folder, for copies of the catalog kept elsewhere.
+    """
+    run, _ = _nightly(spark, folder, "catalog_changes")
+    cleaned = integrity.normalize_track_dates(_without_dotted_users(read_snapshot(spark, f"{run}/snapshot")))
+    new = write_catalog(cleaned, f"{run}/cleaned", reuse_sources=True)
+    return changes.catalog_changes(_catalog(spark, folder), new, nightly.materializer(spark, run))
+
+
 def album_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """The albums that the album load accepts, with how many of their listed titles became tracks and why the rest did not."""
     run = new_run_folder(spark, "album_completeness")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from songbook.operators import integrity, loads, pairs, rankings, related, stats
+from songbook.operators import charts, integrity, loads, pairs, rankings, related, stats
 from songbook.plans import jobs, nightly
 from tests.compare import duck, same_rows
 
@@ -66,6 +66,7 @@ STREAM_CASES = {
     "stream_new_artist_names": (jobs.stream_new_artist_names, jobs.STREAM_NEW_ARTIST_NAMES_SQL),
     "stream_trending_songs": (jobs.stream_trending_songs, jobs.STREAM_TRENDING_SONGS_SQL),
     "co_rated_song_pairs": (jobs.co_rated_song_pairs, pairs.CO_RATED_SONG_PAIRS_SQL),
+    "chart_place_when_rated": (jobs.chart_place_when_rated, charts.CHART_PLACE_WHEN_RATED_SQL),
 }
 
 
