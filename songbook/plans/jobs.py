@@ -583,6 +583,10 @@ def stream_daily_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sjobs.daily_rating_counts(spark, folder, _stream_work(spark, "stream_daily_rating_counts"))
 
 
+def stream_rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return sjobs.rating_sessions(spark, folder, _catalog(spark, folder), _stream_work(spark, "stream_rating_sessions"))
+
+
 def stream_trending_songs(spark: SparkSession, folder: str) -> DataFrame:
     return sjobs.trending_songs(spark, folder, _stream_work(spark, "stream_trending_songs"))
 
@@ -617,6 +621,7 @@ def late_rating_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_DAILY_RATING_COUNTS_SQL = sjobs.STREAM_DAILY_RATING_COUNTS_SQL
+STREAM_RATING_SESSIONS_SQL = sjobs.STREAM_RATING_SESSIONS_SQL
 STREAM_FEED_QUALITY_MONITOR_SQL = sjobs.STREAM_FEED_QUALITY_MONITOR_SQL
 STREAM_NEW_ARTIST_NAMES_SQL = sjobs.STREAM_NEW_ARTIST_NAMES_SQL
 STREAM_TRENDING_SONGS_SQL = sjobs.STREAM_TRENDING_SONGS_SQL

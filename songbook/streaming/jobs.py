@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from songbook.functions.text import name_key, sort_name, star_value, strict_date, utc_day
 from songbook.operators import loads
+from songbook.operators.entities import lowest_ids, resolve_spellings
 from songbook.operators.keys import distinct_deliveries
 from songbook.plans.nightly import _list, completed_attempt, mark_done
 from songbook.sources.catalog import Catalog, path_exists
@@ -24,6 +25,7 @@ from songbook.streaming.feeds import (
 )
 
 LATE_DAYS = 7
+SESSION_DAYS = 7
 
 
 def _valid_rating_rows(stream: DataFrame) -> DataFrame:
@@ -31,22 +33,26 @@ def _valid_rating_rows(stream: DataFrame) -> DataFrame:
             .withColumn("stars_v", star_value("stars")))
 
 
-def daily_rating_counts(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
-    """Running count and mean score of valid ratings per rating day.
+def _counted_ratings(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    """Each valid rating once that arrived before 00:00 UTC eight days after its rating day.
 
-    A row counts when its date and score are valid and it arrived before
-    00:00 UTC eight days after its rating day.  State is keyed by
-    ``ev = least(rating day, arrival day)``: the watermark on ``ev`` trails
-    arrival by the lateness limit, so a day's state is dropped once no row
-    can still count for it, and a row dated after its arrival cannot push
-    the watermark ahead.
+    ``ev = least(rating day, arrival day)`` carries the watermark: it trails arrival
+    by the lateness limit, so state is dropped once no row can still count for it,
+    and a row dated after its arrival cannot push the watermark ahead.
     """
     rows = _valid_rating_rows(feed_stream(spark, source, "rating_feed", max_files))
     counted = rows.filter(F.col("rd").isNotNull() & F.col("stars_v").isNotNull()
                           & (F.col("loaded_at") < F.to_timestamp(F.date_add("rd", LATE_DAYS + 1))))
     ev = F.to_timestamp(F.least(F.col("rd"), utc_day("loaded_at")))
-    agg = (counted.withColumn("ev", ev).withWatermark("ev", f"{LATE_DAYS + 2} days")
-           .dropDuplicatesWithinWatermark(["seq"])
+    return counted.withColumn("ev", ev).withWatermark("ev", f"{LATE_DAYS + 2} days").dropDuplicatesWithinWatermark(["seq"])
+
+
+def daily_rating_counts(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
+    """Running count and mean score of valid ratings per rating day.
+
+    State is kept per rating day and ``ev``, see :func:`_counted_ratings`.
+    """
+    agg = (_counted_ratings(spark, source, max_files)
            .groupBy("ev", F.col("rd").alias("rating_date"))
            .agg(F.count(F.lit(1)).alias("n"), F.sum("stars_v").alias("s")))
     sink = f"{work}/counts"
@@ -57,6 +63,30 @@ def daily_rating_counts(spark: SparkSession, source: str, work: str, max_files:
             .select("rating_date", "n_ratings", (F.col("s") / F.col("n_ratings")).alias("avg_stars")))
 
 
+def rating_sessions(spark: SparkSession, source: str, catalog: Catalog, work: str,
+                    max_files: int | None = None) -> DataFrame:
+    """Each stored user's periods of rating: ``user_id, first_day, last_day, n_ratings``.
+
+    A period goes on while each rating day is at most ``SESSION_DAYS`` after the one
+    before.  The stream counts ratings per spelling of a username and day, and drops
+    a day's state once no row can still arrive for it.  Periods are formed from the
+    days when they are read, so a late day joins the periods on both its sides.
+    """
+    days = (_counted_ratings(spark, source, max_files).filter(F.col("username").isNotNull())
+            .groupBy("ev", "username", F.col("rd").alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    sink = f"{work}/days"
+    run_to_end(days, append_batches(sink), f"{work}/checkpoint")
+    final = latest_per_key(read_batches(spark, sink, "ev timestamp, username string, day date, n bigint"), ["ev", "username", "day"])
+    exact = catalog.exact_names
+    users = lowest_ids(catalog.users, "username", exact, "uk", "user_id")
+    known = resolve_spellings(final, ["username"], users, {"username": "uk"}, exact, "user_id").filter(F.col("user_id").isNotNull())
+    # half a day more than the gap: the next day is either within it or beyond it
+    period = F.session_window(F.to_timestamp("day"), f"{24 * SESSION_DAYS + 12} hours")
+    return (known.groupBy("user_id", period)
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("n").alias("n_ratings"))
+            .select("user_id", "first_day", "last_day", "n_ratings"))
+
+
 def feed_quality_monitor(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Hourly counts of bad rows by arrival hour, from a watermarked hourly window."""
     rows = _valid_rating_rows(once_per_seq(feed_stream(spark, source, "rating_feed", max_files)))
@@ -271,6 +301,16 @@ WHERE d IS NOT NULL AND v IS NOT NULL AND loaded_at < CAST(d + INTERVAL 8 DAY AS
 GROUP BY d
 """
 
+STREAM_RATING_SESSIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, username, {_DATE.format(c='rating_date')} AS d, {_STARS} AS v, loaded_at FROM rating_feed),
+u AS (SELECT lower(strip_accents(username)) AS k, min(id) AS user_id FROM users GROUP BY 1),
+c AS (SELECT user_id, d FROM r JOIN u ON k = lower(strip_accents(r.username))
+      WHERE d IS NOT NULL AND v IS NOT NULL AND loaded_at < CAST(d + INTERVAL 8 DAY AS TIMESTAMPTZ)),
+g AS (SELECT *, CASE WHEN d - lag(d) OVER (PARTITION BY user_id ORDER BY d) <= 7 THEN 0 ELSE 1 END AS starts FROM c),
+p AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY d) AS period FROM g)
+SELECT user_id, min(d) AS first_day, max(d) AS last_day, count(*) AS n_ratings FROM p GROUP BY user_id, period
+"""
+
 STREAM_FEED_QUALITY_MONITOR_SQL = f"""
 WITH r AS (SELECT DISTINCT seq, username, {_DATE.format(c='rating_date')} AS d, {_STARS} AS v, loaded_at
            FROM rating_feed)

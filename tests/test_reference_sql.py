@@ -62,6 +62,7 @@ def test_query_matches_reference_sql(spark, request, which, name):
 STREAM_CASES = {
     "late_rating_report": (jobs.late_rating_report, jobs.LATE_RATING_REPORT_SQL),
     "stream_daily_rating_counts": (jobs.stream_daily_rating_counts, jobs.STREAM_DAILY_RATING_COUNTS_SQL),
+    "stream_rating_sessions": (jobs.stream_rating_sessions, jobs.STREAM_RATING_SESSIONS_SQL),
     "stream_feed_quality_monitor": (jobs.stream_feed_quality_monitor, jobs.STREAM_FEED_QUALITY_MONITOR_SQL),
     "stream_new_artist_names": (jobs.stream_new_artist_names, jobs.STREAM_NEW_ARTIST_NAMES_SQL),
     "stream_trending_songs": (jobs.stream_trending_songs, jobs.STREAM_TRENDING_SONGS_SQL),

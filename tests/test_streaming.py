@@ -1,5 +1,6 @@
 """Streaming jobs end exactly where the batch jobs do, across stops and restarts."""
 
+import datetime
 import os
 import tempfile
 
@@ -9,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from songbook.operators import loads
-from songbook.sources.catalog import read_catalog, read_feed
+from songbook.sources.catalog import create_catalog, read_catalog, read_feed
+from songbook.sources.schemas import FEED_SCHEMAS
 from songbook.streaming import jobs as sjobs
 
 
@@ -86,3 +88,19 @@ def test_trending_emits_each_finished_day_once(spark, sf001):
     assert rows(emitted) == rows(final.join(emitted.select("arrival_day").distinct(), "arrival_day", "left_semi"))
     last_day = final.agg({"arrival_day": "max"}).first()[0]
     assert emitted.filter(emitted.arrival_day == last_day).count() == 0
+
+
+def test_a_late_day_joins_two_periods_after_a_restart(spark, tmp_path):
+    """Made-up ratings: the days 1, 8 and 16 leave two periods, until day 9 arrives late."""
+    cat = create_catalog(spark).with_tables(users=spark.sql("SELECT 4L id, 'Ana' username UNION ALL SELECT 9L, 'ANA'"))
+    source, work = tmp_path / "in", str(tmp_path / "work")
+
+    def deliver(rows):
+        feed = [(seq, name, "a", "t", "5", f"2026-03-{day:02d}", datetime.datetime(2026, 3, at)) for seq, name, day, at in rows]
+        spark.createDataFrame(feed, FEED_SCHEMAS["rating_feed"]).coalesce(1).write.mode("append").parquet(str(source / "rating_feed"))
+        got = sjobs.rating_sessions(spark, str(source), cat, work).collect()
+        return sorted((r.user_id, r.first_day.day, r.last_day.day, r.n_ratings) for r in got)
+
+    assert deliver([(1, "ana", 1, 2), (2, "Ana", 8, 8), (2, "Ana", 8, 8), (3, "ána", 16, 16), (4, None, 9, 9), (5, "bo", 9, 9)]) \
+        == [(4, 1, 8, 2), (4, 16, 16, 1)]
+    assert deliver([(6, "ANA", 9, 16), (3, "ána", 16, 16)]) == [(4, 1, 16, 4)]
