@@ -102,9 +102,13 @@ def exact_top_k(table: DataFrame, is_query, k: int = 5, scale: int = 256) -> Dat
     blocks = max(1, -(-queries.count() // BLOCK_ROWS))
 
     def numbered(frame: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        """``frame`` dealt into ``n`` parts, a copy for each of the ``m`` parts of the other side."""
-        return (frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1)))).groupBy("shard", "block"))
+        """``frame`` dealt into ``n`` parts, a copy for each of the ``m`` parts of the other side.
+
+        Part numbers have one type throughout: a cogroup sends equal numbers of different types to different tasks.
+        """
+        copies = F.explode(F.sequence(F.lit(0), F.lit(m - 1)))
+        return (frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"))
+                .withColumn(other, copies).groupBy("shard", "block"))
 
     candidates = numbered(rows, "shard", shards, "block", blocks)
     place = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -39,6 +39,20 @@ def test_exact_top_k(spark, monkeypatch, n, k):
     assert sorted(map(tuple, got)) == _expected_integers(rows, 5, k)
 
 
+def test_exact_top_k_over_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SHARD_ROWS", 100)
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 50)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        rows, given = _vectors(500, 5, 3)
+        got = topk.exact_top_k(spark.createDataFrame(given, SCHEMA), "vec_id % 5 = 0", 5).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sorted(map(tuple, got)) == _expected_integers(rows, 5, 5)
+
+
 def test_large_components_stay_exact(spark):
     rows = [(0, [2.0 ** 20, 1.0]), (1, [2.0 ** 20, 1.0]), (2, [2.0 ** 20, 2.0]), (3, [2.0 ** 20 + 0.125])]
     got = topk.exact_top_k(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), "vec_id = 0", 3)
