@@ -4,24 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songbook.session import new_run_folder
+from songbook.session import saved
+
+__all__ = ["saved", "shuffle_partitions", "table"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder of the shared checkpoint folder and read again.
-
-    Later steps read these files, so a lost executor costs only the tasks it
-    was running, and no step before this one is computed twice.
-    """
-    spark = df.sparkSession
-    path = new_run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

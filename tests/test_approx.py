@@ -81,6 +81,12 @@ def test_listener_rank_refuses_unsettled_scores(spark, sf001):
         graph.artist_listener_rank(cat.ratings, cat.songs, max_iter=2)
 
 
+def test_listener_rank_keeps_its_size_estimate_small(spark, sf001):
+    """The estimate once doubled its digits with every iteration, until it filled the memory."""
+    score = jobs.artist_listener_rank(spark, sf001)
+    assert score._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 40
+
+
 def test_listener_rank_equals_dense_power_iteration(spark, sf001):
     cat = read_catalog(spark, sf001)
     got = {r[0]: r[1] for r in jobs.artist_listener_rank(spark, sf001).collect()}
