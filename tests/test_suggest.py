@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from songbook.operators import loads
+from songbook.operators import related
 from songbook.operators.related import related_artists
 from songbook.operators.suggest import possible_parts, suggest_rating_songs, title_parts
 from songbook.sources.catalog import read_catalog, read_feed
@@ -92,3 +93,17 @@ def test_related_artists_equal_a_count_of_all_pairs(spark, busy):
     got = related_artists(spark.createDataFrame([(u, s) for u, s in ratings] * 2, "user_id long, song_id long"),
                           spark.createDataFrame(songs, "id long, artist_id long"), busy=busy)
     assert {(r.artist_id, r.rank, r.related_id, r.n_shared, round(r.similarity, 12)) for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("min_similarity", [0.0])
+def test_overlaps_across_blocks(spark, monkeypatch, min_similarity):
+    """Made-up sets of very different sizes, in many blocks."""
+    monkeypatch.setattr(related, "MOST_MEMBERS", 60)
+    monkeypatch.setattr(related, "LEAST_MEMBERS", 60)
+    rng = random.Random(5)
+    sets = {i: set(rng.sample(range(40), rng.choice([2, 4, 7, 8, 9, 16, 31]))) for i in range(50)}
+    want = {(a, b, len(x & y), len(x & y) / len(x | y)) for a, x in sets.items() for b, y in sets.items()
+            if a < b and len(x & y) >= 3 and len(x & y) / len(x | y) >= min_similarity}
+    members = spark.createDataFrame([(i, u) for i, users in sets.items() for u in users], "set_id long, user_id long")
+    got = related.overlapping_sets(members, 3, min_similarity=min_similarity)
+    assert len(want) > 20 and sorted(map(tuple, got.collect())) == sorted(want)
