@@ -95,7 +95,7 @@ def test_related_artists_equal_a_count_of_all_pairs(spark, busy):
     assert {(r.artist_id, r.rank, r.related_id, r.n_shared, round(r.similarity, 12)) for r in got.collect()} == want
 
 
-@pytest.mark.parametrize("min_similarity", [0.0])
+@pytest.mark.parametrize("min_similarity", [0.0, 0.4])
 def test_overlaps_across_blocks(spark, monkeypatch, min_similarity):
     """Made-up sets of very different sizes, in many blocks."""
     monkeypatch.setattr(related, "MOST_MEMBERS", 60)
