@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from songbook.functions.text import name_key, plain_letters
 from songbook.operators.loads import resolve_rating_keys
+from songbook.session import saved
 from songbook.sources.catalog import Catalog
 
 
@@ -57,9 +58,9 @@ def suggest_rating_songs(catalog: Catalog, feed: DataFrame, edits: int = 3) -> D
     ``edits``, and the lowest id on ties.
     """
     exact = catalog.exact_names
-    refused = (resolve_rating_keys(catalog, feed)
-               .where("user_id is not null and song_id is null and artist is not null and title is not null")
-               .select("seq", "artist", "title"))
+    refused = saved(resolve_rating_keys(catalog, feed)
+                    .where("user_id is not null and song_id is null and artist is not null and title is not null")
+                    .select("seq", "artist", "title"), "refused-titles")
     asked = refused.select("artist", "title").distinct()
     names = asked.select("artist").distinct().withColumn("_k", name_key("artist", exact))
     stored = catalog.artists.select(F.col("id").alias("artist_id"), name_key("name", exact).alias("_k"))
@@ -73,7 +74,7 @@ def suggest_rating_songs(catalog: Catalog, feed: DataFrame, edits: int = 3) -> D
     near = (possible_parts(wanted.select("group", "plain").distinct(), edits)
             .join(title_parts(songs.withColumnRenamed("plain", "stored_plain").withColumn("plain", F.col("stored_plain")), edits)
                   .drop("plain"), ["group", "length", "i", "part"])
-            .select("group", "plain", "stored_plain", "song").distinct()
+            # Compared at once: a pair that shares several parts is compared again, but pairs too far apart are never shuffled.
             .withColumn("distance", F.levenshtein("plain", "stored_plain", edits)).where("distance between 1 and " + str(edits))
             .groupBy("group", "plain").agg(F.min(F.struct("distance", "song")).alias("best")))
     return (refused.join(wanted.join(near, ["group", "plain"]), ["artist", "title"])

@@ -5,14 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from songbook.operators import loads
-from songbook.operators import related
+from songbook.operators import loads, related
 from songbook.operators.related import related_artists
 from songbook.operators.suggest import possible_parts, suggest_rating_songs, title_parts
 from songbook.sources.catalog import read_catalog, read_feed
 from tests.conftest import read_pandas
 from tests.sequential_model import key
-from tests.small_catalog import feed_of
+from tests.small_catalog import catalog_of, day, feed_of, rows_of
 
 
 def edits(a, b):
@@ -107,3 +106,13 @@ def test_overlaps_across_blocks(spark, monkeypatch, min_similarity):
     members = spark.createDataFrame([(i, u) for i, users in sets.items() for u in users], "set_id long, user_id long")
     got = related.overlapping_sets(members, 3, min_similarity=min_similarity)
     assert len(want) > 20 and sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_refused_ratings_are_found_once(spark):
+    """Made-up rows: names are resolved and saved before titles are compared, so no later step reads the users again."""
+    cat = catalog_of(spark, users=[(1, "ann")], artists=[(1, "Band")],
+                     songs=[(1, "Morning Song", 1, None, day("2020-01-01")), (2, "Evening Song", 1, None, day("2020-01-01"))])
+    feed = feed_of(spark, "rating_feed", [("ann", "band", "Mornin Song", "5", "2021-01-01"), ("ann", "Band", "Evening Song", "5", "2021-01-01")])
+    got = suggest_rating_songs(cat, feed)
+    assert "username" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(got) == {(1, 1, "Morning Song", 1)}
