@@ -3,6 +3,7 @@
 import pytest
 
 from songbook.operators import loads
+from songbook.plans import jobs, nightly
 from songbook.sources.catalog import read_catalog, read_feed
 from tests.conftest import read_pandas
 from tests.sequential_model import Model
@@ -64,3 +65,16 @@ def test_partitioning_changes_nothing(spark, odd):
     assert rows(one.outcomes.select("seq", "status")) == rows(many.outcomes.select("seq", "status"))
     for t in ("artists", "genres", "songs", "song_genres"):
         assert rows(one.added[t]) == rows(many.added[t]), t
+
+
+@pytest.mark.parametrize("job", ["new_ratings", "rating_rejects", "feed_rejects_by_reason", "quarantine_malformed_rows"])
+def test_results_of_a_load_read_saved_steps(spark, sf001, monkeypatch, job):
+    names, make = [], nightly.materializer
+
+    def recording(session, folder):
+        stage = make(session, folder)
+        return lambda df, name: names.append(name) or stage(df, name)
+
+    monkeypatch.setattr(nightly, "materializer", recording)
+    getattr(jobs, job)(spark, sf001)
+    assert {"ratings_resolved", "ratings_status"} <= set(names)
