@@ -34,7 +34,7 @@ BLOCK_BYTES = 6_000_000
 #: Perfect difference sets by modulus.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 _MULTIPLIERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 
 
 def cover(window: int) -> tuple[int, tuple[int, ...]]:
@@ -44,28 +44,34 @@ def cover(window: int) -> tuple[int, tuple[int, ...]]:
 
 
 class _WordHashes(dict):
+    """Hashes of words met lately, a bounded number of them."""
+
     def __missing__(self, word: bytes) -> int:
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
 
 
 class _Block:
-    """The words of some documents, end to end."""
+    """The hashes of the words of some documents, end to end; the words themselves are split off one document at a time."""
 
     def __init__(self, data: bytes, hashes: _WordHashes):
         self.rows = pa.ipc.open_stream(data).read_all().combine_chunks()
-        texts = self.rows.column("text").cast(pa.binary()).to_pylist()
-        self.words = [(t or b"").split() for t in texts]
-        self.counts = np.fromiter(map(len, self.words), np.int64, len(texts))
+        per_doc = [np.fromiter((hashes[w] for w in words), np.uint64, len(words)) for words in self.words()]
+        self.counts = np.fromiter(map(len, per_doc), np.int64, len(per_doc))
         self.first = np.concatenate(([0], np.cumsum(self.counts)))
-        if len(hashes) > _CACHED_WORDS:
-            hashes.clear()
-        self.hashes = np.fromiter((hashes[w] for words in self.words for w in words), np.uint64, self.first[-1])
-        self.doc = np.repeat(np.arange(len(texts)), self.counts)
+        self.hashes = np.concatenate([np.empty(0, np.uint64), *per_doc])
+        self.doc = np.repeat(np.arange(len(per_doc), dtype=np.int32), self.counts)
         ids = self.rows.column("doc_id")
         self.known = ids.is_valid().to_numpy()
         self.ids = ids.fill_null(0).to_numpy()
 
+    def words(self) -> Iterator[list[bytes]]:
+        """The words of each document in turn."""
+        for text in self.rows.column("text").cast(pa.binary()):
+            yield (text.as_py() or b"").split()
+
     def grams(self, size: int, way: int = 0) -> np.ndarray:
         """A hash of the ``size`` words from each position on, also across documents."""
         n = max(0, len(self.hashes) - size + 1)
@@ -235,7 +241,7 @@ def _cut(window: int, schema: pa.Schema):
                 gone = np.cumsum(edge)[:-1] > 0
                 removed = np.diff(np.concatenate(([0], np.cumsum(gone)))[block.first])
                 kept = []
-                for words, n, a, b in zip(block.words, removed.tolist(), block.first.tolist(), block.first[1:].tolist()):
+                for words, n, a, b in zip(block.words(), removed.tolist(), block.first.tolist(), block.first[1:].tolist()):
                     kept.append(b" ".join(compress(words, ~gone[a:b]) if n else words))
                 own = {"n_words": pa.array(block.counts), "n_removed": pa.array(removed),
                        "kept_text": pa.array(kept, pa.binary()).cast(pa.string())}

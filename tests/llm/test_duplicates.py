@@ -2,13 +2,15 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 import xxhash
 
 from songbook.llm.components import connected_components
 from songbook.llm.simhash import fingerprint, near_duplicates
-from songbook.llm.substring_dedup import COVERS, remove_repeated_windows
+from songbook.llm.substring_dedup import COVERS, _Block, _WordHashes, remove_repeated_windows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -136,3 +138,19 @@ def test_removal_matches_all_windows(spark, monkeypatch, window):
 def test_covers_hold_every_difference():
     for period, residues in COVERS.items():
         assert {(a - b) % period for a in residues for b in residues} == set(range(period))
+
+
+def test_a_block_of_documents_takes_little_memory_beside_its_text():
+    rows = pa.record_batch({"doc_id": [1, 2], "text": ["one two three four " * 50_000, "five six " * 50_000]})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as out:
+        out.write_batch(rows)
+    data = sink.getvalue().to_pybytes()
+    tracemalloc.start()
+    try:
+        block = _Block(data, _WordHashes())
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert block.counts.tolist() == [200_000, 100_000]
+    assert held < 24 * len(block.hashes)
