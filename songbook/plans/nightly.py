@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from songbook.functions.text import utc_day
 from songbook.operators import loads
-from songbook.operators.keys import first_wins
 from songbook.plans.publish import publish_load
 from songbook.sources.catalog import (
     Catalog, _jvm_path, is_complete_snapshot, path_exists, publish_snapshot, read_catalog, read_feed, read_snapshot,
@@ -35,8 +34,6 @@ STAGES: tuple[tuple[str, Callable], ...] = (
 
 
 PAIR = ["user_id", "song_id"]
-# Days after which the accepted pairs are written together, so that a day never reads many small files.
-MERGED_DAYS = 30
 
 
 class Interrupted(RuntimeError):
@@ -140,10 +137,10 @@ def load_ratings_by_day(spark: SparkSession, catalog: Catalog, feed: DataFrame,
     """Load ratings one arrival day (UTC date of ``loaded_at``) at a time, in day order.
 
     Users, artists and songs do not change during rating loads, so names are
-    resolved to ids once for the whole feed, each pair's first valid row of a
-    day is marked, and of the stored ratings only the pairs that the feed rates
-    again are kept at hand (all written under ``work_folder``).  Each day then
-    settles its rows against those pairs and the ones accepted on earlier days.  Arrival order follows ``seq``, so this
+    resolved to ids once for the whole feed.  A pair of user and song goes to
+    its first valid row on the earliest day that has one, unless a stored
+    rating holds it.  These rows are marked once, too (all written under
+    ``work_folder``), so a day reads its own rows and nothing else.  Arrival order follows ``seq``, so this
     gives the same statuses as one whole load.  A day is finished once its
     outcomes are complete, and a rerun skips it.  Returns seq, status,
     arrival_day, user_id, song_id, rating and date per distinct seq; the
@@ -157,39 +154,26 @@ def load_ratings_by_day(spark: SparkSession, catalog: Catalog, feed: DataFrame,
         checked = materializer(spark, attempt)(
             loads.precheck_ratings(catalog, feed).withColumn("arrival_day", utc_day("loaded_at"))
             .select("seq", "arrival_day", "user_id", "song_id", "rating", "date", "_pre"), "checked")
-        valid = checked.filter(F.col("_pre").isNull())
-        day_pair = {c: F.col(c) for c in ("arrival_day", *PAIR)}
-        firsts = first_wins(valid.select(*day_pair, "seq"), day_pair, ["seq"]).withColumn("_first", F.lit(True))
+        valid = checked.filter(F.col("_pre").isNull() & F.col("arrival_day").isNotNull())
+        daily = (valid.select(*PAIR, "arrival_day", "seq").repartition(*PAIR)
+                 .groupBy(*PAIR, "arrival_day").agg(F.min("seq").alias("seq")))
+        firsts = (daily.groupBy(*PAIR).agg(F.min_by("seq", "arrival_day").alias("seq"))
+                  .join(catalog.ratings.select(*PAIR), PAIR, "left_anti").select("seq", F.lit(True).alias("_wins")))
         (checked.join(firsts, "seq", "left").hint("rebalance", F.col("arrival_day"))
          .write.partitionBy("arrival_day").parquet(f"{attempt}/rows"))
-        (catalog.ratings.select(*PAIR).join(valid.select(*PAIR), PAIR, "left_semi").distinct()
-         .write.parquet(f"{attempt}/stored"))
         mark_done(spark, resolved_dir, attempt)
-    resolved, stored = spark.read.parquet(f"{attempt}/rows"), spark.read.parquet(f"{attempt}/stored")
-    schema = resolved.drop("_pre", "_first").withColumn("status", F.lit("")).schema
+    resolved = spark.read.parquet(f"{attempt}/rows")
+    schema = resolved.drop("_pre", "_wins").withColumn("status", F.lit("")).schema
+    status = F.coalesce("_pre", F.when(F.col("_wins"), loads.ACCEPTED).otherwise(loads.DUPLICATE))
     finished: list[str] = []
-    n_merged = 0
     for row in resolved.select("arrival_day").distinct().orderBy("arrival_day").collect():
         day = row["arrival_day"]
         day_dir = f"{root}/days/{day}"
         done = complete_output(spark, day_dir)
         if done is None:
-            recent = finished[n_merged:]
-            if recent:
-                earlier = spark.read.schema(schema).parquet(*recent).filter(F.col("status") == loads.ACCEPTED)
-                claimed = stored.unionByName(earlier.select(*PAIR))
-            else:
-                claimed = stored
-            if len(recent) >= MERGED_DAYS:
-                claimed = stored = materializer(spark, f"{root}/merged-{uuid.uuid4().hex[:12]}")(claimed, "pairs")
-                n_merged = len(finished)
             done = f"{day_dir}/attempt-{uuid.uuid4().hex[:12]}"
             today = resolved.filter(F.col("arrival_day") == F.lit(day))
-            asked = today.filter(F.col("_first")).select(*PAIR)
-            taken = claimed.join(asked, PAIR, "left_semi").withColumn("_taken", F.lit(True))
-            is_new = F.col("_first") & F.col("_taken").isNull()
-            status = F.coalesce("_pre", F.when(is_new, loads.ACCEPTED).otherwise(loads.DUPLICATE))
-            today.join(taken, PAIR, "left").withColumn("status", status).select(*schema.names).write.parquet(done)
+            today.withColumn("status", status).select(*schema.names).write.parquet(done)
             if stop_after and stop_after(str(day)):
                 raise Interrupted(str(day))
         finished.append(done)

@@ -1,5 +1,6 @@
 """The nightly load: chained stages, restarts and day batches agree with one clean run."""
 
+import datetime
 import os
 import tempfile
 
@@ -10,8 +11,10 @@ from songbook.plans import jobs, nightly
 from songbook.sources.catalog import (
     SchemaMismatch, read_catalog, read_feed, read_snapshot, table_counts, write_catalog,
 )
+from songbook.sources.schemas import FEED_SCHEMAS
 from tests.conftest import read_pandas
 from tests.sequential_model import Model
+from tests.small_catalog import catalog_of, day
 
 TABLES = ["artists", "genres", "users", "albums", "songs", "song_genres", "ratings"]
 
@@ -45,8 +48,7 @@ def test_nightly_matches_model_and_resume(spark, odd):
         assert _rows(again.table(t)) == _rows(clean.table(t)), t
 
 
-def test_ratings_by_day_equal_one_load(spark, sf001, monkeypatch):
-    monkeypatch.setattr(nightly, "MERGED_DAYS", 4)
+def test_ratings_by_day_equal_one_load(spark, sf001):
     cat = read_catalog(spark, sf001)
     feed = read_feed(spark, sf001, "rating_feed").filter("loaded_at < '2026-01-15'")
     work = tempfile.mkdtemp(prefix="days-")
@@ -66,6 +68,26 @@ def test_ratings_by_day_equal_one_load(spark, sf001, monkeypatch):
     assert _rows(new) == _rows(whole.added["ratings"])
 
 
+def test_a_day_of_ratings_is_settled_from_its_own_rows(spark):
+    cat = catalog_of(spark, artists=[(1, "Neve")], songs=[(1, "Tide", 1, None, None)], users=[(1, "ann"), (2, "bob")],
+                     ratings=[(2, 1, 3, day("2025-01-01"))])
+    rows = [(seq, user, "Neve", "Tide", "4", "2026-01-01", datetime.datetime(2026, 3, arrived, 12))
+            for seq, user, arrived in ((1, "ann", 3), (2, "ann", 2), (3, "ann", 2), (4, "bob", 1), (5, "ann", 4), (6, "cy", 4))]
+    feed = spark.createDataFrame(rows, FEED_SCHEMAS["rating_feed"])
+
+    def later_days(done):
+        spark.sparkContext.setJobGroup("later-days", "days after the first")
+
+    try:
+        got = nightly.load_ratings_by_day(spark, cat, feed, tempfile.mkdtemp(prefix="days-"), stop_after=later_days)
+        jobs_run = spark.sparkContext.statusTracker().getJobIdsForGroup("later-days")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert _rows(got.select("seq", "status")) == [(1, "duplicate"), (2, "accepted"), (3, "duplicate"), (4, "duplicate"),
+                                                  (5, "duplicate"), (6, "unknown_user")]
+    assert len(jobs_run) == 3
+
+
 def test_snapshot_round_trip_and_refusals(spark, sf001):
     cat = read_catalog(spark, sf001)
     folder = os.path.join(tempfile.mkdtemp(prefix="snap-"), "s")
