@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songbook.functions.text import name_key
 from songbook.operators.keys import IdBlock, pack_order, scalar, unpack_order
+from songbook.session import saved
 
 # Names of a feed that together take up to this many bytes are sent to every task that reads stored names.
 SENT_BYTES = 32 << 20
 # What a sent name takes beside its letters.
 NAME_BYTES = 64
+# Printable ASCII.
+PLAIN = r"\A[ -~]*\z"
 
 
 def few_names(feed: DataFrame, keys: dict[str, str], exact: bool) -> DataFrame | None:
@@ -79,6 +82,57 @@ def resolve_spellings(rows: DataFrame, cols: list[str], lookup: DataFrame, keys:
     return rows.join(mapped, cols, "left")
 
 
+def _folded(c: str) -> Column:
+    """Printable ASCII in lower case, other text as it is: printable ASCII names are equal ignoring case and accents
+    exactly if their lower case is."""
+    return F.when(F.col(c).rlike(PLAIN), F.lower(c)).otherwise(F.col(c))
+
+
+def name_twins(*names: DataFrame) -> DataFrame:
+    """``name, twin``: for each name (single column) beyond printable ASCII, the one that stands for all names equal to it.
+
+    A collator works for one thread of a process at a time, so it is asked once
+    for each different name here, and never for the rows that hold them.
+    """
+    pool = reduce(DataFrame.unionAll, names).toDF("name").dropna()
+    pool = saved(pool.select(_folded("name").alias("name")).distinct().withColumn("other", ~F.col("name").rlike(PLAIN)), "names")
+    asked = pool.where("other").select(F.col("name").alias("asked"), name_key("name").alias("_k"))
+    equal = pool.withColumn("_k", name_key("name")).join(asked.hint("shuffle_hash"), "_k")
+    return saved(equal.groupBy(F.col("asked").alias("name")).agg(F.min(F.struct("other", F.col("name").alias("twin"))).alias("t"))
+                 .select("name", "t.twin"), "name-twins")
+
+
+def _with_keys(rows: DataFrame, keys: dict[str, str], exact: bool, twins: DataFrame | None) -> DataFrame:
+    if exact or twins is None:
+        return rows.select("*", *[name_key(c, exact).alias(k) for c, k in keys.items()])
+    for c, k in keys.items():
+        rows = (rows.withColumn(k, _folded(c)).join(twins.withColumnRenamed("name", k), k, "left")
+                .withColumn(k, F.coalesce("twin", k)).drop("twin"))
+    return rows
+
+
+def matched(rows: DataFrame, stored: DataFrame, names: dict[str, str], exact: bool, how: str,
+            twins: DataFrame | None = None) -> DataFrame:
+    """``rows`` joined with the ``stored`` entries whose names equal theirs; the names themselves are left out.
+
+    ``names`` maps columns of ``rows`` to those of ``stored``.  A row comes once for
+    each spelling that matches.  ``twins`` of all these names (see :func:`name_twins`)
+    spare comparing the names of every row.  Names are matched by hashing, since
+    sorting them would collate each one many times.
+    """
+    keys = {name: f"_k{i}" for i, name in enumerate(names)}
+    lookup = _with_keys(stored, {names[c]: k for c, k in keys.items()}, exact, twins).drop(*names.values())
+    return (_with_keys(rows, keys, exact, twins).drop(*names)
+            .join(lookup.hint("shuffle_hash"), list(keys.values()), how).drop(*keys.values()))
+
+
+def song_spellings(artists: DataFrame, songs: DataFrame, exact: bool, few: DataFrame | None = None) -> DataFrame:
+    """``name, title, song_id``: the lowest song of every spelling of artist and title; ``few`` as in :func:`song_keys`."""
+    artists, songs = only_named(artists, "name", exact, few, "ak"), only_named(songs, "title", exact, few, "tk")
+    named = songs.select("id", "artist_id", "title").join(artists.select(F.col("id").alias("artist_id"), "name"), "artist_id")
+    return named.groupBy("name", "title").agg(F.min("id").alias("song_id"))
+
+
 def song_keys(artists: DataFrame, songs: DataFrame, exact: bool, few: DataFrame | None = None) -> DataFrame:
     """(artist key ``ak``, title key ``tk``, song id) of stored songs with a known artist.
 

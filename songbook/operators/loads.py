@@ -18,7 +18,8 @@ from songbook.functions.text import (
     bad_name, bad_name_list, name_key, star_value, strict_date,
 )
 from songbook.operators.entities import (
-    album_keys, few_names, lowest_ids, new_names, only_named, resolve_spellings, song_keys, with_new_ids,
+    album_keys, few_names, lowest_ids, matched, name_twins, new_names, only_named, resolve_spellings, song_keys, song_spellings,
+    with_new_ids,
 )
 from songbook.operators.keys import distinct_deliveries, feed_seq_range, first_wins, id_block_for, max_ids
 from songbook.sources.catalog import Catalog
@@ -305,24 +306,25 @@ RATING_COLUMNS = ["seq", "username", "artist", "title", "stars", "rating_date",
 def _rating_ids(catalog: Catalog, feed: DataFrame, *kept: str) -> DataFrame:
     """``seq, user_id, song_id`` and the ``kept`` columns, one row per seq: lowest matching ids, or null.
 
-    The distinct spellings of usernames and of (artist, title) are matched
-    under the collation first; the rows then join those small maps on the
-    raw strings, each with only the names that it is looked up by.  The hot
-    single is one spelling among many rows, so that join is skewed: the map
-    side is small enough to broadcast, which adaptive execution does from
-    runtime sizes, and otherwise splits the skewed partition.  Next to a small
-    feed, stored names that it doesn't mention are dropped where they are read.
+    Rows look up their user and their song apart, each with only the names that
+    it takes, and meet again by ``seq`` in one aggregation of numbers, which also
+    drops replays.  That needs no sorting, so ``kept`` columns must be of fixed
+    width.  The hot single makes its lookup skewed; adaptive execution splits that
+    partition.  Next to a small feed, stored names that it doesn't mention are
+    dropped where they are read.
     """
     exact = catalog.exact_names
     few = few_names(feed, {"username": "uk", "artist": "ak", "title": "tk"}, exact)
-    users = lowest_ids(only_named(catalog.users, "username", exact, few, "uk"), "username", exact, "uk", "user_id")
-    songs = (song_keys(catalog.artists, catalog.songs, exact, few)
-             .groupBy("ak", "tk").agg(F.min("song_id").alias("song_id")))
-    by_user = resolve_spellings(feed.select("seq", "username"), ["username"], users, {"username": "uk"}, exact, "user_id")
-    by_song = resolve_spellings(feed.select("seq", "artist", "title", *kept), ["artist", "title"], songs,
-                                {"artist": "ak", "title": "tk"}, exact, "song_id")
-    return (distinct_deliveries(by_user.select("seq", "user_id"))
-            .join(distinct_deliveries(by_song.select("seq", "song_id", *kept)), "seq"))
+    users = only_named(catalog.users, "username", exact, few, "uk").groupBy("username").agg(F.min("id").alias("user_id"))
+    songs = song_spellings(catalog.artists, catalog.songs, exact, few)
+    twins = None
+    if few is None and not exact:
+        sent = feed.select(F.explode(F.array("username", "artist", "title")))
+        twins = name_twins(sent, catalog.users.select("username"), catalog.artists.select("name"), catalog.songs.select("title"))
+    by_user = matched(feed.select("seq", "username"), users, {"username": "username"}, exact, "inner", twins)
+    by_song = matched(feed.select("seq", "artist", "title", *kept), songs, {"artist": "name", "title": "title"}, exact, "left", twins)
+    found = by_song.select("seq", "song_id", *kept).unionByName(by_user.select("seq", "user_id"), allowMissingColumns=True)
+    return found.groupBy("seq").agg(*[F.min(c).alias(c) for c in ("user_id", "song_id", *kept)])
 
 
 def resolve_rating_keys(catalog: Catalog, feed: DataFrame) -> DataFrame:
@@ -358,10 +360,12 @@ def classify_ratings(catalog: Catalog, feed: DataFrame, claimed: DataFrame | Non
     winners = first_wins(cand, {"user_id": F.col("user_id"), "song_id": F.col("song_id")}, ["seq"], stored)
     names = ["seq", "username", "artist", "title"]
     no_date = strict_date("rating_date").isNull()
-    sent = distinct_deliveries(feed.select(*names, *[F.when(no_date, F.col(c)).alias(c) for c in RATING_COLUMNS if c not in names]))
-    out = _status_join(f, winners).join(sent, "seq").withColumn(
+    sent = feed.select(*names, *[F.when(no_date, F.col(c)).alias(c) for c in RATING_COLUMNS if c not in names])
+    out = _status_join(f, winners).withColumn(
         "status", F.coalesce(own_status(), F.when(F.col("_win"), ACCEPTED).otherwise(DUPLICATE)))
-    return out.withColumn("reason", F.when(F.col("status") == MALFORMED, "rating_date")).drop("_win")
+    # replays are equal in every column, so they are dropped by hashing; by seq alone, texts would be sorted
+    return (out.drop("_win").join(sent, "seq").distinct()
+            .withColumn("reason", F.when(F.col("status") == MALFORMED, "rating_date")))
 
 
 def load_ratings(catalog: Catalog, feed: DataFrame, stage=_identity, bases: dict | None = None) -> LoadResult:

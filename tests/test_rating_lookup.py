@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 from small_catalog import ARRIVAL, catalog_of
 
-from songbook.operators import loads
+from songbook.functions.text import name_key
+from songbook.operators import entities, loads
 from songbook.sources.schemas import FEED_SCHEMAS
 
 NAMES = {"username", "artist", "title"}
@@ -40,3 +42,27 @@ def test_names_are_matched_without_sorting_them(catalog, feed, capsys):
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin [collationkey" in plan
     assert "SortMergeJoin [collationkey" not in plan
+
+
+def test_large_feeds_collate_no_name_of_a_row(catalog, feed, monkeypatch, capsys):
+    """A collator serves one thread at a time, so rows of a large feed must not ask it."""
+    small = sorted(map(tuple, loads.resolve_rating_keys(catalog, feed).select("seq", "user_id", "song_id").collect()))
+    monkeypatch.setattr(entities, "SENT_BYTES", 0)
+    large = loads.resolve_rating_keys(catalog, feed)
+    large.explain()
+    assert "collat" not in capsys.readouterr().out.lower()
+    assert sorted(map(tuple, large.select("seq", "user_id", "song_id").collect())) == small
+
+
+def test_printable_ascii_names_are_equal_exactly_in_lower_case(spark):
+    chars = spark.range(32, 127).select(F.chr("id").alias("c"))
+    assert chars.select(name_key("c")).distinct().count() == chars.select(F.lower("c")).distinct().count() == 95 - 26
+
+
+def test_one_name_stands_for_all_that_are_equal(spark):
+    names = ["Bjork", "Björk", "BJÖRK", "Straße", "strasse", "Éa", "ëA", "naïve\u200b", "日本", "", None]
+    twins = dict(map(tuple, entities.name_twins(spark.createDataFrame([(n,) for n in names], "n string")).collect()))
+    assert twins["Björk"] == twins["BJÖRK"] == "bjork"
+    assert twins["Straße"] == "strasse"
+    assert twins["Éa"] == twins["ëA"] in ("Éa", "ëA")
+    assert twins["日本"] == "日本"
